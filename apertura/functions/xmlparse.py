@@ -105,7 +105,8 @@ def document_check(rules: list[Rule] | None = None):
             [pa.array(well_formed, pa.bool_()), pa.array(maps, _PA_KX)], names=["well_formed", "kx"]
         )
 
-    return check
+    # one evaluation per row: Catalyst must not copy the parse into several operators
+    return check.asNondeterministic()
 
 
 def _first_in(doc: ET.Element, container: str, name: str, direct_child: bool = False):
@@ -143,7 +144,7 @@ def fragment(kind: str):
             out.append(None if el is None else _serialise(el))
         return pa.array(out, pa.string())
 
-    return frag
+    return frag.asNondeterministic()
 
 
 def element_text(kind: str):
@@ -157,7 +158,7 @@ def element_text(kind: str):
             out.append(None if el is None else "".join(el.itertext()))
         return pa.array(out, pa.string())
 
-    return text_of
+    return text_of.asNondeterministic()
 
 
 def _locate(kind: str, text: str | None):
@@ -200,7 +201,7 @@ def match_flags(rules: list[Rule]):
             out.append([bool(r.compiled.values(doc)) for r in rules])
         return pa.array(out, pa.list_(pa.bool_()))
 
-    return flags
+    return flags.asNondeterministic()
 
 
 def path_values(path: str, namespaces: dict | None = None):
@@ -222,4 +223,4 @@ def path_values(path: str, namespaces: dict | None = None):
             out.append(compiled.values(doc))
         return pa.array(out, pa.list_(pa.string()))
 
-    return values
+    return values.asNondeterministic()

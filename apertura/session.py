@@ -22,6 +22,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("APERTURA_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
@@ -36,17 +37,34 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise RuntimeError(
-            "No output folder: set spark.checkpoint.dir (a shared folder) or apertura.output.dir on the session"
-        )
-    return checkpoint.rstrip("/") + "/apertura"
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint:
+        return checkpoint.rstrip("/") + "/apertura"
+    if spark.sparkContext.master.startswith("local"):
+        # a single machine: its own scratch folder is shared by every task
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="apertura-out-")
+        spark.conf.set(OUTPUT_CONF, local)
+        return local
+    raise RuntimeError(
+        "No output folder: set spark.checkpoint.dir (a shared folder) or apertura.output.dir on the session"
+    )
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: keep the context's folder, else use ``spark.checkpoint.dir``, else
+    a folder under the output root."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, used for streaming checkpoints and lineage cuts."""
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's checkpoint folder, used for streaming checkpoints."""
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
         return output_root(spark) + "/_checkpoints"
     return checkpoint.rstrip("/")
