@@ -228,3 +228,37 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("length") == 0).alias("empty"),
     ).select(F.concat(F.lit("xml:"), F.col("folder")).alias("dataset"), "scanned", "used", "empty")
     return csv_part.unionByName(xml_part)
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every NOT NULL, length, uniqueness and foreign-key violation among the candidate catalogue rows."""
+    from apertura.operators import audit
+    from apertura.operators import licences as L
+    from apertura.operators.packing import law_doc_keys, repositories_union
+    from apertura.sources.xml_corpus import scan_files
+
+    union = repositories_union(inputs.table(spark, root, "sci_repos"), inputs.table(spark, root, "law_repos"))
+    repos = union.select(
+        F.col("line_no").alias("row_ref"),
+        (F.when(F.col("source") == "sci", F.lit(0)).otherwise(F.lit(1)) * F.lit(10**12) + F.col("line_no")).alias(
+            "load_order"
+        ),
+        "label",
+        "name",
+        "url",
+        "repo_wikidata_id",
+    )
+    fam_raw = inputs.table(spark, root, "licence_families")
+    fams = fam_raw.select(F.col("line_no").alias("row_ref"), F.col("line_no").alias("load_order"), "name")
+    lic = inputs.table(spark, root, "licence_batches").select(
+        F.col("line_no").alias("row_ref"), F.col("line_no").alias("load_order"), "id_label", "id_version", "name", "family"
+    )
+    law = law_doc_keys(inputs.table(spark, root, "law_docs")).select(F.col("line_no").alias("row_ref"), "pid", "repo_label")
+    files = (
+        scan_files(inputs.table(spark, root, "article_files"))
+        .select(F.col("file_id").alias("row_ref"), "pid", F.col("folder").alias("repo_label"))
+        .dropDuplicates(["row_ref"])
+    )
+    labels = inputs.repositories(spark, root).select("repo_label")
+    family_names = L.accepted_families(L.families_load(fam_raw)).select("fam_name")
+    return audit.constraint_audit(repos, fams, lic, law.unionByName(files), labels, family_names)

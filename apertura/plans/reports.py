@@ -361,3 +361,52 @@ def limit_per_source(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return limit_rows(files, "folder", ["file_name", "file_id"], n).select(
         "folder", "file_name", "file_id", F.col("rank").cast("int")
     )
+
+
+# -- licence text and article type -------------------------------------------------------------------------------
+
+
+def licence_text_classifier(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Learn licences from licence texts whose link is known; predict the licence of texts without a link."""
+    from apertura.operators.classify import licence_text_predictions
+
+    docs = inputs.harvest_catalog(spark, root)
+    rows = docs.select(
+        "pid",
+        element_text("any_license")(F.col("content")).alias("text"),
+        licence_from_url(kx("license_url")).alias("label"),
+    )
+    return licence_text_predictions(rows, folds)
+
+
+# Titles that mark a letter to the editor, in the corpus' three languages, compared after lower-casing,
+# collapsing white space and dropping a trailing "(revised)".
+LETTER_TITLES = ["letter to the editor", "carta ao editor", "carta al editor"]
+
+
+def article_type_mislabels(spark: SparkSession, root: str) -> DataFrame:
+    """Articles whose declared type disagrees with what their content shows.
+
+    A document whose title is a letter-to-the-editor title is a letter, whatever its declared type says (a NULL
+    declared type disagrees too).  Body length alone is weak evidence, so it is reported, not used to flag:
+    letters are short, which helps a reader judge a flag.  Output: pid, repository, declared and inferred type,
+    the evidence, and the body's text length."""
+    docs = inputs.harvest_catalog(spark, root).where(F.col("kx").isNotNull())
+    title = F.lower(F.trim(F.regexp_replace(kx("article_title"), r"\s+", " ")))
+    title = F.trim(F.regexp_replace(title, r"\(revised\)$", ""))
+    title = F.regexp_replace(title, r"[\s.:;!]+$", "")
+    body_text = F.regexp_replace(F.regexp_extract(F.col("content"), r"(?s)<body>(.*)</body>", 1), r"<[^>]*>", "")
+    declared = kx("article_type")
+    letter_title = title.isin(*LETTER_TITLES)
+    inferred = F.when(letter_title, F.lit("letter"))
+    flagged = docs.select(
+        "pid",
+        "repo_label",
+        declared.alias("declared_type"),
+        inferred.alias("inferred_type"),
+        F.when(letter_title, F.lit("title")).alias("evidence"),
+        F.length(body_text).alias("body_chars"),
+    )
+    return flagged.where(
+        F.col("inferred_type").isNotNull() & ~F.coalesce(F.col("declared_type") == F.col("inferred_type"), F.lit(False))
+    )
