@@ -199,3 +199,112 @@ def repository_default_licences(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "repo_label", "default_licence", "licence_name", F.col("licence_name").isNotNull().alias("resolved")
     )
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under their names).  Each states the same
+# result as the job of the same name without Spark, and the tests compare the two.
+
+LAW_DOC_KEYS_SQL = """
+SELECT line_no,
+       'lex:' || coalesce(country, '') AS repo_label,
+       coalesce(doc_type, '') || ':' || coalesce(doc_year, '') || ':' || coalesce(doc_code, '') AS pid
+FROM law_docs
+"""
+
+FILL_BLANKS_SQL = """
+SELECT line_no,
+       coalesce(nullif(license_mode, ''), 'implicit') AS license_mode,
+       coalesce(nullif(url_pdf, ''), 'none') AS url_pdf,
+       coalesce(nullif(doc_code, ''), '0') AS doc_code
+FROM law_docs
+"""
+
+LIST_DTDS_SQL = """
+SELECT dtd_id, dtd_domain, dtd_label, dtd_label_family, dtd_label_vers, dtd_doctype_string, url_definition
+FROM dtd_registry
+"""
+
+CITATION_CASES_SQL = """
+WITH d AS (
+    SELECT min(line_no) AS line_no, local, doc_type, doc_year, doc_code, is_open, citation_mechanism,
+           citation_rule, citation_texts, url_html, local_comments
+    FROM citation_cases
+    GROUP BY ALL
+), p AS (
+    SELECT *, list_filter(string_split(lower(trim(local)), ';'), lambda x: x <> '') AS pieces FROM d
+)
+SELECT line_no, pieces[1] AS country, pieces[2] AS state, pieces[3] AS city,
+       coalesce(doc_type, '') || ':' || coalesce(doc_year, '') || ':' || coalesce(doc_code, '') AS law_pid,
+       CASE lower(trim(is_open)) WHEN 'yes' THEN true WHEN 'no' THEN false END AS is_open,
+       nullif(lower(trim(citation_mechanism)), '') AS mechanism,
+       nullif(lower(trim(citation_rule)), '') AS rule,
+       citation_texts, url_html, local_comments
+FROM p
+"""
+
+OPEN_CITATION_SHARE_SQL = f"""
+WITH c AS ({CITATION_CASES_SQL})
+SELECT country, count(*) AS cases,
+       count_if(is_open) AS open, count_if(NOT is_open) AS closed, count_if(is_open IS NULL) AS unknown,
+       CASE WHEN count_if(is_open IS NOT NULL) = 0 THEN NULL
+            ELSE count_if(is_open) / count_if(is_open IS NOT NULL) END AS open_share
+FROM c GROUP BY country
+"""
+
+CLOSED_CITATIONS_SQL = f"""
+WITH c AS ({CITATION_CASES_SQL})
+SELECT country, mechanism,
+       count_if(is_open = false AND rule = 'obligation') AS cases,
+       count(DISTINCT CASE WHEN is_open = false AND rule = 'obligation' THEN law_pid END) AS laws,
+       count_if(rule = 'obligation') AS obligations
+FROM c GROUP BY country, mechanism
+HAVING count_if(is_open = false AND rule = 'obligation') > 0
+"""
+
+JOURNAL_DEFAULTS_SQL = """
+WITH t AS (
+    SELECT line_no, jou_name, upper(trim(jou_id)) AS u,
+           CASE WHEN lower(trim(jou_dftLicense)) IN ('', '#n/a') THEN NULL ELSE lower(trim(jou_dftLicense)) END
+               AS default_licence
+    FROM journal_defaults WHERE jou_id IS NOT NULL
+), l AS (
+    SELECT line_no, jou_name, default_licence,
+           CASE WHEN length(u) = 8 AND strpos(u, '-') = 0 THEN substr(u, 1, 4) || '-' || substr(u, 5, 4) ELSE u END
+               AS issn
+    FROM t
+), last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY issn ORDER BY line_no DESC) AS rn FROM l) WHERE rn = 1
+), agg AS (
+    SELECT issn, count(*) AS n_lines, count(DISTINCT coalesce(default_licence, '<null>')) AS variants
+    FROM l GROUP BY issn
+), chk AS (
+    SELECT issn, (11 - (try_cast(substr(issn, 1, 1) AS INTEGER) * 8 + try_cast(substr(issn, 2, 1) AS INTEGER) * 7
+               + try_cast(substr(issn, 3, 1) AS INTEGER) * 6 + try_cast(substr(issn, 4, 1) AS INTEGER) * 5
+               + try_cast(substr(issn, 6, 1) AS INTEGER) * 4 + try_cast(substr(issn, 7, 1) AS INTEGER) * 3
+               + try_cast(substr(issn, 8, 1) AS INTEGER) * 2) % 11) % 11 AS c
+    FROM last
+)
+SELECT last.issn,
+       coalesce(regexp_full_match(last.issn, '[0-9]{4}-[0-9]{3}[0-9X]')
+                AND substr(last.issn, 9, 1) = CASE WHEN chk.c = 10 THEN 'X' ELSE CAST(chk.c AS VARCHAR) END, false)
+           AS valid,
+       last.default_licence, last.jou_name, CAST(agg.n_lines AS INTEGER) AS n_lines, agg.variants > 1 AS conflicting
+FROM last JOIN agg USING (issn) JOIN chk USING (issn)
+"""
+
+RULE_DTD_CHECK_SQL = r"""
+WITH p AS (
+    SELECT line_no,
+           CASE WHEN dtds IS NULL OR trim(dtds) IN ('', '{}') THEN [1]
+                ELSE list_transform(string_split(regexp_replace(trim(dtds), '^\{|\}$', '', 'g'), ','),
+                                    lambda x: try_cast(trim(x) AS INTEGER)) END AS lst
+    FROM xpath_rules
+), e AS (
+    SELECT line_no, unnest(lst) AS id FROM p
+), h AS (
+    SELECT line_no, count(DISTINCT id) AS n FROM e WHERE id IN (SELECT dtd_id FROM dtd_registry) GROUP BY line_no
+)
+SELECT p.line_no, CAST(len(p.lst) AS INTEGER) AS list_size, CAST(coalesce(h.n, 0) AS INTEGER) AS registered_distinct,
+       len(p.lst) = coalesce(h.n, 0) AS valid
+FROM p LEFT JOIN h USING (line_no)
+"""

@@ -410,3 +410,15 @@ def article_type_mislabels(spark: SparkSession, root: str) -> DataFrame:
     return flagged.where(
         F.col("inferred_type").isNotNull() & ~F.coalesce(F.col("declared_type") == F.col("inferred_type"), F.lit(False))
     )
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under their names).
+LIMIT_PER_SOURCE_SQL = """
+WITH f AS (
+    SELECT DISTINCT file_id, string_split(path, '/')[-2] AS folder, string_split(path, '/')[-1] AS file_name
+    FROM article_files
+)
+SELECT folder, file_name, file_id, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY folder ORDER BY file_name, file_id) AS rank FROM f
+) WHERE rank <= 5
+"""
