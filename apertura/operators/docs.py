@@ -138,11 +138,14 @@ def upsert_outcomes(rows: DataFrame, existing: DataFrame | None = None, keep: li
     )
 
 
-def merge_catalog(rows: DataFrame, existing: DataFrame | None, run_ts, batch_wins: bool = True) -> DataFrame:
+def merge_catalog(
+    rows: DataFrame, existing: DataFrame | None, run_ts, batch_wins: bool = True, with_ids: bool = True
+) -> DataFrame:
     """The catalogue after applying the accepted batch rows.  Within the batch the row latest in load order wins.
     With ``batch_wins`` (an upsert) the batch's version replaces the catalogue's; without it (rows arriving in
     any order, as in a stream) the version latest in load order wins wherever it came from.  A pid keeps its id;
-    a version that wins is stamped with the run time, the others keep their stamp."""
+    a version that wins is stamped with the run time, the others keep their stamp.  Readers that need no ids
+    pass ``with_ids=False`` and skip the id check (which reads the merged rows a second time)."""
     batch = with_load_order(rows.where(F.col("refusal").isNull()).drop("refusal")).withColumn(
         "info_modified", F.lit(run_ts).cast("timestamp")
     )
@@ -155,6 +158,8 @@ def merge_catalog(rows: DataFrame, existing: DataFrame | None, run_ts, batch_win
         both = batch.select("pid", *payload, F.lit(1).alias("_epoch"))
     order = F.struct("_epoch", "load_order") if batch_wins else F.col("load_order")
     latest = both.groupBy("pid").agg(F.max_by(F.struct(*payload), order).alias("w")).select("pid", "w.*")
+    if not with_ids:
+        return latest.withColumn("doc_id", F.lit(None).cast("bigint")).select(*CATALOG_COLUMNS)
     ids = assign_doc_ids(latest.select("pid"), existing)
     return latest.join(ids, "pid").select(*CATALOG_COLUMNS)
 

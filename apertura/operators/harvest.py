@@ -32,6 +32,16 @@ def pre_parse_reason() -> F.Column:
     )
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Give the per-file parse every core when the input arrives in fewer splits than the cluster has cores
+    (a small input with few row groups).  A large input already has many splits and is left alone, so no
+    shuffle of file contents happens at scale."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores * 2)
+    return files
+
+
 def file_verdicts(
     files: DataFrame,
     repositories: DataFrame | None,
@@ -43,7 +53,7 @@ def file_verdicts(
     (the metadata map of every well-formed file).
 
     ``rules`` None checks well-formedness only; ``repositories`` None skips the repository lookup."""
-    split = doctype_split(scan_files(files))
+    split = doctype_split(scan_files(spread(files)))
     resolved = resolve_dtd(split, dtds)
     if repositories is not None:
         resolved = resolve_repository(resolved, repositories)

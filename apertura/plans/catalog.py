@@ -60,10 +60,11 @@ def docs_upsert(spark: SparkSession, root: str, write: bool = True, run_ts=None)
     return outcomes.join(ids, "pid", "left").select("source", "row_ref", "pid", "action", "reason", "doc_id")
 
 
-def full_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """The docs catalogue of a full load (law documents and harvested articles), not written."""
+def full_catalog(spark: SparkSession, root: str, run_ts=None, with_ids: bool = False) -> DataFrame:
+    """The docs catalogue of a full load (law documents and harvested articles), not written; document ids only
+    when asked for."""
     _v, rows = batch_rows(spark, root)
-    return D.merge_catalog(rows, None, run_ts or _now())
+    return D.merge_catalog(rows, None, run_ts or _now(), with_ids=with_ids)
 
 
 def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFrame:

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from apertura.operators.harvest import file_verdicts, harvest_docs
 from apertura.operators.repositories import repositories_load
 from apertura.operators.rules import collect_rules, xpath_rules_load
+from apertura.operators.dims import bounded_rows
 from apertura.session import ship_package
-from apertura.sources.tables import read_table
+from apertura.sources.tables import _fs, read_table
+
+DIMENSION_ROW_LIMIT = 1_000_000
+_dimensions: dict = {}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,12 +20,38 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _fingerprint(spark: SparkSession, root: str, names: tuple) -> tuple:
+    out = []
+    for name in names:
+        fs, path = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
+        status = fs.getFileStatus(path)
+        out.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(out)
+
+
+def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) -> DataFrame:
+    """A small derived table (repositories, rules, families, licences), computed once per session and input
+    version and kept as local rows: later jobs plan against it without re-running its ordered folds."""
+    key = (spark.sparkContext.applicationId, root, what, _fingerprint(spark, root, names))
+    if key not in _dimensions:
+        df = build()
+        rows = bounded_rows(df, DIMENSION_ROW_LIMIT, what)
+        _dimensions[key] = spark.createDataFrame(rows, df.schema)
+    return _dimensions[key]
+
+
 def repositories(spark: SparkSession, root: str) -> DataFrame:
-    return repositories_load(table(spark, root, "sci_repos"), table(spark, root, "law_repos"))
+    return dimension(
+        spark, root, "repositories", ("sci_repos", "law_repos"),
+        lambda: repositories_load(table(spark, root, "sci_repos"), table(spark, root, "law_repos")),
+    )
 
 
 def rules(spark: SparkSession, root: str) -> DataFrame:
-    return xpath_rules_load(table(spark, root, "xpath_rules"), table(spark, root, "dtd_registry"))
+    return dimension(
+        spark, root, "xpath_rules", ("xpath_rules", "dtd_registry"),
+        lambda: xpath_rules_load(table(spark, root, "xpath_rules"), table(spark, root, "dtd_registry")),
+    )
 
 
 def verdicts(

@@ -69,7 +69,10 @@ def list_dtds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def journal_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return journals.journal_defaults_load(inputs.table(spark, root, "journal_defaults"))
+    return inputs.dimension(
+        spark, root, "journal_defaults", ("journal_defaults",),
+        lambda: journals.journal_defaults_load(inputs.table(spark, root, "journal_defaults")),
+    )
 
 
 def journal_defaults_load(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
@@ -108,11 +111,17 @@ def family_degrees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def families(spark: SparkSession, root: str) -> DataFrame:
-    return licences.accepted_families(licences.families_load(inputs.table(spark, root, "licence_families")))
+    return inputs.dimension(
+        spark, root, "license_families", ("licence_families",),
+        lambda: licences.accepted_families(licences.families_load(inputs.table(spark, root, "licence_families"))),
+    )
 
 
 def licence_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return licences.licence_line_outcomes(inputs.table(spark, root, "licence_batches"), families(spark, root))
+    return inputs.dimension(
+        spark, root, "licence_outcomes", ("licence_families", "licence_batches"),
+        lambda: licences.licence_line_outcomes(inputs.table(spark, root, "licence_batches"), families(spark, root)),
+    )
 
 
 def licence_catalog(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
