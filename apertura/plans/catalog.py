@@ -153,12 +153,11 @@ def metadata_refresh(
 
 def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=None) -> DataFrame:
     """Harvested files applied as ``k`` consecutive file-id ranges of near-equal size, each upserted into the
-    snapshot the previous ones left and written as a new snapshot (which also cuts the lineage)."""
+    snapshot the previous ones left and written as a new snapshot (which also cuts the lineage).  Each batch reads
+    only its own range of raw rows (the range filter reaches the Parquet scan)."""
     run_ts = run_ts or _now()
-    v = inputs.verdicts(spark, root)
-    rows = D.file_rows(v)
-    ids = v.select("file_id").distinct()
-    bounds = ids.select(
+    raw = inputs.table(spark, root, "article_files")
+    bounds = raw.select("file_id").distinct().select(
         F.percentile_approx("file_id", [i / k for i in range(1, k)], 100000).alias("b")
     ).first()["b"] if k > 1 else []
     edges = [None] + sorted(set(bounds)) + [None]
@@ -166,11 +165,15 @@ def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=No
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col("row_ref") > F.lit(lo))
+            cond = cond & (F.col("file_id") > F.lit(lo))
         if hi is not None:
-            cond = cond & (F.col("row_ref") <= F.lit(hi))
-        merged = D.merge_catalog(rows.where(cond), snapshot, run_ts)
-        snapshot = spark.read.parquet(publish(merged, "docs_incremental", partition_by=["repo_label"]))
+            cond = cond & (F.col("file_id") <= F.lit(hi))
+        v = inputs.verdicts(spark, root, files=raw.where(cond)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged = D.merge_catalog(D.file_rows(v), snapshot, run_ts)
+            snapshot = spark.read.parquet(publish(merged, "docs_incremental", partition_by=["repo_label"]))
+        finally:
+            v.unpersist()
     return snapshot.select(
         "pid", "repo_label", "dtd_id", "content", "kx", F.col("row_ref").alias("last_file_id")
     )
@@ -178,16 +181,14 @@ def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=No
 
 def docs_change_set(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Which pids a later batch inserted, updated or left alone: the catalogue of the files modified before
-    ``cutoff`` (UTC), then an upsert of the other files."""
-    v = inputs.verdicts(spark, root)
-    rows_all = D.file_rows(v).join(
-        v.select(F.col("file_id").alias("row_ref"), (F.col("modified_at") >= F.to_timestamp(F.lit(cutoff))).alias("late")).dropDuplicates(["row_ref"]),
-        "row_ref",
-    )
+    ``cutoff`` (UTC), then an upsert of the other files.  Each side parses only its own files."""
+    raw = inputs.table(spark, root, "article_files")
+    late = F.col("modified_at") >= F.to_timestamp(F.lit(cutoff))
     run_ts = _now()
-    before = D.merge_catalog(rows_all.where(~F.col("late")).drop("late"), None, run_ts)
-    batch = rows_all.where(F.col("late")).drop("late")
-    after = D.merge_catalog(batch, before, run_ts, batch_wins=True)
+    before = D.merge_catalog(D.file_rows(inputs.verdicts(spark, root, files=raw.where(~late))), None, run_ts,
+                             with_ids=False)
+    batch = D.file_rows(inputs.verdicts(spark, root, files=raw.where(late)))
+    after = D.merge_catalog(batch, before, run_ts, batch_wins=True, with_ids=False)
     touched = batch.where(F.col("refusal").isNull()).select("pid").distinct().withColumn("touched", F.lit(True))
     b = before.select("pid", F.col("content").alias("before_content"), F.lit(True).alias("was"))
     out = after.join(b, "pid", "left").join(touched, "pid", "left")

@@ -55,12 +55,17 @@ def rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verdicts(
-    spark: SparkSession, root: str, group: int | None = 1, with_repositories: bool = True
+    spark: SparkSession,
+    root: str,
+    group: int | None = 1,
+    with_repositories: bool = True,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Per-file verdicts over every row of ``article_files`` (copies included)."""
+    """Per-file verdicts over every row of ``article_files`` (copies included), or over ``files`` when given
+    (a subset of its rows, such as one harvest batch)."""
     rule_list = collect_rules(rules(spark, root), group) if group is not None else None
     return file_verdicts(
-        table(spark, root, "article_files"),
+        files if files is not None else table(spark, root, "article_files"),
         repositories(spark, root) if with_repositories else None,
         table(spark, root, "dtd_registry"),
         rule_list,

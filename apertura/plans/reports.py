@@ -133,6 +133,8 @@ def openness_profile(spark: SparkSession, root: str) -> DataFrame:
             F.aggregate("family_degrees", F.lit(0), lambda acc, x: acc + x).alias("_degree"),
         )
     )
+    # the Berne fallback is not a catalogued licence
+    eff = eff.withColumn("_label", F.when(F.col("licence") != "berne", F.col("_label")))
     joined = eff.join(lic, ["_label", "_version"], "left").withColumn(
         "family", F.coalesce(F.col("_family"), F.lit("unknown"))
     ).withColumn("family_degree", F.when(F.col("_family").isNotNull(), F.col("_degree")).cast("int"))
