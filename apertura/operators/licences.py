@@ -96,12 +96,13 @@ def _fold_licence_lines(rows) -> list[tuple]:
         else:
             equiv_name, equiv_status = None, "unknown"
         reason = None
-        if name is None or label is None:
-            reason = "incomplete"
-        elif r["family_status"] == "unknown":
+        if r["family_status"] == "unknown":
             reason = "family"
         elif equiv_status == "unknown":
             reason = "equivalent"
+        elif name is None or label is None:
+            # the catalogue needs a name and a label; checked after the reasons above so they keep priority
+            reason = "incomplete"
         elif holder.get((label, version), name) != name:
             reason = "label_version"
         if reason is not None:
