@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from apertura.operators.harvest import file_verdicts, harvest_docs
 from apertura.operators.repositories import repositories_load
 from apertura.operators.rules import collect_rules, xpath_rules_load
-from apertura.operators.dims import bounded_rows
 from apertura.session import ship_package
 from apertura.sources.tables import _fs, read_table
 
@@ -30,13 +29,25 @@ def _fingerprint(spark: SparkSession, root: str, names: tuple) -> tuple:
 
 
 def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) -> DataFrame:
-    """A small derived table (repositories, rules, families, licences), computed once per session and input
-    version and kept as local rows: later jobs plan against it without re-running its ordered folds."""
-    key = (spark.sparkContext.applicationId, root, what, _fingerprint(spark, root, names))
+    """A small derived table (repositories, rules, families, licences), computed once per input version and
+    written as a small Parquet table under the output folder.  Later jobs plan against the written table: they
+    do not re-run its ordered folds, and Catalyst knows its real size, so the size check can broadcast it."""
+    import hashlib
+
+    from apertura.sources.tables import publish, read_latest
+
+    fingerprint = _fingerprint(spark, root, names)
+    key = (spark.sparkContext.applicationId, root, what, fingerprint)
     if key not in _dimensions:
-        df = build()
-        rows = bounded_rows(df, DIMENSION_ROW_LIMIT, what)
-        _dimensions[key] = spark.createDataFrame(rows, df.schema)
+        digest = hashlib.sha1(repr((root, fingerprint)).encode()).hexdigest()[:16]
+        table_name = f"_dimensions/{what}-{digest}"
+        df = read_latest(spark, table_name)
+        if df is None:
+            publish(build().coalesce(1), table_name)
+            df = read_latest(spark, table_name)
+        if df.limit(DIMENSION_ROW_LIMIT + 1).count() > DIMENSION_ROW_LIMIT:
+            raise ValueError(f"{what} has more than {DIMENSION_ROW_LIMIT} rows; it must stay a small dimension")
+        _dimensions[key] = df
     return _dimensions[key]
 
 

@@ -264,8 +264,11 @@ def unknown_doctype_report(spark: SparkSession, root: str) -> DataFrame:
 def docs_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Refused document rows summarised by source, attempted repository and reason."""
     _v, rows = catalog.batch_rows(spark, root)
-    out = upsert_outcomes(rows, keep=["repo_label"]).where(F.col("action") == "reject")
-    return out.groupBy("source", F.col("repo_label").alias("repo_tried"), "reason").agg(
+    # a refused row is a reject whatever the other rows of its pid do, so no per-pid step is needed
+    refused = rows.where(F.col("refusal").isNotNull()).select(
+        "source", "row_ref", "pid", F.col("repo_label").alias("repo_tried"), F.col("refusal").alias("reason")
+    ).dropDuplicates(["source", "row_ref"])
+    return refused.groupBy("source", "repo_tried", "reason").agg(
         F.count("*").alias("rows"), F.count_distinct("pid").alias("pids")
     )
 
@@ -287,14 +290,12 @@ def pid_in_many_repositories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def doi_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """DOIs shared by more than one catalogued document, compared without regard to letter case."""
+    """DOIs shared by more than one catalogued document, compared without regard to letter case.  One
+    aggregation: the pid list is only kept for DOIs that turn out to be shared (it is the output)."""
     docs = inputs.harvest_catalog(spark, root)
     d = F.lower(F.trim(kx("doi")))
-    per = docs.where(d != "").groupBy(d.alias("doi")).agg(F.count_distinct("pid").alias("docs"))
-    dup = per.where(F.col("docs") >= 2)
-    pids = docs.where(d != "").select(d.alias("doi"), "pid").join(dup.select("doi"), "doi", "left_semi")
-    lists = pids.groupBy("doi").agg(F.sort_array(F.collect_set("pid")).alias("pids"))
-    return lists.join(dup, "doi").select("doi", "pids", "docs")
+    per = docs.where(d != "").groupBy(d.alias("doi")).agg(F.sort_array(F.collect_set("pid")).alias("pids"))
+    return per.where(F.size("pids") >= 2).select("doi", "pids", F.size("pids").cast("bigint").alias("docs"))
 
 
 def stale_update_report(spark: SparkSession, root: str) -> DataFrame:
