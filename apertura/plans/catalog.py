@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from apertura.functions.xmlparse import document_check
 from apertura.operators import docs as D
-from apertura.operators.harvest import DOC_COLUMNS, distinct_files
+from apertura.operators.harvest import distinct_files
 from apertura.operators.rules import collect_rules
 from apertura.plans import inputs
 from apertura.sources.tables import publish
@@ -47,17 +47,23 @@ def batch_rows(spark: SparkSession, root: str, group: int = 1):
 
 def docs_upsert(spark: SparkSession, root: str, write: bool = True, run_ts=None) -> DataFrame:
     """The full document batch merged into an empty catalogue; per batch row its action, reason and doc id.
-    Writes the new docs snapshot and the rejected rows."""
+    Writes the new docs snapshot, the rejected rows and the per-row outcomes (returned as written)."""
     v, rows = batch_rows(spark, root)
     v.persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = D.upsert_outcomes(rows)
-    catalog = D.merge_catalog(rows, None, run_ts or _now())
-    if write:
-        path = publish(catalog, "docs", partition_by=["repo_label"])
-        catalog = spark.read.parquet(path)
-        publish(outcomes.where(F.col("action") == "reject"), "docs_rejects")
-    ids = D.assign_doc_ids(outcomes.select("pid"), catalog.select("pid", "doc_id"))
-    return outcomes.join(ids, "pid", "left").select("source", "row_ref", "pid", "action", "reason", "doc_id")
+    try:
+        outcomes = D.upsert_outcomes(rows)
+        catalog = D.merge_catalog(rows, None, run_ts or _now())
+        if write:
+            catalog = spark.read.parquet(publish(catalog, "docs", partition_by=["repo_label"]))
+            publish(outcomes.where(F.col("action") == "reject"), "docs_rejects")
+        ids = D.assign_doc_ids(outcomes.select("pid"), catalog.select("pid", "doc_id"))
+        result = outcomes.join(ids, "pid", "left").select("source", "row_ref", "pid", "action", "reason", "doc_id")
+        if write:
+            result = spark.read.parquet(publish(result, "docs_upsert_outcomes"))
+        return result
+    finally:
+        if write:
+            v.unpersist()
 
 
 def full_catalog(spark: SparkSession, root: str, run_ts=None, with_ids: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from apertura.functions.text import BERNE_OBLIGATIONS, licence_from_url
 from apertura.functions.xmlparse import element_text, fragment, match_flags, path_values
 from apertura.operators import licensing as LZ
 from apertura.operators.dims import small
-from apertura.operators.docs import file_rows, law_doc_rows, law_docs_ingest as law_docs_latest, upsert_outcomes
+from apertura.operators.docs import law_docs_ingest as law_docs_latest
 from apertura.operators.harvest import distinct_files
 from apertura.operators.packing import limit_per_source as limit_rows
 from apertura.operators.rules import accepted_rules, collect_rules
