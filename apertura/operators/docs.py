@@ -160,7 +160,8 @@ def merge_catalog(
     latest = both.groupBy("pid").agg(F.max_by(F.struct(*payload), order).alias("w")).select("pid", "w.*")
     if not with_ids:
         return latest.withColumn("doc_id", F.lit(None).cast("bigint")).select(*CATALOG_COLUMNS)
-    ids = assign_doc_ids(latest.select("pid"), existing)
+    # the merged pids are the catalogue's plus the batch's accepted ones: ids come from those narrow rows
+    ids = assign_doc_ids(batch.select("pid"), existing)
     return latest.join(ids, "pid").select(*CATALOG_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """The harvest chain on files written for the test: scan, DOCTYPE split, quarantine, lookups and last-wins."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,7 +91,8 @@ def test_label_beats_doctype_string(spark):
     assert got == {1: (2, "resolved"), 2: (2, "resolved"), 3: (None, "none"), 4: (None, "unknown")}
 
 
-def test_harvest_matches_brute_force_on_real_tables(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_harvest_matches_brute_force_on_real_tables(spark, scale):
     """The Spark chain against a plain-Python walk of the same rows (parse, split, lookups, last wins)."""
     import re
     import xml.etree.ElementTree as ET
@@ -100,6 +102,7 @@ def test_harvest_matches_brute_force_on_real_tables(spark, sf001):
     from apertura.functions.xpath import parse_document
     from apertura.plans import inputs
 
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     rows = pq.read_table(f"{sf001}/article_files.parquet").to_pylist()
     labels = {r.repo_label for r in inputs.repositories(spark, sf001).collect()}
     registry = pq.read_table(f"{sf001}/dtd_registry.parquet").to_pylist()
