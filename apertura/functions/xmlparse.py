@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apertura.functions.xpath import CompiledPath, parse_document
+from apertura.functions.xpath import CompiledPath, UnsupportedPath, parse_document
 
 KX_TYPE = T.MapType(T.StringType(), T.StringType())
 CHECK_TYPE = T.StructType(
@@ -41,7 +41,11 @@ class Rule:
     dtds: tuple = ()
 
     def __post_init__(self):
-        self.compiled = CompiledPath(self.xpath_str, self.namespaces)
+        try:
+            self.compiled = CompiledPath(self.xpath_str, self.namespaces)
+        except UnsupportedPath:
+            # evaluated by Spark's built-in XPath instead (see apertura.operators.harvest.builtin_rule_values)
+            self.compiled = None
         self.dtd_set = frozenset(self.dtds)
 
 
@@ -69,7 +73,7 @@ def extract_map(rules: list[Rule], doc: ET.Element, dtd_id: int | None):
         return None
     out: dict[str, str] = {}
     for rule in applicable:
-        if rule.jkey in out:
+        if rule.jkey in out or rule.compiled is None:
             continue
         value = rule_value(rule, doc)
         if value is not None:
@@ -198,7 +202,7 @@ def match_flags(rules: list[Rule]):
             except ET.ParseError:
                 out.append(None)
                 continue
-            out.append([bool(r.compiled.values(doc)) for r in rules])
+            out.append([None if r.compiled is None else bool(r.compiled.values(doc)) for r in rules])
         return pa.array(out, pa.list_(pa.bool_()))
 
     return flags.asNondeterministic()

@@ -9,6 +9,8 @@ same shuffle, with map-side partial aggregation so that a hot pid never lands wh
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,40 @@ def file_verdicts(
         F.when(F.col("dtd_status") == "unknown", F.lit("dtd")),
     )
     out = out.withColumn("refusal", refusal).withColumn("accepted", F.col("refusal").isNull())
-    return out.withColumn("kx", F.when(F.col("reason").isNull(), F.col("_check.kx"))).drop("_pre", "_check")
+    out = out.withColumn("kx", F.when(F.col("reason").isNull(), F.col("_check.kx"))).drop("_pre", "_check")
+    return builtin_rule_values(out, rules, "body", "dtd_id", F.col("reason").isNull() & (F.col("dtd_status") == "resolved"))
+
+
+def _builtin_value(rule: Rule, body: F.Column) -> F.Column | None:
+    """A rule's value by Spark's built-in XPath (no namespace support), by its transducer mode."""
+    path = F.lit(rule.xpath_str)
+    if re.match(r"^\s*[A-Za-z][\w-]*\s*\(", rule.xpath_str) and not rule.xpath_str.strip().startswith(("text(", "node(")):
+        # a scalar expression such as count(...) or string(...): its string value, whatever the mode
+        return F.xpath_string(body, path) if rule.transducer in range(8) else None
+    if rule.transducer in (0, 2):
+        return F.when(F.size(F.xpath(body, path)) > 0, F.xpath_string(body, path))
+    if rule.transducer in (1, 3):
+        return F.xpath_string(body, path)
+    if rule.transducer in (4, 5, 6, 7):
+        return F.array_join(F.xpath(body, path), "")
+    return None
+
+
+def builtin_rule_values(df: DataFrame, rules: list[Rule], body: str, dtd: str, ok: F.Column, kx: str = "kx") -> DataFrame:
+    """Adds to ``kx`` the values of rules whose path is outside the namespace-aware subset, computed by Spark's
+    built-in XPath on the well-formed bodies (``ok``).  Keys already set by the other rules keep their value."""
+    empty = F.create_map().cast("map<string,string>")
+    for rule in sorted((r for r in rules or [] if r.compiled is None), key=lambda r: r.line_no):
+        applies = ok & F.col(dtd).isin(list(rule.dtd_set))
+        base = F.when(applies, F.coalesce(F.col(kx), empty)).otherwise(F.col(kx))
+        value = _builtin_value(rule, F.col(body))
+        if value is None:
+            df = df.withColumn(kx, base)
+            continue
+        value = F.when(applies, value)
+        fresh = value.isNotNull() & ~F.coalesce(F.map_contains_key(base, F.lit(rule.jkey)), F.lit(False))
+        df = df.withColumn(kx, F.when(fresh, F.map_concat(base, F.create_map(F.lit(rule.jkey), value))).otherwise(base))
+    return df
 
 
 def latest_per_pid(accepted: DataFrame, columns: list[str], order: str = "file_id") -> DataFrame:

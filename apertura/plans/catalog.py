@@ -146,12 +146,16 @@ def metadata_refresh(
         selected = F.col("pid") == F.lit(lo)
     else:
         selected = (F.col("pid") >= F.lit(lo)) & (F.col("pid") <= F.lit(hi))
-    check = document_check(collect_rules(inputs.rules(spark, root), group))
+    from apertura.operators.harvest import builtin_rule_values
+
+    group_rules = collect_rules(inputs.rules(spark, root), group)
+    check = document_check(group_rules)
     sel = F.col("refreshed")
     refreshed = docs.withColumn("refreshed", selected).withColumn(
         "_new", check(F.when(sel, F.col("content")), F.when(sel, F.col("dtd_id")))
-    )
-    out = refreshed.withColumn("kx", F.when(F.col("refreshed"), F.col("_new.kx")).otherwise(F.col("kx"))).drop("_new")
+    ).withColumn("_new_kx", F.col("_new.kx"))
+    refreshed = builtin_rule_values(refreshed, group_rules, "content", "dtd_id", sel & F.col("dtd_id").isNotNull(), "_new_kx")
+    out = refreshed.withColumn("kx", F.when(sel, F.col("_new_kx")).otherwise(F.col("kx"))).drop("_new", "_new_kx")
     if write:
         out = spark.read.parquet(publish(out, "docs_refreshed", partition_by=["repo_label"]))
     return out.select("pid", "kx", "refreshed")

@@ -224,13 +224,16 @@ def rule_hit_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted rule (all groups): documents it applies to, those it matches and those it does not."""
     rules = collect_rules(inputs.rules(spark, root), None)
     docs = inputs.harvest_catalog(spark, root).where(F.col("dtd_id").isNotNull())
-    flagged = docs.select("dtd_id", match_flags(rules)(F.col("content")).alias("flags"))
+    flagged = docs.select("dtd_id", "content", match_flags(rules)(F.col("content")).alias("flags"))
     aggs = []
     for i, r in enumerate(rules):
         applies = F.col("dtd_id").isin(list(r.dtd_set)) if r.dtd_set else F.lit(False)
         aggs += [
             F.count_if(applies).alias(f"a{i}"),
-            F.count_if(applies & F.coalesce(F.col("flags")[i], F.lit(False))).alias(f"m{i}"),
+            F.count_if(applies & F.coalesce(
+                F.col("flags")[i] if r.compiled is not None else F.xpath_boolean(F.col("content"), F.lit(r.xpath_str)),
+                F.lit(False),
+            )).alias(f"m{i}"),
         ]
     totals = flagged.agg(*aggs) if aggs else None
     meta = spark.createDataFrame(

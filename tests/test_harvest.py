@@ -138,3 +138,22 @@ def test_harvest_matches_brute_force_on_real_tables(spark, scale):
         for r in inputs.harvest_catalog(spark, sf001).collect()
     }
     assert want == got
+
+
+def test_rules_outside_the_path_subset_use_the_builtin_xpath(spark):
+    from apertura.functions.xmlparse import Rule
+
+    doc = '<!DOCTYPE jats-v1.0><article><back><ref>a x</ref><ref>b</ref><ref>c x</ref></back></article>'
+    rules = [
+        Rule(1, "refs", 0, "count(//ref)", {}, (1,)),
+        Rule(2, "with_x", 7, "//ref[contains(., 'x')]/text()", {}, (1,)),
+        Rule(3, "first", 2, "/article/back/ref[2]/text()", {}, (1,)),
+        Rule(4, "refs", 0, "/article/back/ref[1]/text()", {}, (1,)),
+    ]
+    assert rules[0].compiled is None and rules[1].compiled is None and rules[2].compiled is not None
+    repos = spark.createDataFrame([("repo-a",)], "repo_label string")
+    dtds = spark.createDataFrame([(1, "sci", "jats-v1.0", "jats", "1.0", None, None)], DTD_SCHEMA)
+    df = files(spark, [(1, "file:/srv/harvest/sci/repo-a/Q1.xml", doc.encode())])
+    kx = file_verdicts(df, repos, dtds, rules).first().kx
+    # a key set by a namespace-aware rule keeps its value, whatever the line order
+    assert kx == {"refs": "a x", "with_x": "a xc x", "first": "b"}
