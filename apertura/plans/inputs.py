@@ -28,6 +28,27 @@ def _fingerprint(spark: SparkSession, root: str, names: tuple) -> tuple:
     return tuple(out)
 
 
+_code_digest: list = []
+
+
+def code_version() -> str:
+    """A digest of this package's source: derived tables written by other code are never reused."""
+    import hashlib
+    import os
+
+    if not _code_digest:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for base, dirs, files in sorted(os.walk(pkg)):
+            dirs.sort()
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(base, name), "rb") as f:
+                        h.update(name.encode() + f.read())
+        _code_digest.append(h.hexdigest()[:12])
+    return _code_digest[0]
+
+
 def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) -> DataFrame:
     """A small derived table (repositories, rules, families, licences), computed once per input version and
     written as a small Parquet table under the output folder.  Later jobs plan against the written table: they
@@ -39,7 +60,7 @@ def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) ->
     fingerprint = _fingerprint(spark, root, names)
     key = (spark.sparkContext.applicationId, root, what, fingerprint)
     if key not in _dimensions:
-        digest = hashlib.sha1(repr((root, fingerprint)).encode()).hexdigest()[:16]
+        digest = hashlib.sha1(repr((root, fingerprint, code_version())).encode()).hexdigest()[:16]
         table_name = f"_dimensions/{what}-{digest}"
         df = read_latest(spark, table_name)
         if df is None:
