@@ -43,6 +43,22 @@ def _split_steps(path: str) -> list[str]:
     return steps
 
 
+def _outside_quotes_and_brackets(path: str, chars: str) -> bool:
+    depth, quote = 0, None
+    for ch in path:
+        if quote:
+            quote = None if ch == quote else quote
+        elif ch in "'\"":
+            quote = ch
+        elif ch == "[":
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+        elif depth == 0 and ch in chars:
+            return True
+    return False
+
+
 def _qualify(name: str, namespaces: dict[str, str]) -> str | None:
     """ElementTree key of a possibly prefixed attribute name; None when the prefix is unbound."""
     if ":" not in name:
@@ -58,6 +74,9 @@ class CompiledPath:
     def __init__(self, path: str, namespaces: dict[str, str] | None = None):
         self.path = path
         self.namespaces = {"xml": XML_NS, **(namespaces or {})}
+        if _outside_quotes_and_brackets(path, "|$"):
+            # unions and variables are XPath expressions, not location paths ElementTree could read
+            raise UnsupportedPath(path)
         steps = _split_steps(path.strip())
         if steps and steps[0] == "":
             steps = steps[1:]

@@ -57,6 +57,9 @@ def test_unsupported_paths_are_refused():
         CompiledPath("count(//a)")
     with pytest.raises(UnsupportedPath):
         CompiledPath("/a/following-sibling::b")
+    with pytest.raises(UnsupportedPath):
+        CompiledPath("//a | //b")
+    assert CompiledPath('//a[@x="p|q"]/text()').element_path == './/a[@x="p|q"]'
 
 
 def test_modes_and_first_line_wins():
