@@ -157,3 +157,20 @@ def test_rules_outside_the_path_subset_use_the_builtin_xpath(spark):
     kx = file_verdicts(df, repos, dtds, rules).first().kx
     # a key set by a namespace-aware rule keeps its value, whatever the line order
     assert kx == {"refs": "a x", "with_x": "a xc x", "first": "b"}
+
+
+def test_reading_a_folder_keeps_empty_files(spark):
+    import tempfile
+
+    from apertura.sources.xml_corpus import read_xml_folder, xml_corpus_scan
+
+    root = tempfile.mkdtemp(prefix="harvest-")
+    folder = os.path.join(root, "harvest", "sci", "repo-a")
+    os.makedirs(folder)
+    for name, body in (("P1.xml", b"<a/>"), ("P2.xml", b""), ("P3.XML", b"<b/>")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(body)
+    rows = {r.pid: r for r in xml_corpus_scan(read_xml_folder(spark, root)).collect()}
+    assert sorted(rows) == ["P1", "P2", "P3"]
+    assert rows["P2"].is_empty and rows["P2"].modified_at is not None and not rows["P1"].is_empty
+    assert {r.kind for r in rows.values()} == {"sci"} and {r.folder for r in rows.values()} == {"repo-a"}
