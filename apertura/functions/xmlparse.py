@@ -19,9 +19,14 @@ from apertura.functions.xpath import CompiledPath, UnsupportedPath, parse_docume
 
 KX_TYPE = T.MapType(T.StringType(), T.StringType())
 CHECK_TYPE = T.StructType(
-    [T.StructField("well_formed", T.BooleanType()), T.StructField("kx", KX_TYPE)]
+    [
+        T.StructField("well_formed", T.BooleanType()),
+        T.StructField("kx", KX_TYPE),
+        T.StructField("kx_lines", T.MapType(T.StringType(), T.LongType())),
+    ]
 )
 _PA_KX = pa.map_(pa.string(), pa.string())
+_PA_LINES = pa.map_(pa.string(), pa.int64())
 
 # Transducer modes of the rule table: how the selected nodes become one value.
 FIRST_OR_NULL = (0, 2)
@@ -63,9 +68,10 @@ def rule_value(rule: Rule, doc: ET.Element, order=None) -> str | None:
     return None
 
 
-def extract_map(rules: list[Rule], doc: ET.Element, dtd_id: int | None):
+def extract_map(rules: list[Rule], doc: ET.Element, dtd_id: int | None, lines: dict | None = None):
     """The metadata map of one document: rules whose DTD list holds ``dtd_id``, NULL values left out, the smaller
-    line number winning a shared key.  None when no rule applies."""
+    line number winning a shared key.  None when no rule applies.  ``lines``, when given, receives the line number
+    that set each key."""
     if dtd_id is None:
         return None
     applicable = [r for r in rules if dtd_id in r.dtd_set]
@@ -78,6 +84,8 @@ def extract_map(rules: list[Rule], doc: ET.Element, dtd_id: int | None):
         value = rule_value(rule, doc)
         if value is not None:
             out[rule.jkey] = value
+            if lines is not None:
+                lines[rule.jkey] = rule.line_no
     return list(out.items())
 
 
@@ -91,22 +99,27 @@ def document_check(rules: list[Rule] | None = None):
 
     @F.arrow_udf(CHECK_TYPE)
     def check(body: pa.Array, dtd_id: pa.Array) -> pa.Array:
-        well_formed, maps = [], []
+        well_formed, maps, set_by = [], [], []
         for text, dtd in zip(body.to_pylist(), dtd_id.to_pylist()):
             if text is None:
                 well_formed.append(None)
                 maps.append(None)
+                set_by.append(None)
                 continue
             try:
                 doc = parse_document(text)
             except ET.ParseError:
                 well_formed.append(False)
                 maps.append(None)
+                set_by.append(None)
                 continue
             well_formed.append(True)
-            maps.append(extract_map(rules, doc, dtd) if rules else None)
+            lines: dict = {}
+            maps.append(extract_map(rules, doc, dtd, lines) if rules else None)
+            set_by.append(list(lines.items()) if lines else None)
         return pa.StructArray.from_arrays(
-            [pa.array(well_formed, pa.bool_()), pa.array(maps, _PA_KX)], names=["well_formed", "kx"]
+            [pa.array(well_formed, pa.bool_()), pa.array(maps, _PA_KX), pa.array(set_by, _PA_LINES)],
+            names=["well_formed", "kx", "kx_lines"],
         )
 
     # one evaluation per row: Catalyst must not copy the parse into several operators

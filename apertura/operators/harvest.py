@@ -78,8 +78,11 @@ def file_verdicts(
         F.when(F.col("dtd_status") == "unknown", F.lit("dtd")),
     )
     out = out.withColumn("refusal", refusal).withColumn("accepted", F.col("refusal").isNull())
-    out = out.withColumn("kx", F.when(F.col("reason").isNull(), F.col("_check.kx"))).drop("_pre", "_check")
-    return builtin_rule_values(out, rules, "body", "dtd_id", F.col("reason").isNull() & (F.col("dtd_status") == "resolved"))
+    out = out.withColumn("kx", F.when(F.col("reason").isNull(), F.col("_check.kx"))).withColumn(
+        "_kx_lines", F.col("_check.kx_lines")
+    ).drop("_pre", "_check")
+    ok = F.col("reason").isNull() & (F.col("dtd_status") == "resolved")
+    return builtin_rule_values(out, rules, "body", "dtd_id", ok, lines="_kx_lines").drop("_kx_lines")
 
 
 def _builtin_value(rule: Rule, body: F.Column) -> F.Column | None:
@@ -97,11 +100,19 @@ def _builtin_value(rule: Rule, body: F.Column) -> F.Column | None:
     return None
 
 
-def builtin_rule_values(df: DataFrame, rules: list[Rule], body: str, dtd: str, ok: F.Column, kx: str = "kx") -> DataFrame:
+def builtin_rule_values(
+    df: DataFrame, rules: list[Rule], body: str, dtd: str, ok: F.Column, kx: str = "kx", lines: str | None = None
+) -> DataFrame:
     """Adds to ``kx`` the values of rules whose path is outside the namespace-aware subset, computed by Spark's
-    built-in XPath on the well-formed bodies (``ok``).  Keys already set by the other rules keep their value."""
+    built-in XPath on the well-formed bodies (``ok``).  ``lines`` names a column mapping each key to the line that
+    set it; a rule replaces a key set by a later line, so the smaller line number wins a shared key."""
     empty = F.create_map().cast("map<string,string>")
-    for rule in sorted((r for r in rules or [] if r.compiled is None), key=lambda r: r.line_no):
+    fallback = sorted((r for r in rules or [] if r.compiled is None), key=lambda r: r.line_no)
+    if not fallback:
+        return df
+    set_by = "_set_by"
+    df = df.withColumn(set_by, F.col(lines) if lines else F.lit(None).cast("map<string,bigint>"))
+    for rule in fallback:
         applies = ok & F.col(dtd).isin(list(rule.dtd_set))
         base = F.when(applies, F.coalesce(F.col(kx), empty)).otherwise(F.col(kx))
         value = _builtin_value(rule, F.col(body))
@@ -109,9 +120,21 @@ def builtin_rule_values(df: DataFrame, rules: list[Rule], body: str, dtd: str, o
             df = df.withColumn(kx, base)
             continue
         value = F.when(applies, value)
-        fresh = value.isNotNull() & ~F.coalesce(F.map_contains_key(base, F.lit(rule.jkey)), F.lit(False))
-        df = df.withColumn(kx, F.when(fresh, F.map_concat(base, F.create_map(F.lit(rule.jkey), value))).otherwise(base))
-    return df
+        holder = F.try_element_at(F.col(set_by), F.lit(rule.jkey))
+        free = ~F.coalesce(F.map_contains_key(base, F.lit(rule.jkey)), F.lit(False)) | (holder > rule.line_no)
+        wins = value.isNotNull() & free
+        replaced = F.map_concat(
+            F.map_filter(base, lambda k, v: k != F.lit(rule.jkey)), F.create_map(F.lit(rule.jkey), value)
+        )
+        new_lines = F.map_concat(
+            F.map_filter(F.coalesce(F.col(set_by), F.create_map().cast("map<string,bigint>")), lambda k, v: k != F.lit(rule.jkey)),
+            F.create_map(F.lit(rule.jkey), F.lit(rule.line_no).cast("bigint")),
+        )
+        # both columns are decided by the same test on the line map as it was before this rule
+        df = df.withColumn("_wins", wins)
+        df = df.withColumn(kx, F.when(F.col("_wins"), replaced).otherwise(base))
+        df = df.withColumn(set_by, F.when(F.col("_wins"), new_lines).otherwise(F.col(set_by))).drop("_wins")
+    return df.drop(set_by)
 
 
 def latest_per_pid(accepted: DataFrame, columns: list[str], order: str = "file_id") -> DataFrame:

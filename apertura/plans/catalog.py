@@ -153,8 +153,10 @@ def metadata_refresh(
     sel = F.col("refreshed")
     refreshed = docs.withColumn("refreshed", selected).withColumn(
         "_new", check(F.when(sel, F.col("content")), F.when(sel, F.col("dtd_id")))
-    ).withColumn("_new_kx", F.col("_new.kx"))
-    refreshed = builtin_rule_values(refreshed, group_rules, "content", "dtd_id", sel & F.col("dtd_id").isNotNull(), "_new_kx")
+    ).withColumn("_new_kx", F.col("_new.kx")).withColumn("_new_lines", F.col("_new.kx_lines"))
+    refreshed = builtin_rule_values(
+        refreshed, group_rules, "content", "dtd_id", sel & F.col("dtd_id").isNotNull(), "_new_kx", "_new_lines"
+    ).drop("_new_lines")
     out = refreshed.withColumn("kx", F.when(sel, F.col("_new_kx")).otherwise(F.col("kx"))).drop("_new", "_new_kx")
     if write:
         out = spark.read.parquet(publish(out, "docs_refreshed", partition_by=["repo_label"]))

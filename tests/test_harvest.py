@@ -155,8 +155,8 @@ def test_rules_outside_the_path_subset_use_the_builtin_xpath(spark):
     dtds = spark.createDataFrame([(1, "sci", "jats-v1.0", "jats", "1.0", None, None)], DTD_SCHEMA)
     df = files(spark, [(1, "file:/srv/harvest/sci/repo-a/Q1.xml", doc.encode())])
     kx = file_verdicts(df, repos, dtds, rules).first().kx
-    # a key set by a namespace-aware rule keeps its value, whatever the line order
-    assert kx == {"refs": "a x", "with_x": "a xc x", "first": "b"}
+    # the smaller line number wins a shared key, whichever evaluator produced the value
+    assert kx == {"refs": "3", "with_x": "a xc x", "first": "b"}
 
 
 def test_reading_a_folder_keeps_empty_files(spark):
