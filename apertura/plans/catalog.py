@@ -195,7 +195,9 @@ def docs_change_set(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00
     """Which pids a later batch inserted, updated or left alone: the catalogue of the files modified before
     ``cutoff`` (UTC), then an upsert of the other files.  Each side parses only its own files."""
     raw = inputs.table(spark, root, "article_files")
-    late = F.col("modified_at") >= F.to_timestamp(F.lit(cutoff))
+    # the cutoff is a UTC wall-clock time, whatever the session's time zone
+    instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
+    late = F.col("modified_at") >= F.lit(instant)
     run_ts = _now()
     before = D.merge_catalog(D.file_rows(inputs.verdicts(spark, root, files=raw.where(~late))), None, run_ts,
                              with_ids=False)
