@@ -317,3 +317,23 @@ SELECT p.line_no, CAST(len(p.lst) AS INTEGER) AS list_size, CAST(coalesce(h.n, 0
        len(p.lst) = coalesce(h.n, 0) AS valid
 FROM p LEFT JOIN h USING (line_no)
 """
+
+RESOLVE_FAMILY_SQL = r"""
+WITH f AS (
+    SELECT line_no, name,
+           coalesce(regexp_full_match(trim(deg_access), '[+-]?[0-9]+') AND try_cast(trim(deg_access) AS INTEGER) IS NOT NULL
+               AND regexp_full_match(trim(deg_attribution), '[+-]?[0-9]+') AND try_cast(trim(deg_attribution) AS INTEGER) IS NOT NULL
+               AND regexp_full_match(trim(deg_commercial), '[+-]?[0-9]+') AND try_cast(trim(deg_commercial) AS INTEGER) IS NOT NULL
+               AND regexp_full_match(trim(deg_derivatives), '[+-]?[0-9]+') AND try_cast(trim(deg_derivatives) AS INTEGER) IS NOT NULL
+               AND regexp_full_match(trim(deg_sharealike), '[+-]?[0-9]+') AND try_cast(trim(deg_sharealike) AS INTEGER) IS NOT NULL,
+               false) AS valid
+    FROM licence_families
+), accepted AS (
+    SELECT DISTINCT name FROM f WHERE name IS NOT NULL AND trim(name) <> '' AND valid
+)
+SELECT b.line_no,
+       CASE WHEN b.family IS NULL OR trim(b.family) = '' THEN NULL WHEN a.name IS NOT NULL THEN b.family END AS family,
+       CASE WHEN b.family IS NULL OR trim(b.family) = '' THEN 'none'
+            WHEN a.name IS NOT NULL THEN 'resolved' ELSE 'unknown' END AS status
+FROM licence_batches b LEFT JOIN accepted a ON b.family = a.name
+"""

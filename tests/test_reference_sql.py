@@ -16,6 +16,7 @@ CASES = [
     ("rule_dtd_check", lambda s, r: __import__("apertura.plans.harvest", fromlist=["x"]).rule_dtd_check(s, r),
      loads.RULE_DTD_CHECK_SQL, ["xpath_rules", "dtd_registry"]),
     ("limit_per_source", reports.limit_per_source, reports.LIMIT_PER_SOURCE_SQL, ["article_files"]),
+    ("resolve_family", loads.resolve_family, loads.RESOLVE_FAMILY_SQL, ["licence_families", "licence_batches"]),
 ]
 
 
