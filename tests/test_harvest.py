@@ -174,3 +174,15 @@ def test_reading_a_folder_keeps_empty_files(spark):
     assert sorted(rows) == ["P1", "P2", "P3"]
     assert rows["P2"].is_empty and rows["P2"].modified_at is not None and not rows["P1"].is_empty
     assert {r.kind for r in rows.values()} == {"sci"} and {r.folder for r in rows.values()} == {"repo-a"}
+
+
+def test_a_hot_public_id_is_merged_right(spark):
+    """A third of all rows are re-fetches and copies of one pid; the largest accepted file id wins."""
+    rows = [(i, "file:/srv/harvest/sci/repo-a/HOT.xml", GOOD.format(i).encode()) for i in range(1, 301)]
+    rows += [(1000 + i, f"file:/srv/harvest/sci/repo-a/P{i}.xml", GOOD.format(i).encode()) for i in range(600)]
+    rows.append((301, "file:/srv/harvest/sci/repo-a/HOT.xml", b"<article><broken></article>"))
+    df = files(spark, rows)
+    df = df.unionByName(df.where("file_id <= 300"))
+    docs = {r.pid: r for r in harvest_docs(verdicts(spark, df.repartition(16))).collect()}
+    assert len(docs) == 601
+    assert docs["HOT"].last_file_id == 300 and docs["HOT"].content == GOOD.format(300)
