@@ -62,8 +62,7 @@ def docs_upsert(spark: SparkSession, root: str, write: bool = True, run_ts=None)
             result = spark.read.parquet(publish(result, "docs_upsert_outcomes"))
         return result
     finally:
-        if write:
-            v.unpersist()
+        v.unpersist()
 
 
 def full_catalog(spark: SparkSession, root: str, run_ts=None, with_ids: bool = False) -> DataFrame:

@@ -26,6 +26,7 @@ def files(spark, rows):
 @pytest.fixture()
 def sample(spark):
     enc = lambda s: s.encode("utf-8")
+    # made up for the test, including the deliberately broken files (bad bytes, undeclared entity, unclosed tag)
     rows = [
         (1, "file:/srv/harvest/sci/repo-a/P1.xml", enc('<!DOCTYPE article PUBLIC "-//X//DTD A v1//EN" "a.dtd">\n' + GOOD.format(1))),
         (2, "file:/srv/harvest/sci/repo-a/P2.XML", enc('<?xml version="1.0"?>\n  <!DOCTYPE  article\n PUBLIC "-//X//DTD A v1//EN"  "a.dtd">' + GOOD.format(2))),
