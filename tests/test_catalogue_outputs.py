@@ -68,3 +68,19 @@ def test_upsert_ids_one_per_pid(spark, sf001):
     out = catalog.docs_upsert(spark, sf001, write=False)
     assert out.groupBy("pid").agg(F.count_distinct("doc_id").alias("n")).where("n != 1").count() == 0
     assert out.groupBy("doc_id").agg(F.count_distinct("pid").alias("n")).where("n != 1").count() == 0
+
+
+def test_metadata_refresh_selects_all_one_or_a_range(spark, sf001):
+    base = {r.pid: r.kx for r in inputs.harvest_catalog(spark, sf001).collect()}
+    pids = sorted(base)
+    lo, hi = pids[10], pids[20]
+    one = {r.pid: r for r in catalog.metadata_refresh(spark, sf001, group=2, lo=lo, write=False).collect()}
+    assert [p for p, r in one.items() if r.refreshed] == [lo]
+    assert all(r.kx == base[p] for p, r in one.items() if p != lo)
+    span = catalog.metadata_refresh(spark, sf001, group=2, lo=lo, hi=hi, write=False)
+    assert sorted(r.pid for r in span.where("refreshed").collect()) == pids[10:21]
+    every = {r.pid: r for r in catalog.metadata_refresh(spark, sf001, group=2, write=False).collect()}
+    assert all(r.refreshed for r in every.values())
+    # group 2 holds no key of group 1, so a refreshed map never keeps a group-1 key
+    assert all(r.kx is None or "doi" not in r.kx for r in every.values())
+    assert every[lo].kx == one[lo].kx
