@@ -65,13 +65,18 @@ def extract_metadata(spark: SparkSession, root: str, group: int = 1) -> DataFram
 
 
 def _path_job(spark: SparkSession, root: str, path: str, namespaces: dict | None, how: str) -> DataFrame:
-    clean = _clean_files(spark, root, group=None).select("file_id", "body")
-    vals = clean.withColumn("_v", path_values(path, namespaces)(F.col("body")))
+    """One path over the files the quarantine accepts, in a single parse per file: the path UDF gives NULL for a
+    body that is not well-formed, which is exactly the quarantine's last test."""
+    from apertura.operators.harvest import pre_parse_reason, spread
+
+    split = split_doctype(xml_corpus.scan_files(spread(inputs.table(spark, root, "article_files"))))
+    vals = split.where(pre_parse_reason().isNull()).withColumn("_v", path_values(path, namespaces)(F.col("body")))
+    vals = vals.where(F.col("_v").isNotNull())
     if how == "first":
         value = F.try_element_at(F.col("_v"), F.lit(1))
     else:
         value = F.array_join(F.col("_v"), "")
-    return vals.select("file_id", value.alias("value"))
+    return vals.select("file_id", value.alias("value")).dropDuplicates(["file_id"])
 
 
 DOI_PATH = '/article/front/article-meta/article-id[@pub-id-type="doi"]/text()'
