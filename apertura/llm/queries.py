@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apertura.llm import mixture, near_duplicates, packing, quality, tokens
+from apertura.llm import chat, hamming_search, mixture, near_duplicates, packing, pages, quality, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,20 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of 512 to 4,096 words."""
     return packing.pack(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings, by the bits of their signs, of every embedding whose id is divisible by 20."""
+    codes = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), hamming_search.sign_code("embedding").alias("code"))
+    return hamming_search.nearest(codes, codes.where("id % 20 = 0"), k=10)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations as training tokens, read back and summed up: one row per conversation."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return chat.transcript_digests(chat.format_turns(conversations, vocabulary), vocabulary)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(table(spark, folder, "pages"))
