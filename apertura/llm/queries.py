@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apertura.llm import chat, hamming_search, mixture, near_duplicates, packing, pages, quality, tokens
+from apertura.llm import chat, hamming_search, mixture, near_duplicates, ngram, packing, pages, quality, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,13 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(table(spark, folder, "pages"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them; the other fifth is held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = ngram.train(docs.where(~held_out))
+    return ngram.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
