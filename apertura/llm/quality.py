@@ -105,6 +105,13 @@ def measures(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def judged(m: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The measures with the verdicts that follow from them."""
+    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+    allowed = np.maximum(FREE_REPEAT_WORDS, m["n_words"] * MAX_LONGEST_PERCENT // 100)
+    return {**m, "base_failed": failed, "kept": ~failed & (m["longest_repeat"] <= allowed)}
+
+
 def document_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Measures of every whole text and the verdict ``kept``.
 
@@ -117,12 +124,19 @@ def document_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps(batches, "text", 2 << 20):
-            m = measures(step.column("text"))
-            failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-            allowed = np.maximum(FREE_REPEAT_WORDS, m["n_words"] * MAX_LONGEST_PERCENT // 100)
-            columns = {key: step.column(0), **m, "base_failed": failed, "kept": ~failed & (m["longest_repeat"] <= allowed)}
-            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], list(columns))
+            m = judged(measures(step.column("text")))
+            yield pa.RecordBatch.from_arrays([step.column(0), *map(pa.array, m.values())], [key, *m])
 
     rows = docs.select(docs[key].alias(key), docs[text].alias("text"))
     longs = ", ".join(f"{c} long" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"))
     return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, {longs}, base_failed boolean, kept boolean")
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows whose ``text`` passes the rules, as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps(batches, "text", 2 << 20):
+            yield step.filter(pa.array(judged(measures(step.column("text")))["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apertura.llm import chat, hamming_search, mixture, near_duplicates, ngram, packing, pages, quality, tokens
+from apertura.llm import chat, hamming_search, mixture, near_duplicates, ngram, packing, pages, quality, repeats, tokens
+from apertura.session import ship_package
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -68,3 +70,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ngram.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that occurred earlier."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.cut_repeats(docs, width=100).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
