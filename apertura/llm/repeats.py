@@ -9,10 +9,11 @@ Sorting every suffix of a corpus would move each byte many times, so suffixes ar
 1. Each run of ``width`` bytes picks an anchor, the place whose next 32 bytes hash lowest.  Equal runs pick equal anchors.
    Anchors whose surroundings (all runs that can hold them) occurred earlier as a whole are repeats without further work.
 2. Where anchors agree but their surroundings differ, as at the ends of a shared passage, the suffixes there are sorted,
-   and previous smaller positions in that order give the earlier matches.
+   and previous smaller positions in that order give the earlier matches.  The surroundings of equal anchors meet in one
+   task for that; if an anchor has very many of them, its suffixes are dealt out one by one instead.
 
-Tasks resolve their own repeats before anything is shuffled, so a key has a row or two per task, however common it is.
-Strings are compared by 64-bit hashes.
+Tasks resolve their own repeats before anything is shuffled, so no key sends more than a few rows per task, however common
+it is.  Strings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -33,9 +34,13 @@ WIDTH = 100
 #: Bytes of an anchor.
 GRAM = 32
 #: Text per shuffled group, in bytes.
-SHARD_BYTES = 32 << 20
-#: Anchors or suffixes that a task resolves among themselves before it hands on the rest.
-RUN_ROWS = 1_000_000
+SHARD_BYTES = 16 << 20
+#: Bytes of anchors or suffixes that a task resolves among themselves before it hands on the rest.
+RUN_BYTES = 16 << 20
+#: Kinds of surroundings of one anchor that a task sends to one place.
+MANY = 64
+#: Surroundings whose suffixes are sorted at a time.
+TOGETHER = 4096
 
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -93,11 +98,11 @@ def anchors(hashes: Hashes, starts: np.ndarray, ends: np.ndarray, width: int = W
     return np.flatnonzero(_slide(lowest[::-1], span, np.maximum)[::-1] == value)
 
 
-def earlier(rows: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def earlier(rows: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Sort rows of key, kind, document and place in suffix order and look for previous smaller positions.
 
-    Returns the sorted rows, which of them have an equal string at a smaller position, and which lie in a key with several
-    kinds of surroundings (or marked ``open``)."""
+    Returns the sorted rows, which of them have an equal string at a smaller position, the number of kinds of surroundings
+    in the key of each, and whether a row of its key is ``open``."""
     order = np.lexsort((rows[3], rows[2], rows[1], rows[0]))
     key, kind, doc, at, open_ = rows = [c[order] for c in rows]
     new_key = np.r_[True, key[1:] != key[:-1]][: key.size]
@@ -106,8 +111,7 @@ def earlier(rows: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.nd
     first = np.maximum.accumulate(np.where(new_kind, np.arange(key.size), 0))
     repeated = (doc != doc[first]) | (at != at[first])
     group = np.cumsum(new_key) - 1
-    several = (np.bincount(group, new_kind) > 1) | (np.bincount(group, open_) > 0)
-    return rows, repeated, several[group]
+    return rows, repeated, np.bincount(group, new_kind)[group], (np.bincount(group, open_) > 0)[group]
 
 
 def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, task: str) -> pa.RecordBatch:
@@ -128,38 +132,71 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, task: str) -> pa
 
 
 SPANS = "doc_id long, task string, starts array<long>, ends array<long>"
-PACKED = "shard long, " + ", ".join(f"{c} binary" for c in _COLUMNS) + f", done array<struct<{SPANS.replace(' ', ':').replace(',:', ',')}>>"
+#: What the surroundings of anchors are sent as, beside the columns above.
+_AROUND = ("anchor", "of", "begin", "size", "bytes")
+_AROUND_TYPES = (np.uint64, np.int64, np.int64, np.uint8, np.uint8)
 
 
-def _packed(rows: list[np.ndarray], bits: int, done: pa.RecordBatch) -> pa.RecordBatch:
-    """Rows for the shuffle, packed by the first bits of their (sorted) key.  What is settled travels along."""
-    shard = (rows[0] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(rows[0].size, np.int64)
-    shards, first = np.unique(shard, return_index=True)
+def _packed_schema(names: tuple[str, ...]) -> str:
+    return ("shard long, " + ", ".join(f"{c} binary" for c in names)
+            + ", done array<struct<doc_id:bigint,task:string,starts:array<bigint>,ends:array<bigint>>>")
+
+
+def _blobs(columns: list[np.ndarray], bits: int, sizes: np.ndarray | None = None) -> dict[int, list[bytes]]:
+    """Columns cut by the first bits of the key in the first one.  Within a shard rows keep their order, by document, which
+    compresses well.  ``sizes``: how many entries of the last column belong to each row."""
+    shard = (columns[0] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(columns[0].size, np.int64)
+    order = np.argsort(shard, kind="stable")
+    shards, first = np.unique(shard[order], return_index=True)
     cuts = list(zip(first, np.r_[first[1:], shard.size]))
+    rows = [c[order] for c in (columns if sizes is None else columns[:-1])]
+    out = {n: [c[a:b].tobytes() for c in rows] for n, (a, b) in zip(shards.tolist(), cuts)}
+    if sizes is not None:
+        start = (np.cumsum(sizes) - sizes)[order]
+        for n, (a, b) in zip(shards.tolist(), cuts):
+            out[n].append(columns[-1][_ranges(start[a:b], sizes[order[a:b]])].tobytes())
+    return out
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``size`` numbers each."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
+def _packed(parts: list[tuple[tuple[str, ...], dict[int, list[bytes]]]], done: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for the shuffle per shard.  What is settled travels along."""
+    shards = sorted(set().union(*(blobs for _, blobs in parts))) or [0]
+    names = [n for own, _ in parts for n in own]
+    rows = [[x for own, blobs in parts for x in blobs.get(shard, [b""] * len(own))] for shard in shards]
     settled = pa.StructArray.from_arrays(done.columns, names=done.schema.names)
-    share = np.linspace(0, done.num_rows, len(cuts) + 1).astype(np.int32)
+    share = np.linspace(0, done.num_rows, len(shards) + 1).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(shards), *(pa.array([c[a:b].tobytes() for a, b in cuts], pa.binary()) for c in rows), pa.ListArray.from_arrays(pa.array(share), settled)],
-        ["shard", *_COLUMNS, "done"])
+        [pa.array(shards, pa.int64()), *(pa.array(c, pa.binary()) for c in zip(*rows)), pa.ListArray.from_arrays(pa.array(share), settled)],
+        ["shard", *names, "done"])
 
 
-def _unpacked(table: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(_COLUMNS, _TYPES)]
+def _unpacked(table: pa.Table, names: tuple[str, ...] = _COLUMNS, types: tuple = _TYPES) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(names, types)]
 
 
-def _joined_texts(batch: pa.RecordBatch) -> tuple[Hashes, np.ndarray, np.ndarray]:
-    """Hashes over the UTF-8 bytes of all texts of a step, and where each text starts and ends."""
+def _joined_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts of a step, and where each text starts and ends."""
     data = [(t or "").encode("utf-8") for t in batch.column("text").to_pylist()]
     ends = np.cumsum([len(d) for d in data])
-    return Hashes(np.frombuffer(b"".join(data), np.uint8)), np.r_[0, ends[:-1]], ends
+    return np.frombuffer(b"".join(data), np.uint8), np.r_[0, ends[:-1]], ends
+
+
+def _surroundings(at: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes to the left and right of anchors that runs of ``width`` bytes around them can reach."""
+    return np.minimum(at - start, width - GRAM), np.minimum(end - at - GRAM, width - GRAM)
 
 
 def _anchor_rows(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    hashes, starts, ends = _joined_texts(batch)
+    data, starts, ends = _joined_texts(batch)
+    hashes = Hashes(data)
     at = anchors(hashes, starts, ends, width)
     text = np.searchsorted(ends, at, side="right")
-    left = np.minimum(at - starts[text], width - GRAM)
-    right = np.minimum(ends[text] - at - GRAM, width - GRAM)
+    left, right = _surroundings(at, starts[text], ends[text], width)
     around = hashes.of(at - left, at + GRAM + right) + (left * width + right).astype(np.uint64)
     # a place is kept with its surroundings, so that spans need no text: offset, bytes to the left, bytes to the right
     place = ((at - starts[text]) * width + left) * width + right
@@ -173,30 +210,56 @@ def _anchor_span(rows: list[np.ndarray], which: np.ndarray, width: int) -> tuple
 
 
 def _suffix_rows(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    """All suffixes with ``width`` bytes left that start in the stretches ``starts`` to ``ends`` of each text."""
-    hashes, starts, ends = _joined_texts(batch)
-    marks = np.zeros(hashes.sums.size + 1, np.int64)
-    lists = batch.column("starts")
-    text = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+    """Suffixes with ``width`` bytes left that start in the stretches ``starts`` to ``ends`` of each text, in the five usual
+    columns, and the surroundings of its ``anchors`` in five more."""
+    data, starts, ends = _joined_texts(batch)
+    hashes = Hashes(data)
+    marks = np.zeros(data.size + 2, np.int64)
+    text = np.repeat(np.arange(batch.num_rows), batch.column("starts").value_lengths().to_numpy())
     a, b = (starts[text] + batch.column(c).flatten().to_numpy() for c in ("starts", "ends"))
-    b = np.maximum(a, np.minimum(b, ends[text]) - width + 1)
     np.add.at(marks, a, 1)
-    np.add.at(marks, b, -1)
+    np.add.at(marks, np.maximum(a, np.minimum(b, ends[text]) - width + 1), -1)
     at = np.flatnonzero(np.cumsum(marks) > 0)
     text = np.searchsorted(ends, at, side="right")
-    name = hashes.of(at, at + width)
-    return [name, name, batch.column("doc_id").to_numpy()[text], at - starts[text], np.zeros(at.size, bool)]
+    docs = batch.column("doc_id").to_numpy()
+    suffixes = [hashes.of(at, at + width), np.zeros(at.size, np.uint64), docs[text], at - starts[text], np.zeros(at.size, bool)]
+    text = np.repeat(np.arange(batch.num_rows), batch.column("anchors").value_lengths().to_numpy())
+    at = starts[text] + batch.column("anchors").flatten().to_numpy()
+    left, right = _surroundings(at, starts[text], ends[text], width)
+    size = left + GRAM + right
+    return [*suffixes, hashes.of(at, at + GRAM), docs[text], at - left - starts[text], size.astype(np.uint8), data[_ranges(at - left, size)]]
+
+
+def _sort_around(around: list[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes in the surroundings of equal anchors, some anchors at a time, and return what occurred earlier."""
+    key, doc, begin, size, data = around
+    size = size.astype(np.int64)
+    offset = np.cumsum(size) - size
+    order = np.argsort(key, kind="stable")
+    new = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0][: key.size])
+    start = 0
+    while start < order.size:
+        after = new[np.searchsorted(new, start + TOGETHER) :]
+        end = int(after[0]) if after.size else order.size
+        some = order[start:end]
+        text = data[_ranges(offset[some], size[some])]
+        hashes, runs = Hashes(text), size[some] - width + 1
+        at = _ranges(np.cumsum(size[some]) - size[some], runs)
+        place = _ranges(begin[some], runs)
+        rows, repeated, _, _ = earlier([hashes.of(at, at + width), np.zeros(at.size, np.uint64), np.repeat(doc[some], runs), place, np.zeros(at.size, bool)])
+        yield _spans(rows[2][repeated], rows[3][repeated], rows[3][repeated] + width, "remove")
+        start = end
 
 
 def _runs(batches: Iterator[pa.RecordBatch], make, width: int) -> Iterator[list[np.ndarray]]:
     held, size = [], 0
-    for step in steps(batches, "text", 2 << 20):
+    for step in steps(batches, "text", 1 << 20):
         held.append(make(step, width))
-        size += held[-1][0].size
-        if size >= RUN_ROWS:
+        size += sum(c.nbytes for c in held[-1])
+        if size >= RUN_BYTES:
             yield [np.concatenate(c) for c in zip(*held)]
             held, size = [], 0
-    if size:
+    if held:
         yield [np.concatenate(c) for c in zip(*held)]
 
 
@@ -205,35 +268,44 @@ def repeated_spans(texts: DataFrame, bits: int, width: int = WIDTH) -> DataFrame
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches, _anchor_rows, width):
-            rows, repeated, several = earlier(rows)
+            rows, repeated, kinds, _ = earlier(rows)
             done = _spans(*_anchor_span(rows, repeated, width), "remove")
             key, kind, doc, at, _ = (c[~repeated] for c in rows)
-            several = several[~repeated]
-            # a key with several kinds here needs no company to be told apart: its rows spread by kind, and one stands for
-            # the key, so that rows of other tasks learn of it
-            stand = np.unique(key[several])
+            many = kinds[~repeated] > MANY
+            # the rows of a key with many kinds spread by kind, and one stands for the key, so that other tasks' rows learn of it
+            stand = np.unique(key[many])
             none = np.full(stand.size, -1)
-            rows = [np.r_[np.where(several, mixed(key ^ kind), key), stand], np.r_[kind, stand], np.r_[doc, none], np.r_[at, none],
-                    np.r_[several, none < 0]]
-            order = np.argsort(rows[0])
-            yield _packed([c[order] for c in rows], bits, done)
+            rows = [np.r_[np.where(many, mixed(key ^ kind), key), stand], np.r_[kind, stand], np.r_[doc, none], np.r_[at, none],
+                    np.r_[many, none < 0]]
+            order = np.lexsort((rows[3], rows[2]))
+            yield _packed([(_COLUMNS, _blobs([c[order] for c in rows], bits))], done)
 
     def settle_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from settled(table := pa.Table.from_batches(batches))
-        rows, repeated, several = earlier(_unpacked(table))
+        rows, repeated, kinds, many = earlier(_unpacked(table))
         real = rows[3] >= 0
         yield _spans(*_anchor_span(rows, repeated & real, width), "remove")
-        yield _spans(*_anchor_span(rows, ~repeated & real & several, width), "sort")
+        yield _spans(*_anchor_span(rows, ~repeated & real & many, width), "deal")
+        few = np.flatnonzero(~repeated & ~many & (kinds > 1))
+        few = few[np.argsort(rows[2][few], kind="stable")]
+        docs, first = np.unique(rows[2][few], return_index=True)
+        at = pa.ListArray.from_arrays(pa.array(np.r_[first, few.size].astype(np.int32)), pa.array(rows[3][few] // width // width))
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(["sort"] * docs.size, pa.string()), at, at], ["doc_id", "task", "starts", "ends"])
 
     def find_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, _suffix_rows, width):
-            rows, repeated, _ = earlier(rows)
-            yield _packed([c[~repeated] for c in rows], bits, _spans(rows[2][repeated], rows[3][repeated], rows[3][repeated] + width, "remove"))
+        for found in _runs(batches, _suffix_rows, width):
+            rows, repeated, _, _ = earlier(found[:5])
+            done = _spans(rows[2][repeated], rows[3][repeated], rows[3][repeated] + width, "remove")
+            rows = [c[~repeated] for c in rows]
+            order = np.lexsort((rows[3], rows[2]))
+            yield _packed([(_COLUMNS, _blobs([c[order] for c in rows], bits)),
+                           (_AROUND, _blobs(found[5:], bits, found[8].astype(np.int64)))], done)
 
     def settle_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from settled(table := pa.Table.from_batches(batches))
-        rows, repeated, _ = earlier(_unpacked(table))
+        rows, repeated, _, _ = earlier(_unpacked(table))
         yield _spans(rows[2][repeated], rows[3][repeated], rows[3][repeated] + width, "remove")
+        yield from _sort_around(_unpacked(table, _AROUND, _AROUND_TYPES), width)
 
     def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for chunk in table["done"].chunks:
@@ -241,12 +313,14 @@ def repeated_spans(texts: DataFrame, bits: int, width: int = WIDTH) -> DataFrame
                 yield pa.RecordBatch.from_arrays(rows.flatten(), ["doc_id", "task", "starts", "ends"])
 
     spark = texts.sparkSession
-    found = texts.mapInArrow(find_anchors, PACKED).groupBy("shard").applyInArrow(settle_anchors, SPANS)
-    found = spark.read.parquet(publish(found, "_work/repeats"))
-    unsure = found.where("task = 'sort'").groupBy("doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-    there = texts.join(unsure, "doc_id").select("doc_id", "text", "starts", "ends")
-    suffixes = there.mapInArrow(find_suffixes, PACKED).groupBy("shard").applyInArrow(settle_suffixes, SPANS)
+    anchored = texts.select("doc_id", "text").mapInArrow(find_anchors, _packed_schema(_COLUMNS))
+    found = spark.read.parquet(publish(anchored.groupBy("shard").applyInArrow(settle_anchors, SPANS), "_work/repeats"))
+    listed = lambda task, column: F.flatten(F.collect_list(F.when(F.col("task") == task, F.col(column))))
+    unsure = found.where("task <> 'remove'").groupBy("doc_id").agg(
+        listed("deal", "starts").alias("starts"), listed("deal", "ends").alias("ends"), listed("sort", "starts").alias("anchors"))
+    # with all its columns, so that Spark shuffles the texts once for this join and the caller's
+    there = texts.join(unsure, "doc_id").select(*texts.columns, "starts", "ends", "anchors")
+    suffixes = there.mapInArrow(find_suffixes, _packed_schema(_COLUMNS + _AROUND)).groupBy("shard").applyInArrow(settle_suffixes, SPANS)
     return found.where("task = 'remove'").union(suffixes).select("doc_id", "starts", "ends")
 
 
@@ -272,7 +346,8 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                         F.struct(F.lit(0).alias("_"), *(docs[c] for c in others)).alias("others"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // SHARD_BYTES).bit_length())
-    spans = repeated_spans(texts.where("doc_id is not null"), bits, width).groupBy("doc_id").agg(
+    known = texts.where("doc_id is not null")
+    spans = repeated_spans(known, bits, width).groupBy("doc_id").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +370,9 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 ["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256", "others"])
 
     made = StructType.fromDDL("doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends", "others").mapInArrow(
+    none = F.lit(None).cast("array<long>")
+    unknown = texts.where("doc_id is null").select("doc_id", "text", none.alias("starts"), none.alias("ends"), "others")
+    return known.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends", "others").union(unknown).mapInArrow(
         cut, StructType([*made.fields, texts.schema["others"]]))
 
 
