@@ -34,13 +34,13 @@ WIDTH = 100
 #: Bytes of an anchor.
 GRAM = 32
 #: Text per shuffled group, in bytes.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Bytes of anchors or suffixes that a task resolves among themselves before it hands on the rest.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 6 << 20
 #: Kinds of surroundings of one anchor that a task sends to one place.
 MANY = 64
 #: Surroundings whose suffixes are sorted at a time.
-TOGETHER = 4096
+TOGETHER = 2048
 
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -253,7 +253,7 @@ def _sort_around(around: list[np.ndarray], width: int) -> Iterator[pa.RecordBatc
 
 def _runs(batches: Iterator[pa.RecordBatch], make, width: int) -> Iterator[list[np.ndarray]]:
     held, size = [], 0
-    for step in steps(batches, "text", 1 << 20):
+    for step in steps(batches, "text", 1 << 19):
         held.append(make(step, width))
         size += sum(c.nbytes for c in held[-1])
         if size >= RUN_BYTES:
@@ -351,7 +351,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in steps(batches, "text", 8 << 20):
+        for step in steps(batches, "text", 2 << 20):
             rows = []
             for text, starts, ends in zip(*(step.column(c) for c in ("text", "starts", "ends"))):
                 data = (text.as_py() or "").encode("utf-8")

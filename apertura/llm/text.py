@@ -28,6 +28,8 @@ def steps(batches: Iterator[pa.RecordBatch], column: str, limit: int = STEP_BYTE
             end = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        del batch
+        pa.default_memory_pool().release_unused()  # workers live on, and would keep it
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
