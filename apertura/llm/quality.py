@@ -25,7 +25,7 @@ REPEAT_WORDS = 5
 #: Largest share of a document's words that repeats may cover, in percent.
 MAX_REPEATED_PERCENT = 20
 #: Longest repeat allowed, as a share of the document's words in percent ...
-MAX_LONGEST_PERCENT = 10
+MAX_LONGEST_PERCENT = 5
 #: ... where shorter repeats than this many words are always allowed.
 FREE_REPEAT_WORDS = 20
 
