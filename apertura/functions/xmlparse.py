@@ -143,7 +143,8 @@ def _first_in(doc: ET.Element, container: str, name: str, direct_child: bool = F
 def _serialise(el: ET.Element) -> str:
     el = copy.copy(el)
     el.tail = None
-    return ET.tostring(el, encoding="unicode")
+    # a carriage return in the tree was written as a reference; as it is, the next parser would make it a line feed
+    return ET.tostring(el, encoding="unicode").replace("\r", "&#13;")
 
 
 def fragment(kind: str):

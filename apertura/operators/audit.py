@@ -1,6 +1,6 @@
 """Catalogue constraints checked on candidate rows before anything is written.
 
-Each rule yields violation rows ``(table_name, constraint, column_name, row_ref, value)``; the audit is their union,
+Each rule yields violation rows ``(table_name, constraint, column_name, source, row_ref, value)``; the audit is their union,
 so every rule is an independent filter or window over its candidates and nothing stops at the first violation.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apertura.operators.dims import small
 
-VIOLATION_COLUMNS = ["table_name", "constraint", "column_name", "row_ref", "value"]
+VIOLATION_COLUMNS = ["table_name", "constraint", "column_name", "source", "row_ref", "value"]
 
 
 def _violations(df: DataFrame, table: str, constraint: str, column: str, bad: Column, value: Column) -> DataFrame:
@@ -19,6 +19,7 @@ def _violations(df: DataFrame, table: str, constraint: str, column: str, bad: Co
         F.lit(table).alias("table_name"),
         F.lit(constraint).alias("constraint"),
         F.lit(column).alias("column_name"),
+        F.col("source"),
         F.col("row_ref").cast("string").alias("row_ref"),
         value.cast("string").alias("value"),
     )
@@ -53,23 +54,23 @@ def foreign_key(df, table, column, keys: DataFrame, blank_ok: bool = False):
 
 
 def held_by_other_name(df, table):
-    """Licence lines whose (id_label, id_version) an earlier line of a different name already holds."""
-    key = F.concat_ws(",", F.col("id_label"), F.coalesce(F.col("id_version"), F.lit("")))
-    w = Window.partitionBy(key).orderBy("load_order").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = df.where(F.col("id_label").isNotNull()).withColumn("_names", F.collect_set("name").over(w))
-    bad = F.size(F.array_remove(F.col("_names"), F.coalesce(F.col("name"), F.lit("")))) > 0
-    return _violations(earlier, table, "unique", "id_label,id_version", bad, key)
+    """Licence lines whose (id_label, id_version) an earlier line of a different name already holds; a key with a NULL
+    is held by nobody.  Some earlier name differs exactly if the smallest or the largest does."""
+    w = Window.partitionBy("id_label", "id_version").orderBy("load_order").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.where(F.col("id_label").isNotNull() & F.col("id_version").isNotNull())
+    earlier = keyed.withColumn("_low", F.min("name").over(w)).withColumn("_high", F.max("name").over(w))
+    bad = F.col("_low").isNotNull() & ~(F.col("name").eqNullSafe(F.col("_low")) & F.col("name").eqNullSafe(F.col("_high")))
+    return _violations(earlier, table, "unique", "id_label,id_version", bad, F.concat_ws(",", "id_label", "id_version"))
 
 
 def constraint_audit(
-    repositories: DataFrame, families: DataFrame, licences: DataFrame, docs: DataFrame, repo_labels: DataFrame,
-    family_names: DataFrame,
+    repositories: DataFrame, families: DataFrame, licences: DataFrame, docs: DataFrame
 ) -> DataFrame:
-    """All violations among candidate rows.
+    """All violations among candidate rows, none of which is refused first: keys may name any candidate.
 
-    ``repositories``: (row_ref, load_order, label, name, url, repo_wikidata_id); ``families``: (row_ref,
+    All have ``source`` (the input table).  ``repositories``: (row_ref, load_order, label, name, url, repo_wikidata_id); ``families``: (row_ref,
     load_order, name); ``licences``: (row_ref, load_order, id_label, id_version, name, family); ``docs``: (row_ref,
-    pid, repo_label); ``repo_labels`` and ``family_names``: the allowed foreign-key values."""
+    pid, repo_label)."""
     parts = [
         not_null(repositories, "repositories", "label"),
         max_length(repositories, "repositories", "label", 32),
@@ -88,11 +89,11 @@ def constraint_audit(
         max_length(licences, "licenses", "id_label", 32),
         max_length(licences, "licenses", "id_version", 32),
         max_length(licences, "licenses", "name", 64),
-        foreign_key(licences, "licenses", "family", family_names, blank_ok=True),
+        foreign_key(licences, "licenses", "family", families.select("name"), blank_ok=True),
         held_by_other_name(licences, "licenses"),
         not_null(docs, "docs", "pid"),
         max_length(docs, "docs", "pid", 255),
-        foreign_key(docs, "docs", "repo_label", repo_labels),
+        foreign_key(docs, "docs", "repo_label", repositories.select("label")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -17,11 +17,7 @@ def doctype_split(scanned: DataFrame) -> DataFrame:
     (the text without that declaration and the white space directly before it).  NULL text gives NULL both."""
     text = F.col("text")
     inside = F.regexp_extract(text, r"<!DOCTYPE\s([^>]+)>", 1)
-    cut = F.regexp_extract(text, "(" + WITH_LEADING_SPACE + ")", 1)
-    at = F.regexp_instr(text, F.lit(WITH_LEADING_SPACE))
-    body = F.when(cut == "", text).otherwise(
-        F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + F.length(cut), F.lit(2147483647)))
-    )
+    body = F.array_join(F.split(text, WITH_LEADING_SPACE, 2), "")
     doctype = F.regexp_replace(inside, r"\s+", " ")
     return scanned.withColumn("doctype", doctype).withColumn("body", body)
 

@@ -80,7 +80,7 @@ LINE_OUTCOME = T.StructType(
 def _fold_licence_lines(rows) -> list[tuple]:
     """Apply licence lines in order; returns one outcome per line."""
     names: dict[str, tuple] = {}  # name -> (label, version)
-    by_label_version: dict[str, str] = {}  # "<label>-<version>" -> name
+    by_label_version: dict[str, list[str]] = {}  # "<label>-<version>" -> names, as two keys may spell alike
     holder: dict[tuple, str] = {}  # (label, version) -> name
     out = []
     for r in rows:
@@ -91,8 +91,8 @@ def _fold_licence_lines(rows) -> list[tuple]:
             equiv_name, equiv_status = None, "none"
         elif equiv in names:
             equiv_name, equiv_status = equiv, "resolved"
-        elif equiv in by_label_version:
-            equiv_name, equiv_status = by_label_version[equiv], "resolved"
+        elif by_label_version.get(equiv):
+            equiv_name, equiv_status = by_label_version[equiv][-1], "resolved"
         else:
             equiv_name, equiv_status = None, "unknown"
         reason = None
@@ -112,10 +112,10 @@ def _fold_licence_lines(rows) -> list[tuple]:
         if action == "update":
             old = names[name]
             holder.pop(old, None)
-            by_label_version.pop(f"{old[0]}-{old[1]}", None)
+            by_label_version[f"{old[0]}-{old[1]}"].remove(name)
         names[name] = (label, version)
         holder[(label, version)] = name
-        by_label_version[f"{label}-{version}"] = name
+        by_label_version.setdefault(f"{label}-{version}", []).append(name)
         out.append((r["line_no"], action, None, equiv_name, equiv_status))
     return out
 

@@ -91,21 +91,21 @@ def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFram
     counts = []
 
     def write(df, name, rejected, partition_by=None):
-        path = publish(df, name, partition_by=partition_by)
-        counts.append((name, spark.read.parquet(path).count(), rejected))
+        """The accepted rows, and beside them the rejected ones with their reasons."""
+        paths = publish(df, name, partition_by=partition_by), publish(rejected, f"{name}_rejects")
+        counts.append((name, *(spark.read.parquet(p).count() for p in paths)))
 
-    write(fams, "license_families", fam_loaded.where(F.col("reason").isNotNull()).count())
-    write(lic, "licenses", outcomes.where(F.col("action") == "reject").count())
-    write(rules.where(F.col("reason").isNull()).drop("reason"), "xpath_rules", rules.where(F.col("reason").isNotNull()).count())
-    write(repos, "repositories", cand.where(F.col("reason").isNotNull()).count())
+    write(fams, "license_families", fam_loaded.where(F.col("reason").isNotNull()))
+    write(lic, "licenses", outcomes.where(F.col("action") == "reject"))
+    write(rules.where(F.col("reason").isNull()).drop("reason"), "xpath_rules", rules.where(F.col("reason").isNotNull()))
+    write(repos, "repositories", cand.where(F.col("reason").isNotNull()))
 
     v, rows = batch_rows(spark, root)
     v.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outcomes_docs = D.upsert_outcomes(rows)
         rejected = outcomes_docs.where(F.col("action") == "reject")
-        publish(rejected, "docs_rejects")
-        write(D.merge_catalog(rows, None, run_ts), "docs", rejected.count(), partition_by=["repo_label"])
+        write(D.merge_catalog(rows, None, run_ts), "docs", rejected, partition_by=["repo_label"])
     finally:
         v.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_rejected bigint")
@@ -248,12 +248,12 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every NOT NULL, length, uniqueness and foreign-key violation among the candidate catalogue rows."""
     from apertura.operators import audit
-    from apertura.operators import licences as L
     from apertura.operators.packing import law_doc_keys, repositories_union
     from apertura.sources.xml_corpus import scan_files
 
     union = repositories_union(inputs.table(spark, root, "sci_repos"), inputs.table(spark, root, "law_repos"))
     repos = union.select(
+        F.concat("source", F.lit("_repos")).alias("source"),
         F.col("line_no").alias("row_ref"),
         (F.when(F.col("source") == "sci", F.lit(0)).otherwise(F.lit(1)) * F.lit(10**12) + F.col("line_no")).alias(
             "load_order"
@@ -263,17 +263,16 @@ def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
         "url",
         "repo_wikidata_id",
     )
-    fam_raw = inputs.table(spark, root, "licence_families")
-    fams = fam_raw.select(F.col("line_no").alias("row_ref"), F.col("line_no").alias("load_order"), "name")
+    of = lambda name: F.lit(name).alias("source")
+    fams = inputs.table(spark, root, "licence_families").select(of("licence_families"), F.col("line_no").alias("row_ref"), F.col("line_no").alias("load_order"), "name")
     lic = inputs.table(spark, root, "licence_batches").select(
-        F.col("line_no").alias("row_ref"), F.col("line_no").alias("load_order"), "id_label", "id_version", "name", "family"
+        of("licence_batches"), F.col("line_no").alias("row_ref"), F.col("line_no").alias("load_order"), "id_label", "id_version", "name", "family"
     )
-    law = law_doc_keys(inputs.table(spark, root, "law_docs")).select(F.col("line_no").alias("row_ref"), "pid", "repo_label")
+    law = law_doc_keys(inputs.table(spark, root, "law_docs")).select(
+        of("law_docs"), F.col("line_no").alias("row_ref"), "pid", "repo_label")
     files = (
         scan_files(inputs.table(spark, root, "article_files"))
-        .select(F.col("file_id").alias("row_ref"), "pid", F.col("folder").alias("repo_label"))
+        .select(of("article_files"), F.col("file_id").alias("row_ref"), "pid", F.col("folder").alias("repo_label"))
         .dropDuplicates(["row_ref"])
     )
-    labels = inputs.repositories(spark, root).select("repo_label")
-    family_names = L.accepted_families(L.families_load(fam_raw)).select("fam_name")
-    return audit.constraint_audit(repos, fams, lic, law.unionByName(files), labels, family_names)
+    return audit.constraint_audit(repos, fams, lic, law.unionByName(files))

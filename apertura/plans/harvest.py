@@ -30,10 +30,18 @@ def doctype_split(spark: SparkSession, root: str) -> DataFrame:
     return split_doctype(scanned).select("file_id", "doctype", "body")
 
 
+def _with_refusals(verdicts: DataFrame, table: str, reason: F.Column) -> DataFrame:
+    """The verdicts, written once and read back; those with a reason are written to ``table`` too."""
+    spark = verdicts.sparkSession
+    stored = spark.read.parquet(publish(verdicts, f"_verdicts/{table}"))
+    publish(stored.withColumn("reason", reason).where("reason is not null"), table)
+    return stored
+
+
 def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct file with the reason it is refused ('empty', 'encoding', 'doctype', 'malformed') or NULL."""
     v = inputs.verdicts(spark, root, group=None, with_repositories=False)
-    return distinct_files(v, ["pid", "folder", "reason"])
+    return _with_refusals(distinct_files(v, ["pid", "folder", "reason"]), "quarantine_files", F.col("reason"))
 
 
 def resolve_repository(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +50,8 @@ def resolve_repository(spark: SparkSession, root: str) -> DataFrame:
 
     scanned = xml_corpus.scan_files(inputs.table(spark, root, "article_files")).select("file_id", "folder")
     out = lookup(scanned, inputs.repositories(spark, root)).dropDuplicates(["file_id"])
-    return out.select("file_id", "folder", "repo_label", F.col("repo_label").isNull().alias("rejected"))
+    out = out.select("file_id", "folder", "repo_label", F.col("repo_label").isNull().alias("rejected"))
+    return _with_refusals(out, "repository_rejects", F.when(F.col("rejected"), "repository"))
 
 
 def resolve_dtd(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +59,8 @@ def resolve_dtd(spark: SparkSession, root: str) -> DataFrame:
     scanned = xml_corpus.scan_files(inputs.table(spark, root, "article_files")).where(F.col("text").isNotNull())
     split = split_doctype(scanned).select("file_id", "text", "doctype")
     out = lookup_dtd(split, inputs.table(spark, root, "dtd_registry"))
-    return out.select("file_id", "dtd_id", F.col("dtd_status").alias("status")).dropDuplicates(["file_id"])
+    out = out.select("file_id", "dtd_id", F.col("dtd_status").alias("status")).dropDuplicates(["file_id"])
+    return _with_refusals(out, "dtd_rejects", F.when(F.col("status") == "unknown", "dtd"))
 
 
 def _clean_files(spark: SparkSession, root: str, group: int | None = 1) -> DataFrame:

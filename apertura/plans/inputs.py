@@ -10,7 +10,6 @@ from apertura.operators.rules import collect_rules, xpath_rules_load
 from apertura.session import ship_package
 from apertura.sources.tables import _fs, read_table
 
-DIMENSION_ROW_LIMIT = 1_000_000
 _dimensions: dict = {}
 
 
@@ -23,9 +22,12 @@ def _fingerprint(spark: SparkSession, root: str, names: tuple) -> tuple:
     out = []
     for name in names:
         fs, path = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
-        status = fs.getFileStatus(path)
-        out.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(out)
+        # the data files, as a folder's own size and time say nothing about them
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((name, status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
 
 
 _code_digest: list = []
@@ -64,10 +66,8 @@ def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) ->
         table_name = f"_dimensions/{what}-{digest}"
         df = read_latest(spark, table_name)
         if df is None:
-            publish(build().coalesce(1), table_name)
+            publish(build(), table_name)
             df = read_latest(spark, table_name)
-        if df.limit(DIMENSION_ROW_LIMIT + 1).count() > DIMENSION_ROW_LIMIT:
-            raise ValueError(f"{what} has more than {DIMENSION_ROW_LIMIT} rows; it must stay a small dimension")
         _dimensions[key] = df
     return _dimensions[key]
 

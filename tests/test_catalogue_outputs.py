@@ -52,16 +52,18 @@ def test_export_reads_back_as_the_catalogue(spark, sf001):
     assert sum(d for d, _ in counts.values()) == docs.count()
 
 
-def test_audit_keys_repeat_only_across_the_two_repository_lists(spark, odd):
+def test_audit_has_one_row_per_violation(spark, odd):
     audit = catalog.constraint_audit(spark, odd)
-    repeated = audit.groupBy("table_name", "constraint", "column_name", "row_ref").count().where("count > 1")
-    both = {
-        str(r.line_no)
-        for r in inputs.table(spark, odd, "sci_repos").join(inputs.table(spark, odd, "law_repos"), "line_no").collect()
-    }
-    for r in repeated.collect():
-        # a scientific and a law repository line share a line number, and both break the rule
-        assert r.table_name == "repositories" and r.row_ref in both and r["count"] == 2
+    assert audit.groupBy("table_name", "constraint", "column_name", "source", "row_ref").count().where("count > 1").isEmpty()
+
+
+def test_a_licence_key_with_null_is_held_by_nobody(spark):
+    from apertura.operators.audit import held_by_other_name
+
+    rows = [(1, "a", "1", "x"), (2, "a", "1", "x"), (3, "a", "1", "y"), (4, "b", None, "x"), (5, "b", None, "y"), (6, "a,b", "c", "p"), (7, "a", "b,c", "q")]
+    lines = spark.createDataFrame([("licence_batches", i, i, *r) for i, *r in rows],
+                                  "source string, row_ref int, load_order int, id_label string, id_version string, name string")
+    assert [r.row_ref for r in held_by_other_name(lines, "licenses").collect()] == ["3"]
 
 
 def test_upsert_ids_one_per_pid(spark, sf001):

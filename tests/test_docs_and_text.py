@@ -109,3 +109,39 @@ def test_effective_licence_order(spark):
     got = {r.pid: (r.licence, r.licence_source) for r in effective_licences(docs, journals, repos).collect()}
     assert got == {"a": ("by/4.0", "stated"), "b": ("by-nc/4.0", "journal"), "c": ("berne", "berne"),
                    "d": ("by/4.0", "stated"), "e": ("implied-br", "repository"), "f": ("berne", "berne")}
+
+
+def test_doctype_is_cut_after_characters_outside_the_basic_plane(spark):
+    from apertura.operators.doctype import doctype_split
+
+    text = "<!-- \U0001F600\U0001F600 -->\n<!DOCTYPE a  b><t>a</t><!DOCTYPE c>"
+    row = doctype_split(spark.createDataFrame([(text,), (None,), ("<t/>",)], "text string")).collect()
+    assert [(r.doctype, r.body) for r in row] == [("a b", "<!-- \U0001F600\U0001F600 --><t>a</t><!DOCTYPE c>"), (None, None), ("", "<t/>")]
+
+
+def test_a_fragment_keeps_carriage_returns():
+    import xml.etree.ElementTree as ET
+
+    from apertura.functions.xmlparse import _serialise
+
+    assert _serialise(ET.fromstring("<t>a&#13;b</t>")) == "<t>a&#13;b</t>"
+
+
+def test_licence_classifier_with_a_label_in_one_fold_only_and_without_labels(spark):
+    from apertura.operators.classify import licence_text_predictions
+
+    rows = [(f"p{i}", "attribution share alike terms" if i % 2 else "all rights reserved notice", "sa" if i % 2 else "arr") for i in range(40)]
+    docs = spark.createDataFrame([*rows, ("q", "zebra waiver", "aaa-first"), ("r", "share alike", None)], "pid string, text string, label string")
+    found = {r.pid: r for r in licence_text_predictions(docs).collect()}
+    assert all(found[p].predicted == label for p, _, label in rows) and found["r"].predicted == "sa" and len(found) == 42
+    alone = licence_text_predictions(docs.withColumn("label", docs["label"].substr(1, 0)).replace("", None, "label")).collect()
+    assert {(r.predicted, r.confidence) for r in alone} == {(None, 0.0)} and len(alone) == 42
+
+
+def test_an_alias_survives_the_update_of_another_key_that_spells_alike():
+    from apertura.operators.licences import _fold_licence_lines
+
+    line = lambda n, name, label, version, equiv=None: {
+        "line_no": n, "name": name, "id_label": label, "id_version": version, "name_of_equiv": equiv, "family_status": "resolved"}
+    out = _fold_licence_lines([line(1, "x", "a-b", "1"), line(2, "y", "a", "b-1"), line(3, "y", "c", "1"), line(4, "z", "d", "1", "a-b-1")])
+    assert out[-1] == (4, "insert", None, "x", "resolved")
