@@ -33,11 +33,3 @@ def small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     if estimated_bytes(df) <= limit:
         return F.broadcast(df)
     return df
-
-
-def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a configuration table that must stay small (rules, licence lines); fail loudly if it is not."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is a configuration table and must stay small")
-    return rows

@@ -2,24 +2,21 @@
 
 Families carry five openness degrees (access, attribution, commercial use, derivatives, share-alike; higher is more
 open).  Licence lines are applied one by one in load order, keyed by name; an equivalent must already be in the
-catalogue when its line is applied, and no two names may hold the same (label, version).  Each line's outcome
-therefore depends on the outcomes of all earlier lines, so the lines (a small, bounded catalogue) are folded in
-order; everything around the fold (family lookup, degree parsing, joins) is set-based.
+catalogue when its line is applied, and no two names may hold the same (label, version).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from apertura.operators.dims import bounded_rows, small
+from apertura.operators.dims import small
 from apertura.operators.sequential import first_per_key
+from apertura.session import checkpointed
 
 DEGREE_COLUMNS = ["deg_access", "deg_attribution", "deg_commercial", "deg_derivatives", "deg_sharealike"]
-LICENCE_LINE_LIMIT = 1_000_000
 
 
 def _as_int(col: F.Column) -> F.Column:
@@ -66,73 +63,82 @@ def resolve_family(lines: DataFrame, families: DataFrame) -> DataFrame:
     ).withColumn("family_resolved", F.col("_fam")).drop("_fam")
 
 
-LINE_OUTCOME = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("equiv_name", T.StringType()),
-        T.StructField("equiv_status", T.StringType()),
-    ]
-)
-
-
-def _fold_licence_lines(rows) -> list[tuple]:
-    """Apply licence lines in order; returns one outcome per line."""
-    names: dict[str, tuple] = {}  # name -> (label, version)
-    by_label_version: dict[str, list[str]] = {}  # "<label>-<version>" -> names, as two keys may spell alike
-    holder: dict[tuple, str] = {}  # (label, version) -> name
-    out = []
-    for r in rows:
-        name, label = r["name"], r["id_label"]
-        version = r["id_version"] if r["id_version"] is not None else ""
-        equiv = r["name_of_equiv"]
-        if equiv is None or equiv.strip() == "":
-            equiv_name, equiv_status = None, "none"
-        elif equiv in names:
-            equiv_name, equiv_status = equiv, "resolved"
-        elif by_label_version.get(equiv):
-            equiv_name, equiv_status = by_label_version[equiv][-1], "resolved"
-        else:
-            equiv_name, equiv_status = None, "unknown"
-        reason = None
-        if r["family_status"] == "unknown":
-            reason = "family"
-        elif equiv_status == "unknown":
-            reason = "equivalent"
-        elif name is None or label is None:
-            # the catalogue needs a name and a label; checked after the reasons above so they keep priority
-            reason = "incomplete"
-        elif holder.get((label, version), name) != name:
-            reason = "label_version"
-        if reason is not None:
-            out.append((r["line_no"], "reject", reason, equiv_name, equiv_status))
-            continue
-        action = "update" if name in names else "insert"
-        if action == "update":
-            old = names[name]
-            holder.pop(old, None)
-            by_label_version[f"{old[0]}-{old[1]}"].remove(name)
-        names[name] = (label, version)
-        holder[(label, version)] = name
-        by_label_version.setdefault(f"{label}-{version}", []).append(name)
-        out.append((r["line_no"], action, None, equiv_name, equiv_status))
-    return out
+def _possible_keys(alias: F.Column) -> F.Column:
+    """Every (label, version) that is spelled ``label-version`` like ``alias``."""
+    parts = F.split(alias, "-")
+    cuts = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 1))
+    return F.transform(
+        cuts,
+        lambda i: F.struct(
+            F.array_join(F.slice(parts, F.lit(1), i), "-").alias("id_label"),
+            F.array_join(F.slice(parts, i + 1, F.size(parts)), "-").alias("id_version"),
+        ),
+    )
+
+
+def _judge_lines(lines: DataFrame) -> DataFrame:
+    """The outcome of every line if exactly the earlier lines marked ``accepted`` were applied before it."""
+    applied = lines.where("accepted")
+    by_name = applied.groupBy(F.col("name").alias("_name")).agg(F.min("line_no").alias("_since"))
+    # a name holds its label and version from the line that set them to the next accepted line of that name
+    until = F.lead("line_no").over(Window.partitionBy("name").orderBy("line_no"))
+    holder = F.struct(F.col("line_no").alias("since"), until.alias("until"), "name")
+    sets = applied.select("id_label", "id_version", F.col("line_no").alias("_at"), holder.alias("_holder"))
+    own = lines.where("id_label is not null").select("id_label", "id_version", F.col("line_no").alias("_at"), F.lit(True).alias("_own"))
+    meant = lines.select(F.col("line_no").alias("_at"), F.explode(_possible_keys(F.col("equiv"))).alias("k"))
+    asked = own.unionByName(meant.select("k.id_label", "k.id_version", "_at", F.lit(False).alias("_own")))
+    before = Window.partitionBy("id_label", "id_version").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    found = (
+        asked.unionByName(sets, allowMissingColumns=True)
+        .withColumn("_last", F.last("_holder", ignorenulls=True).over(before))
+        .where("_own is not null and _last is not null and (_last.until is null or _last.until >= _at)")
+        .groupBy(F.col("_at").alias("line_no"))
+        .agg(
+            F.max(F.when(F.col("_own"), F.col("_last.name"))).alias("_held_by"),
+            F.max(F.when(~F.col("_own"), F.col("_last"))).alias("_meant"),
+        )
+    )
+    judged = lines.join(found, "line_no", "left").join(by_name, F.col("equiv") == F.col("_name"), "left")
+    direct = F.when(F.col("_since") < F.col("line_no"), F.col("equiv"))
+    judged = judged.withColumn("equiv_name", F.coalesce(direct, F.col("_meant.name"))).withColumn(
+        "equiv_status",
+        F.when(F.col("equiv").isNull(), "none").when(F.col("equiv_name").isNull(), "unknown").otherwise("resolved"),
+    )
+    reason = (
+        F.when(F.col("family_status") == "unknown", "family")
+        .when(F.col("equiv_status") == "unknown", "equivalent")
+        # the catalogue needs a name and a label; checked after the reasons above so they keep priority
+        .when(F.col("name").isNull() | F.col("id_label").isNull(), "incomplete")
+        .when(F.col("_held_by") != F.col("name"), "label_version")
+    )
+    return judged.withColumn("reason", reason).drop("_held_by", "_meant", "_name", "_since")
 
 
 def licence_line_outcomes(lines: DataFrame, families: DataFrame) -> DataFrame:
     """Every licence line with its family lookup and its outcome: action ('insert', 'update', 'reject'), reason,
-    and the equivalent it resolved to (one hop, against the catalogue left by the earlier lines)."""
+    and the equivalent it resolved to (one hop, against the catalogue left by the earlier lines).
+
+    A line's outcome hangs on the earlier lines only.  All lines are judged at once against the last pass's outcomes until a
+    pass changes none; each pass settles at least one more line, and as many passes are needed as the longest chain of lines
+    that hang on each other."""
     with_family = resolve_family(lines, families)
-    rows = bounded_rows(
-        with_family.select("line_no", "name", "id_label", "id_version", "name_of_equiv", "family_status").orderBy(
-            "line_no"
-        ),
-        LICENCE_LINE_LIMIT,
-        "licence_batches",
+    state = checkpointed(
+        with_family.select(
+            "line_no", "name", "id_label", F.coalesce("id_version", F.lit("")).alias("id_version"),
+            F.when(F.trim("name_of_equiv") != "", F.col("name_of_equiv")).alias("equiv"), "family_status",
+            (F.col("name").isNotNull() & F.col("id_label").isNotNull() & (F.col("family_status") != "unknown")).alias("accepted"),
+        )
     )
-    outcome = lines.sparkSession.createDataFrame(_fold_licence_lines(rows), LINE_OUTCOME)
-    return with_family.join(F.broadcast(outcome), "line_no")
+    columns = state.columns
+    while True:
+        judged = checkpointed(_judge_lines(state))
+        if judged.where(F.col("accepted") != F.col("reason").isNull()).isEmpty():
+            break
+        state = judged.withColumn("accepted", F.col("reason").isNull()).select(columns)
+    firsts = judged.where("accepted").groupBy("name").agg(F.min("line_no").alias("_since"))
+    action = F.when(~F.col("accepted"), "reject").when(F.col("_since") < F.col("line_no"), "update").otherwise("insert")
+    outcome = judged.join(firsts, "name", "left").select("line_no", action.alias("action"), "reason", "equiv_name", "equiv_status")
+    return with_family.join(outcome, "line_no")
 
 
 def licence_catalog(outcomes: DataFrame, families: DataFrame, run_ts=None) -> DataFrame:
@@ -160,13 +166,6 @@ def licence_catalog(outcomes: DataFrame, families: DataFrame, run_ts=None) -> Da
     return out
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    from apertura.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def equivalence_jumps(catalog: DataFrame) -> DataFrame:
     """Pointer jumping over the equivalence edges: per licence, where its chain ends (``done``), after how many
     hops, and the smallest name seen on the way.  After ceil(log2(n + 1)) + 1 doublings every chain that ends has
@@ -191,7 +190,7 @@ def equivalence_jumps(catalog: DataFrame) -> DataFrame:
         )
         joined = jumps.join(small(other), jumps["tgt"] == other["o_name"], "left")
         keep = F.col("done") | F.col("o_name").isNull()
-        jumps = _checkpointed(
+        jumps = checkpointed(
             joined.select(
                 "name",
                 F.when(keep, F.col("tgt")).otherwise(F.col("o_tgt")).alias("tgt"),

@@ -9,8 +9,6 @@ from apertura.operators.dims import small
 from apertura.operators.packing import repositories_union
 from apertura.operators.sequential import first_accepted
 
-REPOSITORY_LIMIT = 1_000_000
-
 
 def repositories_candidates(sci: DataFrame, law: DataFrame) -> DataFrame:
     """Scientific lines then law lines, in line order, with a reason: 'incomplete' for a NULL or blank label,
@@ -27,10 +25,8 @@ def repositories_candidates(sci: DataFrame, law: DataFrame) -> DataFrame:
         ),
         order="load_order",
         keys=["k_label", "k_name", "k_url"],
-        limit=REPOSITORY_LIMIT,
-        what="repositories",
     )
-    return union.join(F.broadcast(folded.drop("eligible")), "load_order").withColumn(
+    return union.join(folded.drop("eligible"), "load_order").withColumn(
         "reason", F.when(F.col("incomplete"), "incomplete").when(~F.col("accepted"), "duplicate")
     )
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apertura.functions.xmlparse import Rule
-from apertura.operators.dims import bounded_rows, small
+from apertura.operators.dims import small
 from apertura.operators.sequential import first_accepted
 
-RULE_LIMIT = 100_000
-
 
 def parse_dtd_list(col) -> F.Column:
     """``'{1,2,3}'`` to ``[1, 2, 3]`` keeping order and repeats; NULL, blank or ``{}`` means ``[1]``."""
@@ -51,9 +49,7 @@ def rule_dtd_check(rules: DataFrame, dtds: DataFrame) -> DataFrame:
 def xpath_rules_load(rules: DataFrame, dtds: DataFrame) -> DataFrame:
     """Every rule line with parsed lists and a reason: 'incomplete', 'dtd', 'duplicate' or NULL (accepted).
 
-    A duplicate repeats an earlier *accepted* rule on (group, key, DTD list) or (group, path, DTD list).  Whether a
-    line is accepted depends on which earlier lines were, so this check is an ordered fold over the small rule
-    table; the other checks are set operations."""
+    A duplicate repeats an earlier *accepted* rule on (group, key, DTD list) or (group, path, DTD list)."""
     check = rule_dtd_check(rules, dtds).select("line_no", "valid")
     parsed = rules.join(check, "line_no", "left").select(
         "line_no",
@@ -79,10 +75,8 @@ def xpath_rules_load(rules: DataFrame, dtds: DataFrame) -> DataFrame:
         parsed.select("line_no", F.col("pre_reason").isNull().alias("eligible"), key_a.alias("a"), key_b.alias("b")),
         order="line_no",
         keys=["a", "b"],
-        limit=RULE_LIMIT,
-        what="xpath_rules",
     )
-    return parsed.join(F.broadcast(dup), "line_no", "left").select(
+    return parsed.join(dup, "line_no", "left").select(
         "line_no",
         "jkey_group",
         "jkey",
@@ -101,12 +95,12 @@ def accepted_rules(loaded: DataFrame) -> DataFrame:
 
 
 def collect_rules(loaded: DataFrame, group: int | None) -> list[Rule]:
-    """The accepted rules of one group (all groups when None) as evaluation objects; the rule table is small
-    configuration and each rule becomes part of the extraction function."""
+    """The accepted rules of one group (all groups when None) as evaluation objects.  Every rule becomes part of the
+    extraction function that runs on each document, so the rules in force have to reach the driver."""
     acc = accepted_rules(loaded)
     if group is not None:
         acc = acc.where(F.col("jkey_group") == group)
-    rows = bounded_rows(acc.orderBy("line_no"), RULE_LIMIT, "xpath_rules")
+    rows = acc.orderBy("line_no").collect()
     return [
         Rule(
             line_no=r["line_no"],

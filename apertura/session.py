@@ -62,6 +62,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
 
 
+def checkpointed(df):
+    """``df`` written to the checkpoint folder and read from there: later steps never recompute it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder, used for streaming checkpoints."""
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)

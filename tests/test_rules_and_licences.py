@@ -100,3 +100,54 @@ def test_equivalence_closure_and_cycles_match_a_walk(spark, seed):
     got = {r.name: (r.canonical, r.hops, r.in_cycle) for r in L.equivalence_closure(cat).collect()}
     assert got == closure
     assert {tuple(r.members) for r in L.equivalence_cycles(cat).collect()} == cycles
+
+
+def _accept_in_order(rows):
+    seen, out = set(), {}
+    for i, a, b in rows:
+        keys = {(k, v) for k, v in (("a", a), ("b", b)) if v is not None}
+        out[i] = not keys & seen
+        if out[i]:
+            seen |= keys
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_first_accepted_equals_a_walk_in_order(spark, seed):
+    from apertura.operators.sequential import first_accepted
+
+    rnd = random.Random(seed)
+    value = lambda: rnd.choice([None, *"abcdefgh"])
+    rows = [(i, value(), value()) for i in range(40)]
+    df = spark.createDataFrame([(i, True, a, b) for i, a, b in rows], "i bigint, eligible boolean, a string, b string")
+    assert {r.i: r.accepted for r in first_accepted(df, "i", ["a", "b"]).collect()} == _accept_in_order(rows)
+
+
+def _apply_lines(lines):
+    """Licence lines applied one by one to a dictionary: name -> (label, version, line)."""
+    held, out = {}, {}
+    for i, label, version, name, equiv in lines:
+        target = None
+        if equiv is not None:
+            spelled = [(line, n) for n, (a, b, line) in held.items() if f"{a}-{b}" == equiv]
+            target = equiv if equiv in held else max(spelled)[1] if spelled else None
+        if equiv is not None and target is None:
+            out[i] = ("reject", "equivalent", None)
+        elif any((a, b) == (label, version) and n != name for n, (a, b, _) in held.items()):
+            out[i] = ("reject", "label_version", target)
+        else:
+            out[i] = ("update" if name in held else "insert", None, target)
+            held[name] = (label, version, i)
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_licence_outcomes_equal_lines_applied_one_by_one(spark, seed):
+    rnd = random.Random(seed)
+    # "a-b" with version 1 and "a" with version "b-1" are spelled alike
+    keys = [("a-b", "1"), ("a", "b-1"), ("a", "1"), ("c", "")]
+    rows = [(i, *rnd.choice(keys), rnd.choice("KLMN"), rnd.choice([None, None, "K", "M", "a-b-1", "a-1", "c-"])) for i in range(1, 31)]
+    lines = spark.createDataFrame([(i, "f", a, b, n, None, e, None, None) for i, a, b, n, e in rows], LINES)
+    fams = spark.createDataFrame([], "fam_name string, degrees array<int>")
+    got = {r.line_no: (r.action, r.reason, r.equiv_name) for r in L.licence_line_outcomes(lines, fams).collect()}
+    assert got == _apply_lines(rows)
