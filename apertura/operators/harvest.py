@@ -35,13 +35,22 @@ def pre_parse_reason() -> F.Column:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give the per-file parse every core when the input arrives in fewer splits than the cluster has cores
-    (a small input with few row groups).  A large input already has many splits and is left alone, so no
-    shuffle of file contents happens at scale."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores * 2)
-    return files
+    """The files as their scan splits them, or dealt over ``apertura.parse.partitions`` tasks where that is set.
+
+    Parsing costs more than reading, so a few large row groups leave cores idle; the setting costs a shuffle of all files."""
+    partitions = files.sparkSession.conf.get("apertura.parse.partitions", None)
+    return files.repartition(int(partitions)) if partitions else files
+
+
+def resolved_files(files: DataFrame, repositories: DataFrame | None, dtds: DataFrame) -> DataFrame:
+    """One row per input row before any parse: scan columns, ``doctype``, ``body``, ``dtd_id``, ``dtd_status``,
+    ``repo_label`` (NULL without ``repositories``) and ``_pre``, the reason for which a file is not worth parsing."""
+    resolved = resolve_dtd(doctype_split(scan_files(spread(files))), dtds)
+    if repositories is not None:
+        resolved = resolve_repository(resolved, repositories)
+    else:
+        resolved = resolved.withColumn("repo_label", F.lit(None).cast("string"))
+    return resolved.withColumn("_pre", pre_parse_reason()).drop("text")
 
 
 def file_verdicts(
@@ -55,14 +64,7 @@ def file_verdicts(
     (the metadata map of every well-formed file).
 
     ``rules`` None checks well-formedness only; ``repositories`` None skips the repository lookup."""
-    split = doctype_split(scan_files(spread(files)))
-    resolved = resolve_dtd(split, dtds)
-    if repositories is not None:
-        resolved = resolve_repository(resolved, repositories)
-    else:
-        resolved = resolved.withColumn("repo_label", F.lit(None).cast("string"))
-    pre = pre_parse_reason()
-    resolved = resolved.withColumn("_pre", pre)
+    resolved = resolved_files(files, repositories, dtds)
     # rules are evaluated on every well-formed file with a resolved DTD, whatever its repository
     wanted = F.col("_pre").isNull() & (F.col("dtd_status") == "resolved") if rules else F.lit(False)
     check = document_check(rules)
@@ -143,6 +145,13 @@ def latest_per_pid(accepted: DataFrame, columns: list[str], order: str = "file_i
     return picked.select("pid", "w.*")
 
 
+def harvest_metadata(files: DataFrame) -> DataFrame:
+    """``harvest_docs`` without the article bodies."""
+    return latest_per_pid(
+        files.where("accepted").withColumn("last_file_id", F.col("file_id")), ["repo_label", "dtd_id", "kx", "last_file_id"]
+    )
+
+
 def harvest_docs(verdicts: DataFrame) -> DataFrame:
     """The document catalogue of the accepted files: one row per pid, the largest file id winning."""
     accepted = verdicts.where(F.col("accepted")).select(

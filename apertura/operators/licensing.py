@@ -35,6 +35,11 @@ def print_issn() -> Column:
     return F.upper(F.trim(kx_value("issn_print")))
 
 
+def publication_year() -> Column:
+    year = F.trim(kx_value("pub_year"))
+    return F.when(year.rlike("^[0-9]{4}$"), year.cast("int"))
+
+
 def effective_licences(docs: DataFrame, journals: DataFrame, repositories: DataFrame) -> DataFrame:
     """Per document: ``licence`` and the ``source`` that decided it ('stated', 'journal', 'repository', 'berne')."""
     cols = [c for c in ("info",) if c not in docs.columns]
@@ -70,10 +75,11 @@ def licence_keys(licence: Column):
     return label, version
 
 
-def agreement(docs: DataFrame, journals: DataFrame) -> DataFrame:
-    """Per document with metadata: print ISSN, stated licence, journal default and their agreement status."""
+def agreement(docs: DataFrame, journals: DataFrame, *keep: Column) -> DataFrame:
+    """Per document with metadata: print ISSN, stated licence, journal default and their agreement status, and the columns
+    of ``docs`` in ``keep``."""
     base = docs.where(F.col("kx").isNotNull()).select(
-        "pid", print_issn().alias("issn"), licence_from_url(kx_value("license_url")).alias("stated")
+        "pid", print_issn().alias("issn"), licence_from_url(kx_value("license_url")).alias("stated"), *keep
     )
     jd = small(journals.select(F.col("issn").alias("_j"), F.col("default_licence").alias("journal_default")))
     out = base.join(jd, base["issn"] == jd["_j"], "left").drop("_j")

@@ -8,16 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apertura.functions.xmlparse import document_check
 from apertura.operators import docs as D
-from apertura.operators.harvest import distinct_files
-from apertura.operators.rules import collect_rules
 from apertura.plans import inputs
-from apertura.sources.tables import publish
+from apertura.sources.tables import publish, read_latest
 
 
 def _now():
@@ -39,37 +35,37 @@ def law_docs_ingest(spark: SparkSession, root: str, write: bool = True) -> DataF
     return out
 
 
-def batch_rows(spark: SparkSession, root: str, group: int = 1):
+def batch_rows(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
     """The document batch of a full load: law lines by line number, then harvested files by file id."""
-    v = inputs.verdicts(spark, root, group)
-    return v, law_rows(spark, root).unionByName(D.file_rows(v))
+    return law_rows(spark, root).unionByName(D.file_rows(inputs.verdicts(spark, root, group)))
 
 
 def docs_upsert(spark: SparkSession, root: str, write: bool = True, run_ts=None) -> DataFrame:
     """The full document batch merged into an empty catalogue; per batch row its action, reason and doc id.
     Writes the new docs snapshot, the rejected rows and the per-row outcomes (returned as written)."""
-    v, rows = batch_rows(spark, root)
-    v.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outcomes = D.upsert_outcomes(rows)
-        catalog = D.merge_catalog(rows, None, run_ts or _now())
-        if write:
-            catalog = spark.read.parquet(publish(catalog, "docs", partition_by=["repo_label"]))
-            publish(outcomes.where(F.col("action") == "reject"), "docs_rejects")
-        ids = D.assign_doc_ids(outcomes.select("pid"), catalog.select("pid", "doc_id"))
-        result = outcomes.join(ids, "pid", "left").select("source", "row_ref", "pid", "action", "reason", "doc_id")
-        if write:
-            result = spark.read.parquet(publish(result, "docs_upsert_outcomes"))
-        return result
-    finally:
-        v.unpersist()
+    rows = inputs.stored(batch_rows(spark, root), "batch")
+    outcomes = D.upsert_outcomes(rows)
+    catalog = D.merge_catalog(rows, None, run_ts or _now())
+    if write:
+        catalog = spark.read.parquet(publish(catalog, "docs", partition_by=["repo_label"]))
+        publish(outcomes.where(F.col("action") == "reject"), "docs_rejects")
+    ids = D.assign_doc_ids(outcomes.select("pid"), catalog.select("pid", "doc_id"))
+    result = outcomes.join(ids, "pid", "left").select("source", "row_ref", "pid", "action", "reason", "doc_id")
+    if write:
+        result = spark.read.parquet(publish(result, "docs_upsert_outcomes"))
+    return result
+
+
+def narrow_rows(spark: SparkSession, root: str) -> DataFrame:
+    """``batch_rows`` without contents, one row per line or file, from the stored records of the harvested files."""
+    files = inputs.file_records(spark, root).withColumn("body", F.lit(None).cast("string"))
+    return law_rows(spark, root).unionByName(D.file_rows(files))
 
 
 def full_catalog(spark: SparkSession, root: str, run_ts=None, with_ids: bool = False) -> DataFrame:
-    """The docs catalogue of a full load (law documents and harvested articles), not written; document ids only
-    when asked for."""
-    _v, rows = batch_rows(spark, root)
-    return D.merge_catalog(rows, None, run_ts or _now(), with_ids=with_ids)
+    """The docs catalogue of a full load (law documents and harvested articles) without contents, not written; document ids
+    only when asked for."""
+    return D.merge_catalog(narrow_rows(spark, root), None, run_ts or _now(), with_ids=with_ids)
 
 
 def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
@@ -100,17 +96,39 @@ def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFram
     write(rules.where(F.col("reason").isNull()).drop("reason"), "xpath_rules", rules.where(F.col("reason").isNotNull()))
     write(repos, "repositories", cand.where(F.col("reason").isNotNull()))
 
-    v, rows = batch_rows(spark, root)
-    v.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outcomes_docs = D.upsert_outcomes(rows)
-        rejected = outcomes_docs.where(F.col("action") == "reject")
-        write(D.merge_catalog(rows, None, run_ts), "docs", rejected, partition_by=["repo_label"])
-    finally:
-        v.unpersist()
+    rows = inputs.stored(batch_rows(spark, root), "batch")
+    rejected = D.upsert_outcomes(rows).where(F.col("action") == "reject")
+    write(D.merge_catalog(rows, None, run_ts), "docs", rejected, partition_by=["repo_label"])
     return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_rejected bigint")
 
 
+DELIVERY_TABLE = "docs_published"
+
+
+def apply_delivery(
+    spark: SparkSession, root: str, law_docs: DataFrame, files: DataFrame, run: int, table: str = DELIVERY_TABLE
+) -> DataFrame:
+    """Merge one delivery of law lines and harvested files into the published catalogue ``table`` and return it as published.
+
+    Law lines apply by line number, then files by file id; the last accepted row of a public id replaces what is published.
+    Documents keep their ids; ``first_run`` and ``last_run`` tell which runs first and last wrote them, and only documents
+    that this run wrote are stamped.  Refused rows are written beside the table with their reasons.  Applying a delivery
+    again under the same run number changes no document."""
+    rows = D.law_doc_rows(law_docs, inputs.repositories(spark, root)).unionByName(
+        D.file_rows(inputs.verdicts(spark, root, files=files))
+    )
+    rows = inputs.stored(rows, "delivery")
+    published = read_latest(spark, table)
+    runs = rows.where("refusal is null").select("pid", F.lit(run).alias("first_run"), F.lit(run).alias("last_run"))
+    if published is not None:
+        runs = runs.unionByName(published.select("pid", "first_run", "last_run"))
+    runs = runs.groupBy("pid").agg(F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"))
+    merged = D.merge_catalog(rows, published, _now()).join(runs, "pid")
+    path = publish(merged, table, partition_by=["repo_label"])
+    publish(D.upsert_outcomes(rows, published).where("action = 'reject'"), f"{table}_rejects")
+    return spark.read.parquet(path)
+
+
 def catalog_export(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
     """The docs catalogue as JSON lines, one folder per repository, maps as JSON objects and NULL as null.
     Returns per repository the documents and those with metadata, counted from the export read back."""
@@ -134,32 +152,29 @@ def catalog_export(spark: SparkSession, root: str, catalog: DataFrame | None = N
 
 
 def metadata_refresh(
-    spark: SparkSession, root: str, group: int = 2, lo: str | None = None, hi: str | None = None, write: bool = True
+    spark: SparkSession, root: str, group: int = 2, lo: str | None = None, hi: str | None = None, write: bool = True,
+    docs: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute the extracted metadata of harvested documents with the rules of ``group``: every document when
-    ``lo`` is None, the pid ``lo`` when only ``hi`` is None, else pids from ``lo`` to ``hi`` inclusive."""
-    docs = inputs.harvest_catalog(spark, root)
+    ``lo`` is None, the pid ``lo`` when only ``hi`` is None, else pids from ``lo`` to ``hi`` inclusive.
+
+    ``docs`` is a published catalogue; without one, the harvested files are merged into an empty catalogue first.  The new
+    snapshot has its columns, ids and stamps; only ``kx`` changes."""
+    if docs is None:
+        files = inputs.verdicts(spark, root) if write else inputs.file_records(spark, root).withColumn("body", F.lit(None).cast("string"))
+        docs = D.merge_catalog(D.file_rows(files), None, _now(), with_ids=write)
     if lo is None:
         selected = F.lit(True)
     elif hi is None:
         selected = F.col("pid") == F.lit(lo)
     else:
         selected = (F.col("pid") >= F.lit(lo)) & (F.col("pid") <= F.lit(hi))
-    from apertura.operators.harvest import builtin_rule_values
-
-    group_rules = collect_rules(inputs.rules(spark, root), group)
-    check = document_check(group_rules)
-    sel = F.col("refreshed")
-    refreshed = docs.withColumn("refreshed", selected).withColumn(
-        "_new", check(F.when(sel, F.col("content")), F.when(sel, F.col("dtd_id")))
-    ).withColumn("_new_kx", F.col("_new.kx")).withColumn("_new_lines", F.col("_new.kx_lines"))
-    refreshed = builtin_rule_values(
-        refreshed, group_rules, "content", "dtd_id", sel & F.col("dtd_id").isNotNull(), "_new_kx", "_new_lines"
-    ).drop("_new_lines")
-    out = refreshed.withColumn("kx", F.when(sel, F.col("_new_kx")).otherwise(F.col("kx"))).drop("_new", "_new_kx")
+    fresh = inputs.file_records(spark, root, group).select(F.col("file_id").alias("row_ref"), F.lit("file").alias("source"), F.col("kx").alias("_new"))
+    # a law document has no file and no metadata to extract
+    refreshed = docs.join(fresh, ["source", "row_ref"], "left").withColumn("kx", F.when(selected, F.col("_new")).otherwise(F.col("kx")))
     if write:
-        out = spark.read.parquet(publish(out, "docs_refreshed", partition_by=["repo_label"]))
-    return out.select("pid", "kx", "refreshed")
+        refreshed = spark.read.parquet(publish(refreshed.select(docs.columns), "docs_refreshed", partition_by=["repo_label"]))
+    return refreshed.select("pid", "kx", selected.alias("refreshed"))
 
 
 def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=None) -> DataFrame:
@@ -179,12 +194,9 @@ def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=No
             cond = cond & (F.col("file_id") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("file_id") <= F.lit(hi))
-        v = inputs.verdicts(spark, root, files=raw.where(cond)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merged = D.merge_catalog(D.file_rows(v), snapshot, run_ts)
-            snapshot = spark.read.parquet(publish(merged, "docs_incremental", partition_by=["repo_label"]))
-        finally:
-            v.unpersist()
+        rows = inputs.stored(D.file_rows(inputs.verdicts(spark, root, files=raw.where(cond))), "batch")
+        merged = D.merge_catalog(rows, snapshot, run_ts)
+        snapshot = spark.read.parquet(publish(merged, "docs_incremental", partition_by=["repo_label"]))
     return snapshot.select(
         "pid", "repo_label", "dtd_id", "content", "kx", F.col("row_ref").alias("last_file_id")
     )
@@ -192,24 +204,21 @@ def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=No
 
 def docs_change_set(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Which pids a later batch inserted, updated or left alone: the catalogue of the files modified before
-    ``cutoff`` (UTC), then an upsert of the other files.  Each side parses only its own files."""
+    ``cutoff`` (UTC), then an upsert of the other files.  Contents are compared by digest, so that no article is shuffled."""
     raw = inputs.table(spark, root, "article_files")
     # the cutoff is a UTC wall-clock time, whatever the session's time zone
     instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
     late = F.col("modified_at") >= F.lit(instant)
-    run_ts = _now()
-    before = D.merge_catalog(D.file_rows(inputs.verdicts(spark, root, files=raw.where(~late))), None, run_ts,
-                             with_ids=False)
-    batch = D.file_rows(inputs.verdicts(spark, root, files=raw.where(late)))
-    after = D.merge_catalog(batch, before, run_ts, batch_wins=True, with_ids=False)
-    touched = batch.where(F.col("refusal").isNull()).select("pid").distinct().withColumn("touched", F.lit(True))
-    b = before.select("pid", F.col("content").alias("before_content"), F.lit(True).alias("was"))
-    out = after.join(b, "pid", "left").join(touched, "pid", "left")
-    change = F.when(F.col("was").isNull(), "inserted").when(F.col("touched"), "updated").otherwise("unchanged")
-    return out.select(
+    accepted = inputs.verdicts(spark, root, files=raw).where("accepted").select(
+        "pid", "file_id", late.alias("late"), F.sha2("body", 256).alias("digest")
+    )
+    side = lambda of: F.max_by(F.when(of, F.col("digest")), F.when(of, F.col("file_id")))
+    per = accepted.groupBy("pid").agg(side(~F.col("late")).alias("before"), side(F.col("late")).alias("after"))
+    change = F.when(F.col("before").isNull(), "inserted").when(F.col("after").isNotNull(), "updated").otherwise("unchanged")
+    return per.select(
         "pid",
         change.alias("change"),
-        ((change == "updated") & ~F.col("content").eqNullSafe(F.col("before_content"))).alias("content_changed"),
+        ((change == "updated") & (F.col("before") != F.col("after"))).alias("content_changed"),
     )
 
 
@@ -236,8 +245,7 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
         csv_row("licence_batches", outcomes.where(F.col("action") != "reject")),
     ]
     csv_part = spark.createDataFrame(rows, "dataset string, scanned bigint, used bigint, empty bigint")
-    files = distinct_files(inputs.verdicts(spark, root), ["folder", "length", "accepted"])
-    xml_part = files.groupBy("folder").agg(
+    xml_part = inputs.file_records(spark, root).groupBy("folder").agg(
         F.count("*").alias("scanned"),
         F.count_if(F.col("accepted")).alias("used"),
         F.count_if(F.col("length") == 0).alias("empty"),

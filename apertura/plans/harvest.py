@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from apertura.functions.xmlparse import path_values
 from apertura.operators.doctype import doctype_split as split_doctype
 from apertura.operators.doctype import resolve_dtd as lookup_dtd
-from apertura.operators.harvest import distinct_files
+from apertura.operators.harvest import distinct_files, harvest_docs
 from apertura.operators.rules import rule_dtd_check as check_rule_dtds
 from apertura.operators.rules import rules_for_docs as pair_rules
 from apertura.plans import inputs
@@ -135,11 +135,8 @@ def xpath_rules_load(spark: SparkSession, root: str, write: bool = True) -> Data
     return loaded
 
 
-def harvest_outputs(spark: SparkSession, root: str, group: int = 1):
+def harvest_outputs(v: DataFrame):
     """The catalogue rows and the per-file records of one harvest: (docs, quarantine, rejects, empty files)."""
-    from apertura.operators.harvest import harvest_docs
-
-    v = inputs.verdicts(spark, root, group)
     docs = harvest_docs(v)
     per_file = distinct_files(v, ["pid", "folder", "file_name", "modified_at", "length", "reason", "refusal"])
     quarantine = per_file.where(F.col("reason").isNotNull()).select("file_id", "pid", "folder", "reason")
@@ -147,7 +144,7 @@ def harvest_outputs(spark: SparkSession, root: str, group: int = 1):
         "file_id", "pid", "folder", F.col("refusal").alias("reason")
     )
     empty = per_file.where(F.col("length") == 0).select("file_id", "folder", "file_name", "modified_at")
-    return v, docs, quarantine, rejects, empty
+    return docs, quarantine, rejects, empty
 
 
 def xml_harvest_ingest(spark: SparkSession, root: str, group: int = 1, write: bool = True) -> DataFrame:
@@ -155,17 +152,12 @@ def xml_harvest_ingest(spark: SparkSession, root: str, group: int = 1, write: bo
 
     Writes the docs table partitioned by repository, the quarantine (empty, undecodable, malformed files), the
     rejects (unknown repository or DTD) and the list of empty files, each as a new version; returns the docs."""
-    from pyspark import StorageLevel
-
-    v, docs, quarantine, rejects, empty = harvest_outputs(spark, root, group)
+    v = inputs.verdicts(spark, root, group)
     if not write:
-        return docs
-    v.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        path = publish(docs, "docs_harvest", partition_by=["repo_label"])
-        publish(quarantine, "quarantine")
-        publish(rejects, "rejects")
-        publish(empty, "empty_files")
-    finally:
-        v.unpersist()
+        return harvest_docs(v)
+    docs, quarantine, rejects, empty = harvest_outputs(inputs.stored(v, "verdicts"))
+    path = publish(docs, "docs_harvest", partition_by=["repo_label"])
+    publish(quarantine, "quarantine")
+    publish(rejects, "rejects")
+    publish(empty, "empty_files")
     return spark.read.parquet(path).select("pid", "repo_label", "dtd_id", "content", "kx", "last_file_id")

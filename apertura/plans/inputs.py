@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apertura.operators.harvest import file_verdicts, harvest_docs
+from apertura.operators.doctype import doctype_split
+from apertura.operators.harvest import distinct_files, file_verdicts, harvest_docs, harvest_metadata, spread
 from apertura.operators.repositories import repositories_load
 from apertura.operators.rules import collect_rules, xpath_rules_load
 from apertura.session import ship_package
-from apertura.sources.tables import _fs, read_table
+from apertura.sources.tables import _fs, publish, read_latest, read_table
+from apertura.sources.xml_corpus import scan_files
 
 _dimensions: dict = {}
 
@@ -52,13 +55,11 @@ def code_version() -> str:
 
 
 def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) -> DataFrame:
-    """A small derived table (repositories, rules, families, licences), computed once per input version and
-    written as a small Parquet table under the output folder.  Later jobs plan against the written table: they
-    do not re-run its ordered folds, and Catalyst knows its real size, so the size check can broadcast it."""
+    """A table derived from the inputs ``names``, computed once per version of their data files and written under the
+    output folder.  Later jobs read the written table, whose real size Catalyst knows; a changed input, or changed code, is
+    never answered from an old one."""
     import hashlib
 
-    from apertura.sources.tables import publish, read_latest
-
     fingerprint = _fingerprint(spark, root, names)
     key = (spark.sparkContext.applicationId, root, what, fingerprint)
     if key not in _dimensions:
@@ -104,6 +105,38 @@ def verdicts(
     )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared output folder and read back: steps that use it more than once compute it once, and
+    nothing is lost with an executor."""
+    return df.sparkSession.read.parquet(publish(df, f"_work/{name}"))
+
+
+FILE_COLUMNS = ["folder", "file_name", "pid", "modified_at", "length", "doctype", "dtd_id", "dtd_status", "repo_label",
+                "reason", "refusal", "accepted", "kx"]
+
+
+def file_records(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
+    """Everything known of each harvested file (one row per file id) but its content: reports read this stored table and
+    neither parse nor shuffle an article."""
+    return dimension(
+        spark, root, f"file_records-{group}", ("article_files", "dtd_registry", "xpath_rules", "sci_repos", "law_repos"),
+        lambda: distinct_files(verdicts(spark, root, group), FILE_COLUMNS),
+    )
+
+
+def article_metadata(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
+    """The documents catalogue of the harvested files without their bodies."""
+    return harvest_metadata(file_records(spark, root, group))
+
+
+def with_body_values(spark: SparkSession, root: str, docs: DataFrame, **values) -> DataFrame:
+    """``docs`` of ``article_metadata`` with columns computed from each document's XML ``body``.  They are computed where the
+    files are read, so that only the values travel, not the articles."""
+    files = doctype_split(scan_files(spread(table(spark, root, "article_files"))))
+    found = files.select(F.col("file_id").alias("last_file_id"), *[c.alias(n) for n, c in values.items()])
+    return docs.join(found.dropDuplicates(["last_file_id"]), "last_file_id")
+
+
 def harvest_catalog(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
     """The documents catalogue of the harvested files: one row per pid with an accepted file."""
     return harvest_docs(verdicts(spark, root, group))

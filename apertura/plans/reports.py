@@ -13,7 +13,8 @@ from apertura.functions.xmlparse import element_text, fragment, match_flags, pat
 from apertura.operators import licensing as LZ
 from apertura.operators.dims import small
 from apertura.operators.docs import law_docs_ingest as law_docs_latest
-from apertura.operators.harvest import distinct_files
+from apertura.operators.doctype import doctype_split
+from apertura.operators.harvest import resolved_files, spread
 from apertura.operators.packing import limit_per_source as limit_rows
 from apertura.operators.rules import accepted_rules, collect_rules
 from apertura.plans import catalog, inputs, loads
@@ -27,25 +28,27 @@ kx = LZ.kx_value
 
 def article_titles(spark: SparkSession, root: str) -> DataFrame:
     """Catalogued documents that have XML, with public id, article type and title from their metadata."""
-    docs = inputs.harvest_catalog(spark, root)
+    docs = inputs.article_metadata(spark, root)
     return docs.select("pid", kx("article_type").alias("article_type"), kx("article_title").alias("title"))
 
 
 def research_abstracts(spark: SparkSession, root: str) -> DataFrame:
     """The first abstract element, as XML markup, of every catalogued research article."""
-    docs = inputs.harvest_catalog(spark, root).where(kx("article_type") == "research-article")
-    return docs.select("pid", "repo_label", fragment("abstract")(F.col("content")).alias("abstract"))
+    docs = inputs.article_metadata(spark, root).where(kx("article_type") == "research-article")
+    docs = inputs.with_body_values(spark, root, docs, abstract=fragment("abstract")(F.col("body")))
+    return docs.select("pid", "repo_label", "abstract")
 
 
 def missing_license_text(spark: SparkSession, root: str) -> DataFrame:
     """The licence element of documents whose extracted licence link is empty, for a person to read."""
-    docs = inputs.harvest_catalog(spark, root).where(kx("license_url") == "")
-    return docs.select("pid", "repo_label", fragment("license")(F.col("content")).alias("license"))
+    docs = inputs.article_metadata(spark, root).where(kx("license_url") == "")
+    docs = inputs.with_body_values(spark, root, docs, license=fragment("license")(F.col("body")))
+    return docs.select("pid", "repo_label", "license")
 
 
 def licence_url_parse(spark: SparkSession, root: str) -> DataFrame:
     """Each document's stated licence link reduced to ``<label>/<version>``."""
-    docs = inputs.harvest_catalog(spark, root)
+    docs = inputs.article_metadata(spark, root)
     url = kx("license_url")
     return docs.select("pid", url.alias("license_url"), licence_from_url(url).alias("licence"))
 
@@ -77,7 +80,7 @@ def effective_license(spark: SparkSession, root: str) -> DataFrame:
 
 def license_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Whether each article's stated licence agrees with its journal's default licence."""
-    return LZ.agreement(inputs.harvest_catalog(spark, root), loads.journal_defaults(spark, root)).select(
+    return LZ.agreement(inputs.article_metadata(spark, root), loads.journal_defaults(spark, root)).select(
         "pid", "issn", "stated", "journal_default", "status"
     )
 
@@ -85,7 +88,7 @@ def license_agreement(spark: SparkSession, root: str) -> DataFrame:
 def journal_agreement_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per journal, how many of its articles agree or disagree with its default licence."""
     jd = loads.journal_defaults(spark, root)
-    rows = LZ.agreement(inputs.harvest_catalog(spark, root), jd).where(F.col("issn").isNotNull())
+    rows = LZ.agreement(inputs.article_metadata(spark, root), jd).where(F.col("issn").isNotNull())
     counts = {s: F.count_if(F.col("status") == s).alias(s) for s in ("agree", "disagree", "no_stated", "no_default", "neither")}
     agg = rows.groupBy("issn").agg(F.count("*").alias("articles"), *counts.values())
     listed = small(jd.select(F.col("issn").alias("_l")).distinct())
@@ -100,7 +103,7 @@ def journal_agreement_summary(spark: SparkSession, root: str) -> DataFrame:
 def journal_default_inference(spark: SparkSession, root: str) -> DataFrame:
     """A proposed default licence for journals lacking one: the licence their articles state most often."""
     jd = loads.journal_defaults(spark, root)
-    rows = LZ.agreement(inputs.harvest_catalog(spark, root), jd).where(
+    rows = LZ.agreement(inputs.article_metadata(spark, root), jd).where(
         F.col("issn").isNotNull() & F.col("stated").isNotNull() & F.col("journal_default").isNull()
     )
     per = rows.groupBy("issn", "stated").agg(F.count("*").alias("n"))
@@ -120,11 +123,9 @@ def repository_default_licences(spark: SparkSession, root: str) -> DataFrame:
     return loads.repository_default_licences(spark, root)
 
 
-def openness_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per repository and licence family: documents, their share, the family's degree and the repository mean."""
-    eff = effective_rows(spark, root).select("repo_label", "licence")
-    label, version = LZ.licence_keys(F.col("licence"))
-    eff = eff.withColumn("_label", label).withColumn("_version", version)
+def with_degree(spark: SparkSession, root: str, rows: DataFrame, licence: str = "licence") -> DataFrame:
+    """``rows`` with the ``family`` of their licence ('unknown' without one) and ``family_degree``, how open it is."""
+    label, version = LZ.licence_keys(F.col(licence))
     lic = small(
         loads.licence_catalog(spark, root).select(
             F.col("id_label").alias("_label"),
@@ -134,10 +135,17 @@ def openness_profile(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     # the Berne fallback is not a catalogued licence
-    eff = eff.withColumn("_label", F.when(F.col("licence") != "berne", F.col("_label")))
-    joined = eff.join(lic, ["_label", "_version"], "left").withColumn(
+    rows = rows.withColumn("_label", F.when(F.col(licence) != "berne", label)).withColumn("_version", version)
+    return rows.join(lic, ["_label", "_version"], "left").withColumn(
         "family", F.coalesce(F.col("_family"), F.lit("unknown"))
-    ).withColumn("family_degree", F.when(F.col("_family").isNotNull(), F.col("_degree")).cast("int"))
+    ).withColumn("family_degree", F.when(F.col("_family").isNotNull(), F.col("_degree")).cast("int")).drop(
+        "_label", "_version", "_family", "_degree"
+    )
+
+
+def openness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository and licence family: documents, their share, the family's degree and the repository mean."""
+    joined = with_degree(spark, root, effective_rows(spark, root).select("repo_label", "licence"))
     per = joined.groupBy("repo_label", "family").agg(
         F.count("*").alias("docs"),
         F.first("family_degree", ignorenulls=True).alias("family_degree"),
@@ -178,9 +186,7 @@ def licence_usage_by_repository(spark: SparkSession, root: str) -> DataFrame:
 def openness_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per repository and publication year, documents by the source of their licence."""
     eff = effective_rows(spark, root).where(F.col("kx").isNotNull())
-    y = F.trim(kx("pub_year"))
-    year = F.when(y.rlike(r"^[0-9]{4}$"), y.cast("int"))
-    per = eff.groupBy("repo_label", year.alias("year")).agg(
+    per = eff.groupBy("repo_label", LZ.publication_year().alias("year")).agg(
         F.count("*").alias("docs"),
         F.count_if(F.col("licence_source") == "stated").alias("stated"),
         F.count_if(F.col("licence_source") == "journal").alias("journal"),
@@ -189,17 +195,25 @@ def openness_by_year(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("stated_share", (F.col("stated") / F.col("docs")).cast("double"))
 
 
-def law_citations_to_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Each citation case linked to the catalogued law document it names, with that document's licence."""
-    cases = loads.citation_cases(spark, root)
+def law_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogued law documents with the licence that applies to each and its source."""
     law = law_docs_latest(inputs.table(spark, root, "law_docs"), inputs.repositories(spark, root)).withColumn(
         "kx", F.lit(None).cast("map<string,string>")
     )
-    eff = LZ.effective_licences(law, loads.journal_defaults(spark, root), inputs.repositories(spark, root))
-    eff = eff.select(F.col("pid").alias("_pid"), F.col("repo_label").alias("_repo"), F.col("licence").alias("doc_licence"))
+    return effective_rows(spark, root, law)
+
+
+def cited_laws(spark: SparkSession, root: str) -> DataFrame:
+    """Every citation case with the catalogued law document that it names, if there is one."""
+    cases = loads.citation_cases(spark, root)
+    eff = law_licences(spark, root).select(F.col("pid").alias("_pid"), F.col("repo_label").alias("_repo"), F.col("licence").alias("doc_licence"))
     key = F.concat(F.lit("lex:"), F.col("country"))
-    joined = cases.join(eff, (cases["law_pid"] == eff["_pid"]) & (key == eff["_repo"]), "left")
-    return joined.select(
+    return cases.join(eff, (cases["law_pid"] == eff["_pid"]) & (key == eff["_repo"]), "left")
+
+
+def law_citations_to_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Each citation case linked to the catalogued law document it names, with that document's licence."""
+    return cited_laws(spark, root).select(
         "line_no", F.col("_pid").alias("pid"), F.col("_pid").isNotNull().alias("matched"), "doc_licence", "is_open"
     )
 
@@ -209,7 +223,7 @@ def law_citations_to_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per repository and metadata key, how often extraction yields a non-empty value."""
-    docs = inputs.harvest_catalog(spark, root).where(F.col("kx").isNotNull())
+    docs = inputs.article_metadata(spark, root).where(F.col("kx").isNotNull())
     keys = sorted({r.jkey for r in collect_rules(inputs.rules(spark, root), 1)})
     aggs = [F.count("*").alias("docs")] + [
         F.count_if(F.coalesce(kx(k), F.lit("")) != "").alias(f"_k{i}") for i, k in enumerate(keys)
@@ -223,17 +237,20 @@ def extraction_key_coverage(spark: SparkSession, root: str) -> DataFrame:
 def rule_hit_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted rule (all groups): documents it applies to, those it matches and those it does not."""
     rules = collect_rules(inputs.rules(spark, root), None)
-    docs = inputs.harvest_catalog(spark, root).where(F.col("dtd_id").isNotNull())
-    flagged = docs.select("dtd_id", "content", match_flags(rules)(F.col("content")).alias("flags"))
+    docs = inputs.article_metadata(spark, root).where(F.col("dtd_id").isNotNull())
+    # Spark's own XPath stops the job on a malformed body, which has no flags
+    builtin = [F.when(F.col("flags").isNotNull(), F.xpath_boolean("body", F.lit(r.xpath_str))) if r.compiled is None
+               else F.col("flags")[i] for i, r in enumerate(rules)]
+    files = inputs.table(spark, root, "article_files")
+    found = doctype_split(scan_files(spread(files))).withColumn("flags", match_flags(rules)(F.col("body")))
+    found = found.select(F.col("file_id").alias("last_file_id"), F.array(*builtin).alias("flags"))
+    flagged = docs.select("last_file_id", "dtd_id").join(found.dropDuplicates(["last_file_id"]), "last_file_id")
     aggs = []
     for i, r in enumerate(rules):
         applies = F.col("dtd_id").isin(list(r.dtd_set)) if r.dtd_set else F.lit(False)
         aggs += [
             F.count_if(applies).alias(f"a{i}"),
-            F.count_if(applies & F.coalesce(
-                F.col("flags")[i] if r.compiled is not None else F.xpath_boolean(F.col("content"), F.lit(r.xpath_str)),
-                F.lit(False),
-            )).alias(f"m{i}"),
+            F.count_if(applies & F.coalesce(F.col("flags")[i], F.lit(False))).alias(f"m{i}"),
         ]
     totals = flagged.agg(*aggs) if aggs else None
     meta = spark.createDataFrame(
@@ -253,9 +270,7 @@ def rule_hit_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_doctype_report(spark: SparkSession, root: str) -> DataFrame:
     """DOCTYPE strings that match no registered DTD, with how many files and folders carry each."""
-    v = inputs.verdicts(spark, root, group=None, with_repositories=False)
-    files = distinct_files(v, ["doctype", "dtd_status", "folder", "modified_at", "pid"])
-    unknown = files.where(F.col("dtd_status") == "unknown")
+    unknown = inputs.file_records(spark, root).where(F.col("dtd_status") == "unknown")
     return unknown.groupBy("doctype").agg(
         F.count("*").alias("files"),
         F.count_distinct("folder").alias("folders"),
@@ -266,24 +281,17 @@ def unknown_doctype_report(spark: SparkSession, root: str) -> DataFrame:
 
 def docs_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Refused document rows summarised by source, attempted repository and reason."""
-    _v, rows = catalog.batch_rows(spark, root)
-    # a refused row is a reject whatever the other rows of its pid do, so no per-pid step is needed
-    refused = rows.where(F.col("refusal").isNotNull()).select(
+    refused = catalog.narrow_rows(spark, root).where(F.col("refusal").isNotNull()).select(
         "source", "row_ref", "pid", F.col("repo_label").alias("repo_tried"), F.col("refusal").alias("reason")
-    ).dropDuplicates(["source", "row_ref"])
+    )
     return refused.groupBy("source", "repo_tried", "reason").agg(
         F.count("*").alias("rows"), F.count_distinct("pid").alias("pids")
     )
 
 
-def _accepted_files(spark: SparkSession, root: str, group: int | None = 1) -> DataFrame:
-    v = inputs.verdicts(spark, root, group)
-    return v.where(F.col("accepted"))
-
-
 def pid_in_many_repositories(spark: SparkSession, root: str) -> DataFrame:
     """Public ids harvested under more than one repository, with the repository the catalogue kept."""
-    acc = distinct_files(_accepted_files(spark, root, None), ["pid", "repo_label"])
+    acc = inputs.file_records(spark, root).where("accepted")
     per = acc.groupBy("pid").agg(
         F.sort_array(F.collect_set("repo_label")).alias("repos"),
         F.max_by("repo_label", "file_id").alias("kept"),
@@ -295,7 +303,7 @@ def pid_in_many_repositories(spark: SparkSession, root: str) -> DataFrame:
 def doi_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """DOIs shared by more than one catalogued document, compared without regard to letter case.  One
     aggregation: the pid list is only kept for DOIs that turn out to be shared (it is the output)."""
-    docs = inputs.harvest_catalog(spark, root)
+    docs = inputs.article_metadata(spark, root)
     d = F.lower(F.trim(kx("doi")))
     per = docs.where(d != "").groupBy(d.alias("doi")).agg(F.sort_array(F.collect_set("pid")).alias("pids"))
     return per.where(F.size("pids") >= 2).select("doi", "pids", F.size("pids").cast("bigint").alias("docs"))
@@ -303,7 +311,7 @@ def doi_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_update_report(spark: SparkSession, root: str) -> DataFrame:
     """Public ids whose winning file is older, by modification time, than another of their accepted files."""
-    acc = _accepted_files(spark, root, None).select("pid", "file_id", "modified_at")
+    acc = inputs.file_records(spark, root).where("accepted")
     per = acc.groupBy("pid").agg(
         F.max_by(F.struct("file_id", "modified_at"), "file_id").alias("winner"),
         F.max_by(F.struct("file_id", "modified_at"), F.struct("modified_at", "file_id")).alias("newest"),
@@ -320,9 +328,7 @@ def stale_update_report(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_size_by_repository(spark: SparkSession, root: str) -> DataFrame:
     """Per harvested folder: files, bytes, empty and quarantined files, distinct public ids, largest file."""
-    v = inputs.verdicts(spark, root, group=None, with_repositories=False)
-    files = distinct_files(v, ["folder", "pid", "length", "reason"])
-    return files.groupBy("folder").agg(
+    return inputs.file_records(spark, root).groupBy("folder").agg(
         F.count("*").alias("files"),
         F.sum("length").alias("bytes"),
         F.count_if(F.col("length") == 0).alias("empty"),
@@ -337,9 +343,12 @@ DOI_PATH = '/article/front/article-meta/article-id[@pub-id-type="doi"]/text()'
 
 def approx_distinct_dois(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct DOIs per repository over all accepted files (HyperLogLog++, relative error ``rsd``)."""
-    acc = _accepted_files(spark, root, None)
-    first_doi = F.lower(F.trim(F.try_element_at(path_values(DOI_PATH)(F.col("body")), F.lit(1))))
-    dois = acc.select("repo_label", first_doi.alias("doi"))
+    files = resolved_files(
+        inputs.table(spark, root, "article_files"), inputs.repositories(spark, root), inputs.table(spark, root, "dtd_registry")
+    ).where("_pre is null and repo_label is not null and dtd_status <> 'unknown'")
+    # a malformed body has no values at all: one parse finds the DOI and tells whether the file is accepted
+    found = files.select("repo_label", path_values(DOI_PATH)(F.col("body")).alias("found")).where("found is not null")
+    dois = found.select("repo_label", F.lower(F.trim(F.try_element_at("found", F.lit(1)))).alias("doi"))
     return dois.groupBy("repo_label").agg(
         F.approx_count_distinct(F.when(F.col("doi") != "", F.col("doi")), rsd).cast("double").alias("approx_dois")
     )
@@ -355,7 +364,7 @@ def content_length_quantiles(spark: SparkSession, root: str, accuracy: int = 100
 def approx_top_journals(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` journals with the most catalogued articles.  Counts per ISSN are exact (a partial aggregate
     per task, then one small shuffle), which is well inside the allowed error."""
-    docs = inputs.harvest_catalog(spark, root)
+    docs = inputs.article_metadata(spark, root)
     issn = F.upper(F.trim(kx("issn_print")))
     per = docs.where(issn != "").groupBy(issn.alias("issn")).agg(F.count("*").cast("double").alias("approx_articles"))
     return per.orderBy(F.col("approx_articles").desc(), F.col("issn")).limit(k)
@@ -376,12 +385,9 @@ def licence_text_classifier(spark: SparkSession, root: str, folds: int = 5) -> D
     """Learn licences from licence texts whose link is known; predict the licence of texts without a link."""
     from apertura.operators.classify import licence_text_predictions
 
-    docs = inputs.harvest_catalog(spark, root)
-    rows = docs.select(
-        "pid",
-        element_text("any_license")(F.col("content")).alias("text"),
-        licence_from_url(kx("license_url")).alias("label"),
-    )
+    docs = inputs.article_metadata(spark, root)
+    docs = inputs.with_body_values(spark, root, docs, text=element_text("any_license")(F.col("body")))
+    rows = docs.select("pid", "text", licence_from_url(kx("license_url")).alias("label"))
     return licence_text_predictions(rows, folds)
 
 
@@ -397,11 +403,12 @@ def article_type_mislabels(spark: SparkSession, root: str) -> DataFrame:
     declared type disagrees too).  Body length alone is weak evidence, so it is reported, not used to flag:
     letters are short, which helps a reader judge a flag.  Output: pid, repository, declared and inferred type,
     the evidence, and the body's text length."""
-    docs = inputs.harvest_catalog(spark, root).where(F.col("kx").isNotNull())
+    docs = inputs.article_metadata(spark, root).where(F.col("kx").isNotNull())
     title = F.lower(F.trim(F.regexp_replace(kx("article_title"), r"\s+", " ")))
     title = F.trim(F.regexp_replace(title, r"\(revised\)$", ""))
     title = F.regexp_replace(title, r"[\s.:;!]+$", "")
-    body_text = F.regexp_replace(F.regexp_extract(F.col("content"), r"(?s)<body>(.*)</body>", 1), r"<[^>]*>", "")
+    body_text = F.regexp_replace(F.regexp_extract(F.col("body"), r"(?s)<body>(.*)</body>", 1), r"<[^>]*>", "")
+    docs = inputs.with_body_values(spark, root, docs, body_chars=F.length(body_text))
     declared = kx("article_type")
     letter_title = title.isin(*LETTER_TITLES)
     inferred = F.when(letter_title, F.lit("letter"))
@@ -411,7 +418,7 @@ def article_type_mislabels(spark: SparkSession, root: str) -> DataFrame:
         declared.alias("declared_type"),
         inferred.alias("inferred_type"),
         F.when(letter_title, F.lit("title")).alias("evidence"),
-        F.length(body_text).alias("body_chars"),
+        "body_chars",
     )
     return flagged.where(
         F.col("inferred_type").isNotNull() & ~F.coalesce(F.col("declared_type") == F.col("inferred_type"), F.lit(False))
