@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apertura.operators import docs as D
-from apertura.plans import inputs
+from apertura.plans import inputs, loads
 from apertura.sources.tables import publish, read_latest
 
 
@@ -73,15 +73,15 @@ def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFram
     previous one: licence families, licences, rules, repositories, then documents (law lines, then harvested
     files).  The schema registry is read, never rewritten.  Returns rows written and rejected per table."""
     from apertura.operators import licences as L
-    from apertura.operators.repositories import repositories_candidates, repositories_from
+    from apertura.operators.repositories import repositories_from
 
     run_ts = run_ts or _now()
     fam_loaded = L.families_load(inputs.table(spark, root, "licence_families"))
     fams = L.accepted_families(fam_loaded)
-    outcomes = L.licence_line_outcomes(inputs.table(spark, root, "licence_batches"), fams)
+    outcomes = loads.licence_outcomes(spark, root)
     lic = L.licence_catalog(outcomes, fams, run_ts)
     rules = inputs.rules(spark, root)
-    cand = repositories_candidates(inputs.table(spark, root, "sci_repos"), inputs.table(spark, root, "law_repos"))
+    cand = inputs.repository_lines(spark, root)
     repos = repositories_from(cand)
 
     counts = []
@@ -225,7 +225,6 @@ def docs_change_set(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines scanned (header included) and used per CSV-shaped input, files scanned, used and empty per folder."""
     from apertura.operators import licences as L
-    from apertura.operators.repositories import repositories_candidates
     from apertura.sources.manifest import blank_lines
 
     def csv_row(name, used_df):
@@ -233,9 +232,9 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
         stats = t.agg(F.count("*").alias("n"), F.count_if(blank_lines(t)).alias("empty")).first()
         return (name, stats["n"] + 1, used_df.count(), stats["empty"])
 
-    cand = repositories_candidates(inputs.table(spark, root, "sci_repos"), inputs.table(spark, root, "law_repos"))
+    cand = inputs.repository_lines(spark, root)
     fam_loaded = L.families_load(inputs.table(spark, root, "licence_families"))
-    outcomes = L.licence_line_outcomes(inputs.table(spark, root, "licence_batches"), L.accepted_families(fam_loaded))
+    outcomes = loads.licence_outcomes(spark, root)
     rows = [
         csv_row("xpath_rules", inputs.rules(spark, root).where(F.col("reason").isNull())),
         csv_row("sci_repos", cand.where(F.col("reason").isNull() & (F.col("source") == "sci"))),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apertura.operators.doctype import doctype_split
 from apertura.operators.harvest import distinct_files, file_verdicts, harvest_docs, harvest_metadata, spread
-from apertura.operators.repositories import repositories_load
+from apertura.operators.repositories import repositories_candidates, repositories_from
 from apertura.operators.rules import collect_rules, xpath_rules_load
 from apertura.session import ship_package
 from apertura.sources.tables import _fs, publish, read_latest, read_table
@@ -73,13 +73,18 @@ def dimension(spark: SparkSession, root: str, what: str, names: tuple, build) ->
     return _dimensions[key]
 
 
-def repositories(spark: SparkSession, root: str) -> DataFrame:
+def repository_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every repository line with the reason for which it is refused, if any."""
     return dimension(
         spark, root, "repositories", ("sci_repos", "law_repos"),
-        lambda: repositories_load(table(spark, root, "sci_repos"), table(spark, root, "law_repos")),
+        lambda: repositories_candidates(table(spark, root, "sci_repos"), table(spark, root, "law_repos")),
     )
 
 
+def repositories(spark: SparkSession, root: str) -> DataFrame:
+    return repositories_from(repository_lines(spark, root))
+
+
 def rules(spark: SparkSession, root: str) -> DataFrame:
     return dimension(
         spark, root, "xpath_rules", ("xpath_rules", "dtd_registry"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apertura.functions.text import implied_licence
 from apertura.operators import citations, journals, licences, packing
-from apertura.operators.repositories import repositories_candidates, repositories_from
+from apertura.operators.repositories import repositories_from
 from apertura.plans import inputs
 from apertura.sources.manifest import manifest_scan
 from apertura.sources.tables import publish
@@ -48,7 +48,7 @@ def repositories_union(spark: SparkSession, root: str) -> DataFrame:
 
 def repositories_load(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     """The repository catalogue; writes it and the rejected lines with their reasons."""
-    cand = repositories_candidates(inputs.table(spark, root, "sci_repos"), inputs.table(spark, root, "law_repos"))
+    cand = inputs.repository_lines(spark, root)
     repos = repositories_from(cand)
     if write:
         publish(repos, "repositories")
@@ -159,7 +159,7 @@ def licence_catalog_load(spark: SparkSession, root: str, write: bool = True, run
     run_ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
     fam_loaded = licences.families_load(inputs.table(spark, root, "licence_families"))
     fams = licences.accepted_families(fam_loaded)
-    outcomes = licences.licence_line_outcomes(inputs.table(spark, root, "licence_batches"), fams)
+    outcomes = licence_outcomes(spark, root)
     catalog = licences.licence_catalog(outcomes, fams, run_ts)
     if write:
         publish(fams, "license_families")

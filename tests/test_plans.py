@@ -1,7 +1,8 @@
-"""Physical plans: lookups are broadcast, each document is parsed once, and the per-pid merge aggregates on the
-map side before its shuffle (a public id holding a third of all rows is reduced on every task first)."""
+"""Physical plans: lookups are broadcast, each document is parsed once, and reports neither parse nor move articles."""
 
-from apertura.plans import inputs, reports
+from pyspark.sql import functions as F
+
+from apertura.plans import access, catalog, inputs, reports
 
 
 def _plan(df):
@@ -15,17 +16,21 @@ def test_catalogue_plan(spark, sf001):
     assert "partial_max_by" in plan
 
 
-def test_report_plans_broadcast_their_dimensions(spark, sf001):
-    for job in (reports.effective_license, reports.license_agreement, reports.openness_profile):
+def test_metadata_reports_read_no_article(spark, sf001):
+    for job in (reports.article_titles, reports.effective_license, reports.license_agreement, reports.openness_profile,
+                reports.catalog_statistics, access.repository_openness_ranking):
         plan = _plan(job(spark, sf001))
+        assert "ArrowEvalPython" not in plan and "article_files" not in plan and "content:binary" not in plan, job.__name__
         assert "SortMergeJoin" not in plan, job.__name__
-        assert plan.count("ArrowEvalPython") == 1, job.__name__
 
 
-def test_filters_and_columns_reach_the_scan(spark, sf001):
-    from pyspark.sql import functions as F
+def test_each_file_is_parsed_once(spark, sf001):
+    for job in (reports.rule_hit_rates, reports.approx_distinct_dois, reports.research_abstracts, catalog.docs_change_set):
+        assert _plan(job(spark, sf001)).count("ArrowEvalPython") == 1, job.__name__
 
+
+def test_filters_and_columns_reach_the_scan(spark, sf001):
     df = inputs.table(spark, sf001, "law_docs").where(F.col("country") == "br").select("line_no")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(df)
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,br)]" in plan
     assert "ReadSchema: struct<line_no:bigint,country:string>" in plan
