@@ -138,10 +138,13 @@ def test_licence_classifier_with_a_label_in_one_fold_only_and_without_labels(spa
     assert {(r.predicted, r.confidence) for r in alone} == {(None, 0.0)} and len(alone) == 42
 
 
-def test_an_alias_survives_the_update_of_another_key_that_spells_alike():
-    from apertura.operators.licences import _fold_licence_lines
-
-    line = lambda n, name, label, version, equiv=None: {
-        "line_no": n, "name": name, "id_label": label, "id_version": version, "name_of_equiv": equiv, "family_status": "resolved"}
-    out = _fold_licence_lines([line(1, "x", "a-b", "1"), line(2, "y", "a", "b-1"), line(3, "y", "c", "1"), line(4, "z", "d", "1", "a-b-1")])
-    assert out[-1] == (4, "insert", None, "x", "resolved")
+def test_an_alias_survives_the_update_of_another_key_that_spells_alike(spark):
+    from apertura.operators.licences import licence_line_outcomes
+
+    lines = spark.createDataFrame(
+        [(1, "x", "a-b", "1", None), (2, "y", "a", "b-1", None), (3, "y", "c", "1", None), (4, "z", "d", "1", "a-b-1")],
+        "line_no bigint, name string, id_label string, id_version string, name_of_equiv string",
+    ).selectExpr("*", "string(null) as family")
+    families = spark.createDataFrame([], "fam_name string, degrees array<int>")
+    out = {r.line_no: (r.action, r.reason, r.equiv_name, r.equiv_status) for r in licence_line_outcomes(lines, families).collect()}
+    assert out[4] == ("insert", None, "x", "resolved")
