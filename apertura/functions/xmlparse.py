@@ -107,7 +107,7 @@ def document_check(rules: list[Rule] | None = None):
                 set_by.append(None)
                 continue
             try:
-                doc = parse_document(text)
+                doc = parse_document(text, nodes=True)
             except ET.ParseError:
                 well_formed.append(False)
                 maps.append(None)
@@ -212,7 +212,7 @@ def match_flags(rules: list[Rule]):
                 out.append(None)
                 continue
             try:
-                doc = parse_document(text)
+                doc = parse_document(text, nodes=True)
             except ET.ParseError:
                 out.append(None)
                 continue
@@ -234,7 +234,7 @@ def path_values(path: str, namespaces: dict | None = None):
                 out.append(None)
                 continue
             try:
-                doc = parse_document(text)
+                doc = parse_document(text, nodes=True)
             except ET.ParseError:
                 out.append(None)
                 continue

@@ -119,7 +119,8 @@ class CompiledPath:
     def _elements(self, doc: ET.Element, order: dict | None) -> list[ET.Element]:
         if self.element_path is None:
             return list(doc)
-        found = doc.findall(self.element_path, self.namespaces)
+        # comments and processing instructions have a function for a tag
+        found = [el for el in doc.findall(self.element_path, self.namespaces) if isinstance(el.tag, str)]
         if len(found) > 1:
             seen, unique = set(), []
             for el in found:
@@ -165,13 +166,18 @@ class CompiledPath:
         return ["".join(el.itertext()) for el in elements]
 
 
-def parse_document(text: str) -> ET.Element:
+def parse_document(text: str, nodes: bool = False) -> ET.Element:
     """Parse a document and wrap its root in a document node, so absolute paths start at the root's parent.
 
     Raises ``ET.ParseError`` when the text is not a well-formed XML 1.0 document.  No DTD or external entity is
     ever loaded: expat only knows the five predefined entities and character references.
+
+    With ``nodes``, comments and processing instructions stay in the tree as empty comments: they end a text node for
+    ``text()``, and their own text belongs to no value.
     """
-    root = ET.fromstring(text)
+    empty = lambda *_: ET.Comment()
+    builder = ET.TreeBuilder(comment_factory=empty, pi_factory=empty, insert_comments=nodes, insert_pis=nodes)
+    root = ET.fromstring(text, ET.XMLParser(target=builder))
     doc = ET.Element("#document")
     doc.append(root)
     return doc

@@ -77,3 +77,12 @@ def test_modes_and_first_line_wins():
     assert got == {"title": "Carta ao editor & mais", "none1": "", "none4": ""}
     assert extract_map(rules, doc, 3) is None
     assert extract_map(rules, doc, None) is None
+
+
+def test_a_comment_or_instruction_ends_a_text_node():
+    text = "<!-- before --><?pi a?><a><b>x<!--c-->y<?pi b?>z</b><!--d--><b>w</b></a><!-- after -->"
+    doc = parse_document(text, nodes=True)
+    assert CompiledPath("/a/b/text()").values(doc) == ["x", "y", "z", "w"]
+    assert CompiledPath("/a//text()").values(doc) == ["x", "y", "z", "w"]
+    assert CompiledPath("/a/b").values(doc) == CompiledPath("/a/*").values(doc) == CompiledPath("//*/b").values(doc) == ["xyz", "w"]
+    assert CompiledPath("/a/b[2]/text()").values(doc) == ["w"]
