@@ -1,8 +1,9 @@
 """Main text of web pages by comparing each page with the page of its host whose URL is nearest.
 
 Menus, footers and notices repeat from page to page while articles don't.  The text lines of both pages are aligned by
-their longest common subsequence, and the shared ones go.  Markup then settles what a comparison can't: an article's own
-element keeps lines that another article shares, and a sidebar goes although it is new.
+their longest common subsequence: shared lines go and new ones stay.  Markup settles only what a comparison leaves in doubt:
+an article with new lines keeps the paragraphs that it shares with another, a marked sidebar goes although it is new, and
+pages that are copies of each other, or have no neighbour, are read by their markup.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ HIDDEN = frozenset("head script style noscript template iframe object svg canvas
 AROUND = frozenset("nav footer aside form menu dialog button fieldset".split())
 #: Elements that hold the article.
 CONTENT = frozenset(("article", "main"))
+#: Elements made for text, which an article may share with another: a quotation, a heading, a table's cell.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption figcaption".split())
 #: Elements that run within a line of text; all others end the line.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby rb rp
     rt s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -38,12 +41,19 @@ AROUND_WORDS = frozenset("""ad ads advert adverts advertisement advertising spon
     related recommended widget search toolbar pagination pager""".split())
 _WORD = regex.compile(r"[a-z]+|[A-Z][a-z]*").findall
 
-ARTICLE, UNSURE, SURROUNDINGS = "article", "unsure", "surroundings"
+#: Where a line stands.  A teaser is an article element inside surroundings.
+ARTICLE, UNSURE, TEASER, SURROUNDINGS = "article", "unsure", "teaser", "surroundings"
+#: Pages are taken for copies if the text that only one has is this many times shorter than the rest.
+COPY = 10
 
 
 class Line(NamedTuple):
+    """A line of text, its place, the number of its article element (0: none), and whether its own element is made for text."""
+
     text: str
     place: str
+    article: int
+    is_text: bool
 
 
 class _Lines(HTMLParser):
@@ -53,13 +63,15 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, str | None]] = [("", UNSURE)]
+        self.open: list[tuple[str, str | None, int]] = [("", UNSURE, 0)]
+        self.articles = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.lines.append(Line(text, self.open[-1][1]))
+            tag, place, article = self.open[-1]
+            self.lines.append(Line(text, place, article, tag in TEXT))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -71,20 +83,24 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        place = self.open[-1][1]
+        _, place, article = self.open[-1]
+        if tag == "article":
+            self.articles += 1
+            article = self.articles
         if tag in HIDDEN:
             place = None
         elif tag in CONTENT and place is not None:
-            place = ARTICLE
-        elif place in (ARTICLE, UNSURE):
+            # a main element is never part of a sidebar, so what seems to be one is a wrapper named after its layout
+            place = TEASER if tag == "article" and place in (TEASER, SURROUNDINGS) else ARTICLE
+        elif place in (ARTICLE, UNSURE, TEASER):
             words = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD(v)}
-            if tag not in ("html", "body") and (tag in AROUND or words & AROUND_WORDS - ({"header"} if place == ARTICLE else set()) or (tag == "header" and place != ARTICLE)):
+            if tag not in ("html", "body") and (tag in AROUND or words & AROUND_WORDS - ({"header"} if place != UNSURE else set()) or (tag == "header" and place == UNSURE)):
                 place = SURROUNDINGS
         if tag in INLINE and place == self.open[-1][1]:
             return
         if tag in INLINE:
             self.end_line()
-        self.open.append((tag, place))
+        self.open.append((tag, place, article))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
@@ -136,25 +152,48 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], other: list[Line] | None) -> str:
-    """The article among ``lines``, given the lines of a page of the same host (None: there is none).
+def main_text(lines: list[Line], *others: list[Line]) -> str:
+    """The article among ``lines``, given the lines of other pages of the same host, the nearest first.
 
-    Lines shared with the other page go unless they stand in an article element, and so do new lines that the markup
-    places around the article.  If nothing is left of a page that the other one repeats in full, the two are copies, and
-    the markup alone decides.
+    Lines that the nearest page repeats go, and new ones stay unless the markup places them around the article.  An article
+    element with new lines keeps its shared text as well.  If next to nothing is new, the nearest page may be a copy, and only
+    what the second one repeats too goes; if that doesn't help, the article and main elements stay whole.  Without another page
+    they are the article if they hold most of the text.
     """
-    shared = shared_lines([x.text for x in lines], [x.text for x in other]) if other else set()
-    has_article = any(x.place == ARTICLE for x in lines)
-    kept = [x.text for i, x in enumerate(lines) if x.place == ARTICLE or (not has_article and x.place == UNSURE and i not in shared)]
-    return "\n\n".join(kept or [x.text for x in lines if x.place == UNSURE])
+
+    def at(*places: str) -> set[int]:
+        return {i for i, x in enumerate(lines) if x.place in places}
+
+    def size(found: set[int]) -> int:
+        return sum(len(lines[i].text) for i in found)
+
+    marked, candidates = at(ARTICLE), at(ARTICLE, UNSURE)
+    if others:
+        kept: set[int] = set()
+        texts = [x.text for x in lines]
+        for other in others:
+            if COPY * size(kept) <= size(candidates):
+                kept |= candidates - shared_lines(texts, [x.text for x in other])
+        own = {lines[i].article for i in kept} - {0}
+        kept |= {i for i in candidates if lines[i].is_text and lines[i].article in own}
+    else:
+        kept = marked if 2 * size(marked) > size(candidates) else candidates
+    if COPY * size(kept) < size(marked):
+        kept = kept | marked
+    kept = kept or candidates
+    # a page whose wrapper is named like a sidebar has its article there
+    teasers = at(TEASER)
+    if COPY * size(kept) < size(teasers):
+        kept = kept | teasers
+    return "\n\n".join(lines[i].text for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` (blocks joined by an empty line) and ``n_chars`` of every page.
 
     Pages are range-sorted by host and URL path, so a host of any size spreads over many tasks, and each is compared
-    with its neighbour of the same host that shares the longer start of the path; the first and last page of a task have
-    one neighbour only.  A page without URL is compared with none.  A null page counts as empty and has the text ''.
+    with its neighbours of the same host, first the one that shares the longer start of the path; the first and last page of a
+    task have one neighbour only.  A page without URL is compared with none.  A null page counts as empty and has the text ''.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +209,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         before, page, out = None, None, []
         for after in chain(parsed(), [None]):
             if page is not None:
-                near_before, near_after = near(page, before), near(page, after)
-                other = None if max(near_before, near_after) < 0 else before if near_before >= near_after else after
-                text = main_text(page[4], other and other[4])
+                others = sorted((x for x in (before, after) if near(page, x) >= 0), key=lambda x: -near(page, x))
+                text = main_text(page[4], *(x[4] for x in others))
                 out.append((page[0], page[1], text, len(text)))
                 if len(out) == 500:
                     yield rows(out)

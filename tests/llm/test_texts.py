@@ -89,6 +89,33 @@ def test_an_article_keeps_lines_that_another_shares(spark):
     assert {r.page_id: r.text for r in found} == {**{i: f"Title\n\nSame\n\nOwn {i}" for i in range(3)}, 3: "", 4: ""}
 
 
+def test_the_comparison_decides_on_pages_with_articles():
+    # made-up pages of one host
+    def text(html, *others):
+        return pages.main_text(pages.text_lines(html), *map(pages.text_lines, others))
+
+    # the text in a plain element, teasers in a sidebar and in another plain element
+    page = "<div>Long text {0}</div><aside><article><p>Teaser {0}</article></aside><div><article><p>Top story</article></div>"
+    assert text(page.format(1), page.format(2)) == "Long text 1"
+    # repeated lines inside a main or article element
+    page = "<main><div>Sign up</div><article><h1>Title</h1><p>Own text {0}</p><div>Rate this</div></article><p>All rights reserved</main>"
+    assert text(page.format(1), page.format(2)) == "Title\n\nOwn text 1"
+
+
+def test_copies_and_single_pages_keep_their_article():
+    # made-up pages of one host
+    def text(html, *others):
+        return pages.main_text(pages.text_lines(html), *map(pages.text_lines, others))
+
+    body = "A sentence of the text. " * 9
+    page = "<div>Menu</div><div>{0} views</div><main><p>{1}</p></main>"
+    copy, different = page.format(2, body), page.format(3, "Something else")
+    assert text(page.format(1, body), copy, different) == f"1 views\n\n{body.strip()}"
+    assert text(page.format(1, body), copy, copy) == f"1 views\n\n{body.strip()}"
+    assert text(page.format(1, body)) == body.strip()
+    assert text(f"<div>Skip</div><div class='with-sidebar'><nav>Menu</nav><article><p>{body}</article></div>", different) == f"Skip\n\n{body.strip()}"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     random.seed(2)
     for _ in range(300):
