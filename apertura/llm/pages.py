@@ -188,27 +188,47 @@ def main_text(lines: list[Line], *others: list[Line]) -> str:
     return "\n\n".join(lines[i].text for i in sorted(kept))
 
 
+def _with_edges(pages: DataFrame) -> DataFrame:
+    """Pages dealt over tasks in the order of their column ``key``, each task with the nearest page beyond either of its edges.
+
+    ``own`` is false for those.  The keys alone are sorted first, which tells where each task starts and ends."""
+    wanted = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = (pages.select("key").repartitionByRange(wanted, "key").select("key", F.spark_partition_id().alias("task"))
+            .groupBy("task").agg(F.min("key").alias("first"), F.max("key").alias("last")).orderBy("task").collect())
+    if not ends:
+        return pages.withColumn("own", F.lit(True))
+    firsts, lasts = (F.array(*[F.lit(r[name]) for r in ends]) for name in ("first", "last"))
+    # binary search for the last task that starts at or before the key
+    strides = F.array(*[F.lit(1 << i) for i in reversed(range(len(ends).bit_length()))])
+    task = F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(firsts, at + by) <= F.col("key"), at + by).otherwise(at))
+    at = F.col("task")
+    tasks = F.array(at, F.when((F.get(firsts, at) == F.col("key")) & (at > 0), at - 1),
+                    F.when((F.get(lasts, at) == F.col("key")) & (at < len(ends) - 1), at + 1))
+    return (pages.withColumn("task", task).withColumn("to", F.explode(F.array_compact(tasks))).withColumn("own", F.col("to") == at)
+            .repartitionById(len(ends), "to").drop("task", "to"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` (blocks joined by an empty line) and ``n_chars`` of every page.
 
     Pages are range-sorted by host and URL path, so a host of any size spreads over many tasks, and each is compared
-    with its neighbours of the same host, first the one that shares the longer start of the path; the first and last page of a
-    task have one neighbour only.  A page without URL is compared with none.  A null page counts as empty and has the text ''.
+    with its neighbours of the same host, first the one that shares the longer start of the path, in whichever task that one
+    is.  A page without URL is compared with none.  A null page counts as empty and has the text ''.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parsed() -> Iterator[tuple]:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    page, url, host, path, html = (batch.column(c)[i].as_py() for c in range(5))
-                    yield page, url, host, path, text_lines(html or "")
+                    page, url, host, path, html, own = (batch.column(c)[i].as_py() for c in range(6))
+                    yield page, url, host, path, text_lines(html or ""), own
 
         def near(page: tuple, other: tuple | None) -> int:
             return -1 if other is None or not page[2] or other[2] != page[2] else len(commonprefix([page[3], other[3]]))
 
         before, page, out = None, None, []
         for after in chain(parsed(), [None]):
-            if page is not None:
+            if page is not None and page[5]:
                 others = sorted((x for x in (before, after) if near(page, x) >= 0), key=lambda x: -near(page, x))
                 text = main_text(page[4], *(x[4] for x in others))
                 out.append((page[0], page[1], text, len(text)))
@@ -228,5 +248,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ordered = pages.select(
         "page_id", "url", F.lower(F.regexp_extract("url", "^[^/?#]*//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract("url", "^[^/?#]*//[^/?#]*([^?#]*)", 1).alias("path"), "html")
-    ordered = ordered.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return ordered.mapInArrow(run, f"page_id {kind}, url string, text string, n_chars long")
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("host", "path", "page_id")]
+    ordered = _with_edges(ordered.withColumn("key", F.concat_ws("\0", *parts))).sortWithinPartitions("key", "html")
+    return ordered.select("page_id", "url", "host", "path", "html", "own").mapInArrow(run, f"page_id {kind}, url string, text string, n_chars long")

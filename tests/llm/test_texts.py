@@ -116,6 +116,17 @@ def test_copies_and_single_pages_keep_their_article():
     assert text(f"<div>Skip</div><div class='with-sidebar'><nav>Menu</nav><article><p>{body}</article></div>", different) == f"Skip\n\n{body.strip()}"
 
 
+def test_neighbours_are_found_across_tasks(spark):
+    # made-up pages of one host, about one for each task
+    rows = [(i, f"http://a.example/{i}", f"<div>Menu</div><div>Text {i}</div>") for i in range(8)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.page_id, r.text) for r in found) == [(i, f"Text {i}") for i in range(8)]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     random.seed(2)
     for _ in range(300):
