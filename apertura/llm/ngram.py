@@ -1,17 +1,18 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing, counted by Spark and read from mapped files.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing, counted by Spark and read from mapped files.
 
-Three passes over the training texts' tokens:
+One pass over the training texts' tokens for each length of n-grams, the longest first:
 
-1. pairs of neighbouring tokens are counted and stored as sorted hash arrays, one file per range of hashes;
-2. with those counts at hand each occurrence of a pair weighs 1 / count, so that sums over occurrences give each word's
-   number of distinct neighbours and discounted mass; they are stored in the same way;
-3. any text is scored by looking both up.  Workers map the files into memory, so a task holds only what it touches.
+1. the longest n-grams are counted and stored as sorted hash arrays, one file per range of hashes;
+2. with those counts at hand each occurrence of an n-gram weighs 1 / count, so that sums over occurrences give each shorter
+   one's number of distinct neighbours and discounted mass; they are stored in the same way, down to single words;
+3. any text is scored by looking all lengths up.  Workers map the files into memory, so a task holds only what it touches.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -33,35 +34,47 @@ SHARD_BYTES = 32 << 20
 RUN_TOKENS = 4_000_000
 
 
-class Bigrams(NamedTuple):
-    """Tokens of some texts, the token before each, and the row each belongs to."""
+class Tokens(NamedTuple):
+    """Tokens of some texts, the token before each, its place in its text, and the row each belongs to."""
 
     before: np.ndarray
     token: np.ndarray
+    place: np.ndarray
     owner: np.ndarray
 
-    @property
-    def pair(self) -> np.ndarray:
-        """One well-mixed hash for a token and the one before it."""
-        x = self.before ^ (self.token * np.uint64(0xFF51AFD7ED558CCD))
+    def has(self, n: int) -> np.ndarray:
+        """Whether ``n`` tokens end here, counting the start of the text as one."""
+        return self.place >= n - 2
+
+    def context(self, n: int) -> np.ndarray:
+        """Hash of the n - 1 tokens before each, where there are as many."""
+        return self.before if n == 2 else np.r_[START, self.gram(n - 1)[:-1]]
+
+    def gram(self, n: int) -> np.ndarray:
+        """One well-mixed hash for each token and the n - 1 before it, where there are as many."""
+        if n == 1:
+            return self.token
+        x = self.context(n) ^ (self.token * np.uint64(0xFF51AFD7ED558CCD))
         for shift, factor in ((32, 0xC4CEB9FE1A85EC53), (29, 0x9FB21C651E98DF25)):
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
         return x ^ (x >> np.uint64(32))
 
 
-def bigrams(column: pa.Array) -> Bigrams:
+def tokens(column: pa.Array) -> Tokens:
     """Words of each text (A-Z in lower case), then its end."""
     found, owner = words(pc.ascii_lower(pc.fill_null(column, "")))
     distinct = found.dictionary.to_numpy(zero_copy_only=False)
     hashes = pd.util.hash_array(distinct, categorize=False) if distinct.size else np.zeros(0, np.uint64)
     ends = np.cumsum(np.bincount(owner, minlength=len(column)) + 1) - 1
     token = np.full(owner.size + len(column), END)
-    place = np.ones(token.size, bool)
-    place[ends] = False
-    token[place] = hashes[found.indices.to_numpy()]
+    is_word = np.ones(token.size, bool)
+    is_word[ends] = False
+    token[is_word] = hashes[found.indices.to_numpy()]
     before = np.r_[START, token[:-1]]
     before[ends[:-1] + 1] = START
-    return Bigrams(before, token, np.repeat(np.arange(len(column)), np.diff(np.r_[-1, ends])))
+    lengths = np.diff(np.r_[-1, ends])
+    place = np.arange(token.size) - np.repeat(ends + 1 - lengths, lengths)
+    return Tokens(before, token, place, np.repeat(np.arange(len(column)), lengths))
 
 
 def summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -72,10 +85,22 @@ def summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list
     return keys[first], [np.add.reduceat(v[order], first, dtype=v.dtype) if first.size else v for v in values]
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the bytes of their differences, the highest of all first: the shuffle's compression then shrinks them."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_keys(packed: bytes) -> np.ndarray:
+    apart = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(apart.view(">u8").ravel(), dtype=np.uint64)
+
+
 class Shards:
-    """Sorted hash arrays in one folder: a file of keys and a file per value for each range of keys."""
+    """Sorted hash arrays in one folder: a file of keys and some files per value for each range of keys.
+
+    Few values are common, so each takes a byte that numbers the 255 commonest; others are listed by their places."""
 
-    def __init__(self, folder: str, bits: int, values: tuple[str, ...]):
+    def __init__(self, folder: str, bits: int, values: dict[str, type]):
         self.folder, self.bits, self.values = folder, bits, values
 
     def of(self, keys: np.ndarray) -> np.ndarray:
@@ -86,36 +111,50 @@ class Shards:
         keys, values = summed(keys, values)
         shards, first = np.unique(self.of(keys), return_index=True)
         cuts = list(zip(first, np.r_[first[1:], keys.size]))
-        packed = [[part[a:b].tobytes() for a, b in cuts] for part in (keys, *values)]
+        packed = [[packed_keys(keys[a:b]) for a, b in cuts]]
+        packed += [[part[a:b].tobytes() for a, b in cuts] for part in map(np.ndarray.astype, values, self.values.values())]
         return pa.RecordBatch.from_arrays([pa.array(shards), *(pa.array(p, pa.binary()) for p in packed)], ["shard", "key", *self.values])
 
     def schema(self) -> str:
         return "shard long, key binary, " + ", ".join(f"{v} binary" for v in self.values)
 
-    def write(self, shard: int, table: pa.Table, kinds: list[type]) -> list[np.ndarray]:
+    def write(self, shard: int, table: pa.Table) -> list[np.ndarray]:
         """Sum the packed rows of one shard and store them.  A repeated task writes the same files again."""
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        keys, values = summed(read("key", np.uint64), [read(v, k) for v, k in zip(self.values, kinds)])
+        # sums of floats depend on the order, and a repeated task's files must match those of the first
+        order = pc.sort_indices(table["key"]).to_pylist()
+        parts = {name: [packed[i] for i in order] for name in ("key", *self.values) for packed in [table[name].to_pylist()]}
+        exact = lambda kind: kind if kind == np.uint32 else np.float64
+        keys = np.concatenate([unpacked_keys(k) for k in parts["key"]])
+        keys, values = summed(keys, [np.frombuffer(b"".join(parts[v]), k).astype(exact(k)) for v, k in self.values.items()])
         os.makedirs(self.folder, exist_ok=True)
-        for name, column in zip(("key", *self.values), (keys, *values)):
-            own = f"{self.folder}/{shard}.{name}.{new_run_id()}"
-            with open(own, "wb") as f:
-                np.save(f, np.minimum(column, 255).astype(np.uint8) if column.dtype == np.uint32 else column)
-            os.replace(own, f"{self.folder}/{shard}.{name}.npy")
-        if "count" in self.values and values[0].dtype == np.uint32:  # few pairs are that frequent
-            many = values[0] >= 255
-            np.savez(own := f"{self.folder}/{shard}.many.{new_run_id()}.npz", key=keys[many], count=values[0][many])
-            os.replace(own, f"{self.folder}/{shard}.many.npz")
+        self._save(shard, "key", keys)
+        for (name, kind), column in zip(self.values.items(), values):
+            distinct, codes, n = np.unique(column.astype(kind), return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(order.size)
+            codes = rank[codes]
+            rare = np.flatnonzero(codes >= 255)
+            self._save(shard, name, np.minimum(codes, 255).astype(np.uint8))
+            self._save(shard, f"{name}-common", distinct[order[:255]])
+            self._save(shard, f"{name}-places", rare)
+            self._save(shard, f"{name}-rare", distinct[order[codes[rare]]])
         return values
 
+    def _save(self, shard: int, name: str, column: np.ndarray) -> None:
+        own = f"{self.folder}/{shard}.{name}.{new_run_id()}"
+        with open(own, "wb") as f:
+            np.save(f, column)
+        os.replace(own, f"{self.folder}/{shard}.{name}.npy")
+
     def _open(self, shard: int, name: str) -> np.ndarray | None:
         path = f"{self.folder}/{shard}.{name}.npy"
         return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
-    def look_up(self, keys: np.ndarray) -> list[np.ndarray]:
-        """Values of each key, 0 where there is none."""
+    def look_up(self, keys: np.ndarray, *names: str) -> list[np.ndarray]:
+        """The named values of each key, 0 where there is none."""
         distinct, back = np.unique(keys, return_inverse=True)
-        out = [np.zeros(distinct.size) for _ in self.values]
+        out = [np.zeros(distinct.size) for _ in names]
         shards, first = np.unique(self.of(distinct), return_index=True)
         for shard, a, b in zip(shards.tolist(), first, np.r_[first[1:], distinct.size]):
             stored = self._open(shard, "key")
@@ -123,13 +162,14 @@ class Shards:
                 continue
             at = np.minimum(np.searchsorted(stored, distinct[a:b]), stored.size - 1)
             hit = np.flatnonzero(stored[at] == distinct[a:b])
-            for column, name in zip(out, self.values):
-                values = self._open(shard, name)
-                column[a + hit] = values[at[hit]]
-                if values.dtype == np.uint8 and (column[a:b] == 255).any():
-                    with np.load(f"{self.folder}/{shard}.many.npz") as many:
-                        full = a + np.flatnonzero(column[a:b] == 255)
-                        column[full] = many["count"][np.searchsorted(many["key"], distinct[full])]
+            for column, name in zip(out, names):
+                codes = self._open(shard, name)[at[hit]]
+                common = np.asarray(self._open(shard, f"{name}-common"), np.float64)
+                found = common[np.minimum(codes, common.size - 1)]
+                if (rare := codes == 255).any():
+                    places = np.searchsorted(self._open(shard, f"{name}-places"), at[hit[rare]])
+                    found[rare] = self._open(shard, f"{name}-rare")[places]
+                column[a + hit] = found
         return [column[back] for column in out]
 
 
@@ -147,28 +187,30 @@ def discount_of(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarra
 
 
 class Model(NamedTuple):
-    """Where the files of a trained model lie, and its totals."""
+    """Where the files of a trained model lie (single words first), the discounts of each length, and its totals."""
 
-    pairs: Shards
-    vocabulary: Shards
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
+    grams: tuple[Shards, ...]
+    discounts: tuple[tuple[float, float, float], ...]
     tokens: int
     types: int
     continuations: float
     spare: float
 
-    def log10_scores(self, text: Bigrams) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each token in training, and log10 of its probability after the token before it."""
-        count, neighbours, _ = self.vocabulary.look_up(text.token)
-        before, _, mass = self.vocabulary.look_up(text.before)
+    def log10_scores(self, text: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each token in training, and log10 of its probability after the tokens before it."""
+        count, neighbours = self.grams[0].look_up(text.token, "count", "neighbours")
         neighbours = np.round(neighbours)
         total = max(self.continuations, 1.0)
-        lower = (neighbours - discount_of(neighbours, self.word_discounts)) / total + self.spare / total / (self.types + 1)
-        (both,) = self.pairs.look_up(text.pair)
-        seen = np.maximum(before, 1)
-        higher = (both - discount_of(both, self.pair_discounts)) / seen + mass / seen * lower
-        return count, np.log10(np.where(before > 0, higher, lower))
+        chance = (neighbours - discount_of(neighbours, self.discounts[0])) / total + self.spare / total / (self.types + 1)
+        for n in range(2, len(self.grams) + 1):
+            here = text.has(n)
+            shorter, longest = self.grams[n - 2], n == len(self.grams)
+            before, mass = shorter.look_up(text.context(n)[here], "count" if longest else "total", "mass")
+            (both,) = self.grams[n - 1].look_up(text.gram(n)[here], "count" if longest else "neighbours")
+            both, seen = np.round(both), np.maximum(np.round(before), 1)
+            higher = (both - discount_of(both, self.discounts[n - 1])) / seen + mass / seen * chance[here]
+            chance[here] = np.where(before > 0, higher, chance[here])
+        return count, np.log10(chance)
 
 
 def model_folder(spark: SparkSession) -> str:
@@ -180,13 +222,25 @@ def model_folder(spark: SparkSession) -> str:
     return f"{shared.path}/ngram-{new_run_id()}"
 
 
-def _gather(docs: DataFrame, shards: Shards, parts, kinds: list[type], sums: str) -> DataFrame:
-    """Sum ``parts(bigrams)`` by key over all texts, store them, and return a row of ``sums`` for each shard."""
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside give the disk of their shuffles back when they end, not at some later garbage collection."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _gather(docs: DataFrame, shards: Shards, parts, sums: str) -> DataFrame:
+    """Sum ``parts(tokens)`` by key over all texts, store them, and return a row of ``sums`` for each shard."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for step in steps(batches, "text"):
-            text = bigrams(step.column("text"))
+            text = tokens(step.column("text"))
             held.append(summed(*parts(text)))
             size += held[-1][0].size
             if size >= RUN_TOKENS:
@@ -196,7 +250,7 @@ def _gather(docs: DataFrame, shards: Shards, parts, kinds: list[type], sums: str
             yield shards.split(np.concatenate([k for k, _ in held]), [np.concatenate(v) for v in zip(*(v for _, v in held))])
 
     def store(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, *rest = shards.write(key[0].as_py(), pa.Table.from_batches(batches), kinds)
+        first, *rest = shards.write(key[0].as_py(), pa.Table.from_batches(batches))
         n = np.round(rest[0]) if rest else first
         totals = [float(first.sum()), float(first.size), float(n.sum()), *(float((n == i).sum()) for i in range(1, 5))]
         yield pa.RecordBatch.from_arrays([pa.array([t]) for t in totals], sums.replace(" double", "").split(", "))
@@ -204,33 +258,57 @@ def _gather(docs: DataFrame, shards: Shards, parts, kinds: list[type], sums: str
     return docs.select("text").mapInArrow(scatter, shards.schema()).groupBy("shard").applyInArrow(store, sums)
 
 
-def train(docs: DataFrame) -> Model:
-    """Learn from every row's whole ``text``; a null text is an empty one, which still has an end."""
+def train(docs: DataFrame, order: int = 2) -> Model:
+    """Learn n-grams of up to ``order`` tokens, two at least, from every row's whole ``text``; a null text is an empty one,
+    which still has an end."""
+    if order < 2:
+        raise ValueError("a model needs n-grams of two tokens at least")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // SHARD_BYTES).bit_length())
     folder = model_folder(docs.sparkSession)
     sums = "total double, size double, of double, n1 double, n2 double, n3 double, n4 double"
-    add_up = lambda found: [x or 0 for x in found.agg(*[F.sum(c) for c in found.columns]).first()]
-
-    pairs = Shards(f"{folder}/pairs", bits, ("count",))
-    one_each = lambda text: (text.pair, [np.ones(text.token.size, np.uint32)])
-    by_pair = discounts(add_up(_gather(docs, pairs, one_each, [np.uint32], sums))[3:])
-
-    vocabulary = Shards(f"{folder}/words", bits, ("count", "neighbours", "mass"))
-
-    def word_sums(text: Bigrams) -> tuple[np.ndarray, list[np.ndarray]]:
-        (both,) = pairs.look_up(text.pair)
-        nothing = np.zeros(both.size)
-        # each token counts as a word after its neighbour, and its neighbour as what stands before it
-        return np.r_[text.token, text.before], [
-            np.r_[nothing + 1, np.where(text.before == START, 1.0, 0.0)], np.r_[1 / both, nothing], np.r_[nothing, discount_of(both, by_pair) / both]]
 
-    total, types, continuations, *counts = add_up(_gather(docs, vocabulary, word_sums, [np.float64] * 3, sums))
-    by_word = discounts(counts)
+    def add_up(found: DataFrame) -> list[float]:
+        with _short_lived_shuffles(docs.sparkSession):
+            return [x or 0 for x in found.agg(*[F.sum(c) for c in found.columns]).first()]
+
+    def longest(text: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
+        keys = text.gram(order)[text.has(order)]
+        return keys, [np.ones(keys.size, np.uint32)]
+
+    def shorter(n: int, longer: Shards, by: tuple[float, float, float], values: dict[str, type]):
+        """Sums for n-grams, given those that are one token longer."""
+
+        def parts(text: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
+            here, more = text.has(n), text.has(n + 1)
+            count, *neighbours = longer.look_up(text.gram(n + 1)[more], "count", *(["neighbours"] if n + 1 < order else []))
+            both = np.round(neighbours[0]) if neighbours else count
+            # nothing comes before the start of a text, so what begins there counts by occurrence
+            distinct = np.ones(text.token.size)
+            distinct[more] = 1 / count
+            context = text.context(n + 1)[more]
+            nothing, none = np.zeros(here.sum()), np.zeros(context.size)
+            # each n-gram counts by itself, and as what stands before the next token; the start of a text is only the latter
+            sums = {"count": (nothing + 1, np.where(context == START, 1.0, 0.0)), "neighbours": (distinct[here], none),
+                    "mass": (nothing, discount_of(both, by) / count), "total": (nothing, both / count)}
+            return np.r_[text.gram(n)[here], context], [np.r_[sums[v]].astype(np.uint32 if k == np.uint32 else np.float64) for v, k in values.items()]
+
+        return parts
+
+    grams = [Shards(f"{folder}/{order}", bits, {"count": np.uint32})]
+    found = add_up(_gather(docs, grams[0], longest, sums))
+    by = [discounts(found[3:])]
+    for n in range(order - 1, 0, -1):
+        real = np.float64 if n == 1 else np.float32
+        values = {"count": np.float64 if n == 1 else np.uint32, "neighbours": real, "mass": real} | ({"total": real} if n + 1 < order else {})
+        grams.insert(0, Shards(f"{folder}/{n}", bits, values))
+        found = add_up(_gather(docs, grams[0], shorter(n, grams[1], by[0], values), sums))
+        by.insert(0, discounts(found[3:]))
+    total, types, continuations, *counts = found
     # the start of texts is stored like a word, but is no token: every text has one start and one end
-    starts = vocabulary.look_up(np.array([START]))[0][0]
-    spare = by_word[0] * counts[0] + by_word[1] * counts[1] + by_word[2] * (types - (starts > 0) - counts[0] - counts[1])
-    return Model(pairs, vocabulary, by_pair, by_word, int(total - starts), int(types - (starts > 0)), continuations, spare)
+    starts = grams[0].look_up(np.array([START]), "count")[0][0]
+    spare = by[0][0] * counts[0] + by[0][1] * counts[1] + by[0][2] * (types - (starts > 0) - counts[0] - counts[1])
+    return Model(tuple(grams), tuple(by), int(total - starts), int(types - (starts > 0)), continuations, spare)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -239,7 +317,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps(batches, "text"):
-            text = bigrams(step.column("text"))
+            text = tokens(step.column("text"))
             count, logs = model.log10_scores(text)
             base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
             add = lambda values: np.bincount(text.owner, values, step.num_rows)

@@ -63,10 +63,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a model of four fifths of them; the other fifth is held out."""
+    """Log probability of every document under a trigram model of four fifths of them; the other fifth is held out."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    model = ngram.train(docs.where(~held_out))
+    model = ngram.train(docs.where(~held_out), order=3)
     return ngram.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -131,6 +131,41 @@ def test_scores_equal_a_plain_model(docs, rows):
     assert found == pytest.approx({d: sum(math.log10(chance(a, w)) for a, w in zip(["<s>", *s], s)) for d, s in split.items()})
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_contexts_equal_a_plain_model(docs, rows, order):
+    split = {d: ["<s>", *(w.lower() for w in (t or "").split()), "</s>"] for d, t, *_ in rows}
+    grams = {n: collections.Counter(tuple(s[i:i + n]) for s in split.values() for i in range(len(s) - n + 1)) for n in range(1, order + 1)}
+    del grams[1]["<s>",]
+    weights = {order: grams[order]}
+    for n in range(1, order):
+        distinct = collections.Counter(g[1:] for g in grams[n + 1])
+        weights[n] = {g: c if g[0] == "<s>" else distinct[g] for g, c in grams[n].items()}
+    by = {n: ngram.discounts([list(w.values()).count(i) for i in range(1, 5)]) for n, w in weights.items()}
+    total, mass = collections.Counter(), collections.Counter()
+    for n, found in weights.items():
+        for g, c in found.items():
+            total[g[:-1]] += c
+            mass[g[:-1]] += by[n][min(c, 3) - 1]
+
+    def chance(g):
+        if not g:
+            return 1 / (len(grams[1]) + 1)
+        c = weights[len(g)][g]
+        return (c - by[len(g)][min(c, 3) - 1] + mass[g[:-1]] * chance(g[1:])) / total[g[:-1]]
+
+    found = {r.doc_id: r.score for r in ngram.score(docs, ngram.train(docs, order)).collect()}
+    assert found == pytest.approx({d: sum(math.log10(chance(tuple(s[max(0, i - order + 1):i + 1]))) for i in range(1, len(s))) for d, s in split.items()})
+
+
+def test_scrambled_word_pairs_score_lower_with_longer_contexts(spark):
+    # made-up texts; the last one has only known pairs, but no known run of three words
+    texts = ["a b c", "x b d", "a b c", "x b d", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = ngram.train(docs.where("doc_id < 4"), order=3)
+    score = {r.doc_id: r.score for r in ngram.score(docs, model).collect()}
+    assert score[4] < score[0] - 0.1
+
+
 def test_nearest_codes(spark):
     random.seed(4)
     codes = [(i, random.getrandbits(64) - 2**63) for i in range(300)] + [(300 + i, 5) for i in range(30)] + [(900, None), (None, 5)]
