@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apertura.llm import chat, hamming_search, mixture, near_duplicates, ngram, packing, pages, quality, repeats, tokens
+from apertura.llm import chat, exact_copies, hamming_search, mixture, near_duplicates, ngram, packing, pages, prefix_trie, quality, repeats, spelling, tokens
 from apertura.session import ship_package
 
 
@@ -53,6 +53,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Conversations as training tokens, read back and summed up: one row per conversation."""
+    ship_package(conversations.sparkSession)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return chat.transcript_digests(chat.format_turns(conversations, vocabulary), vocabulary)
 
@@ -76,3 +77,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 100 bytes that occurred earlier."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeats.cut_repeats(docs, width=100).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, and which document of each group stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return exact_copies.exact_copies(table(spark, folder, "documents"), digest)
+
+
+def conversation_trie(turns: DataFrame, members: DataFrame) -> DataFrame:
+    """Which conversations share their first turns; ``members`` names those without turns too."""
+    ship_package(turns.sparkSession)
+    return prefix_trie.prefix_trie(turns, members)
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """The words of all texts and the commoner spelling that each is likely to mean."""
+    ship_package(docs.sparkSession)
+    return spelling.spelling_variants(spelling.word_counts(docs))
