@@ -9,7 +9,7 @@ from apertura.operators.dims import small
 
 # '<!DOCTYPE' in exact case, one white-space character, one or more characters other than '>', then '>'
 DECLARATION = r"<!DOCTYPE\s[^>]+>"
-WITH_LEADING_SPACE = r"\s*" + DECLARATION
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def doctype_split(scanned: DataFrame) -> DataFrame:
@@ -17,7 +17,9 @@ def doctype_split(scanned: DataFrame) -> DataFrame:
     (the text without that declaration and the white space directly before it).  NULL text gives NULL both."""
     text = F.col("text")
     inside = F.regexp_extract(text, r"<!DOCTYPE\s([^>]+)>", 1)
-    body = F.array_join(F.split(text, WITH_LEADING_SPACE, 2), "")
+    # the white space is trimmed apart: a pattern that starts with it would try each character of a long run anew
+    parts = F.split(text, DECLARATION, 2)
+    body = F.when(F.size(parts) == 2, F.concat(F.rtrim(parts[0], F.lit(WHITE_SPACE)), parts[1])).otherwise(text)
     doctype = F.regexp_replace(inside, r"\s+", " ")
     return scanned.withColumn("doctype", doctype).withColumn("body", body)
 

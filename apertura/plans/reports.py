@@ -406,7 +406,7 @@ def article_type_mislabels(spark: SparkSession, root: str) -> DataFrame:
     docs = inputs.article_metadata(spark, root).where(F.col("kx").isNotNull())
     title = F.lower(F.trim(F.regexp_replace(kx("article_title"), r"\s+", " ")))
     title = F.trim(F.regexp_replace(title, r"\(revised\)$", ""))
-    title = F.regexp_replace(title, r"[\s.:;!]+$", "")
+    title = F.rtrim(title, F.lit(" .:;!"))
     body_text = F.regexp_replace(F.regexp_extract(F.col("body"), r"(?s)<body>(.*)</body>", 1), r"<[^>]*>", "")
     docs = inputs.with_body_values(spark, root, docs, body_chars=F.length(body_text))
     declared = kx("article_type")

@@ -1,6 +1,7 @@
 """Document upserts and ids, licence links, ISSNs and the applicable licence, on rows written for the test."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -148,3 +149,15 @@ def test_an_alias_survives_the_update_of_another_key_that_spells_alike(spark):
     families = spark.createDataFrame([], "fam_name string, degrees array<int>")
     out = {r.line_no: (r.action, r.reason, r.equiv_name, r.equiv_status) for r in licence_line_outcomes(lines, families).collect()}
     assert out[4] == ("insert", None, "x", "resolved")
+
+
+def test_long_runs_of_white_space_take_no_time(spark):
+    from apertura.operators.doctype import doctype_split
+
+    # made-up files with a megabyte of white space, which took hours when every character of it started a search
+    gap = " \n\t " * 250_000
+    texts = [f"<a>{gap}</a>", f"<?xml?>{gap}<!DOCTYPE a{gap}b>{gap}<a/>", gap]
+    start = time.monotonic()
+    rows = doctype_split(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [(r.doctype, r.body) for r in rows] == [("", texts[0]), ("a b", f"<?xml?>{gap}<a/>"), ("", gap)]
+    assert time.monotonic() - start < 20
