@@ -162,6 +162,8 @@ def licence_catalog(outcomes: DataFrame, families: DataFrame, run_ts=None) -> Da
         "name", "id_label", "id_version", "family", "family_degrees", "equiv_name", "info", "last_line_no"
     )
     if run_ts is not None:
+        # the id follows from the name, which is the key of an update, so it outlives every change of the other fields
+        out = out.withColumn("lic_id", F.xxhash64("name"))
         out = out.withColumn("lic_modified", F.lit(run_ts).cast("timestamp"))
     return out
 

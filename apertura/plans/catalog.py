@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from apertura.operators import docs as D
 from apertura.plans import inputs, loads
-from apertura.sources.tables import publish, read_latest
+from apertura.session import new_run_id
+from apertura.sources.buckets import merge_buckets, read_buckets
+from apertura.sources.tables import publish
 
 
 def _now():
@@ -24,13 +26,32 @@ def law_rows(spark: SparkSession, root: str) -> DataFrame:
     return D.law_doc_rows(inputs.table(spark, root, "law_docs"), inputs.repositories(spark, root))
 
 
+def merge_documents(rows: DataFrame, table: str, run_ts, run: int | None = None) -> DataFrame:
+    """Upsert the accepted batch rows into the published catalogue ``table`` and return it.
+
+    Documents keep their ids, and with a ``run`` number also ``first_run``.  Only the buckets of the batch's public ids are
+    rewritten; of the others, and of stored contents, nothing is read but ids."""
+    spark = rows.sparkSession
+    published = read_buckets(spark, table)
+    new = D.merge_catalog(rows, None, run_ts, with_ids=False).drop("doc_id")
+    ids = D.assign_doc_ids(rows.where("refusal is null").select("pid"), None if published is None else published.select("pid", "doc_id"))
+    new = new.join(ids, "pid")
+    if run is not None:
+        if published is not None:
+            new = new.join(published.select("pid", F.col("first_run").alias("_first")), "pid", "left")
+        first = F.lit(run) if published is None else F.coalesce("_first", F.lit(run))
+        new = new.withColumns({"first_run": first, "last_run": F.lit(run)})
+    merge_buckets(new.select(*D.CATALOG_COLUMNS, *(["first_run", "last_run"] if run is not None else [])), table)
+    return read_buckets(spark, table)
+
+
 def law_docs_ingest(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
-    """Law document lines into the documents catalogue under their country repositories; writes the law
-    documents upserted into an empty catalogue and the rejected lines."""
+    """Law document lines upserted into the documents catalogue under their country repositories, beside the articles that it
+    holds; writes the rejected lines too."""
     rows = law_rows(spark, root)
     out = D.law_docs_ingest(inputs.table(spark, root, "law_docs"), inputs.repositories(spark, root))
     if write:
-        publish(D.merge_catalog(rows, None, _now()), "docs_law", partition_by=["repo_label"])
+        merge_documents(rows, "docs", _now())
         publish(rows.where(F.col("refusal").isNotNull()).select("row_ref", "pid", "repo_label", F.col("refusal").alias("reason")), "docs_law_rejects")
     return out
 
@@ -47,7 +68,8 @@ def docs_upsert(spark: SparkSession, root: str, write: bool = True, run_ts=None)
     outcomes = D.upsert_outcomes(rows)
     catalog = D.merge_catalog(rows, None, run_ts or _now())
     if write:
-        catalog = spark.read.parquet(publish(catalog, "docs", partition_by=["repo_label"]))
+        merge_buckets(catalog, "docs", replace=True)
+        catalog = read_buckets(spark, "docs")
         publish(outcomes.where(F.col("action") == "reject"), "docs_rejects")
     ids = D.assign_doc_ids(outcomes.select("pid"), catalog.select("pid", "doc_id"))
     result = outcomes.join(ids, "pid", "left").select("source", "row_ref", "pid", "action", "reason", "doc_id")
@@ -86,10 +108,14 @@ def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFram
 
     counts = []
 
-    def write(df, name, rejected, partition_by=None):
+    def write(df, name, rejected):
         """The accepted rows, and beside them the rejected ones with their reasons."""
-        paths = publish(df, name, partition_by=partition_by), publish(rejected, f"{name}_rejects")
-        counts.append((name, *(spark.read.parquet(p).count() for p in paths)))
+        if name == "docs":
+            merge_buckets(df, name, replace=True)
+            written = read_buckets(spark, name)
+        else:
+            written = spark.read.parquet(publish(df, name))
+        counts.append((name, written.count(), spark.read.parquet(publish(rejected, f"{name}_rejects")).count()))
 
     write(fams, "license_families", fam_loaded.where(F.col("reason").isNotNull()))
     write(lic, "licenses", outcomes.where(F.col("action") == "reject"))
@@ -98,7 +124,7 @@ def catalog_full_reload(spark: SparkSession, root: str, run_ts=None) -> DataFram
 
     rows = inputs.stored(batch_rows(spark, root), "batch")
     rejected = D.upsert_outcomes(rows).where(F.col("action") == "reject")
-    write(D.merge_catalog(rows, None, run_ts), "docs", rejected, partition_by=["repo_label"])
+    write(D.merge_catalog(rows, None, run_ts), "docs", rejected)
     return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_rejected bigint")
 
 
@@ -118,15 +144,9 @@ def apply_delivery(
         D.file_rows(inputs.verdicts(spark, root, files=files))
     )
     rows = inputs.stored(rows, "delivery")
-    published = read_latest(spark, table)
-    runs = rows.where("refusal is null").select("pid", F.lit(run).alias("first_run"), F.lit(run).alias("last_run"))
-    if published is not None:
-        runs = runs.unionByName(published.select("pid", "first_run", "last_run"))
-    runs = runs.groupBy("pid").agg(F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"))
-    merged = D.merge_catalog(rows, published, _now()).join(runs, "pid")
-    path = publish(merged, table, partition_by=["repo_label"])
+    published = read_buckets(spark, table)
     publish(D.upsert_outcomes(rows, published).where("action = 'reject'"), f"{table}_rejects")
-    return spark.read.parquet(path)
+    return merge_documents(rows, table, _now(), run)
 
 
 def catalog_export(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
@@ -179,7 +199,7 @@ def metadata_refresh(
 
 def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=None) -> DataFrame:
     """Harvested files applied as ``k`` consecutive file-id ranges of near-equal size, each upserted into the
-    snapshot the previous ones left and written as a new snapshot (which also cuts the lineage).  Each batch reads
+    catalogue that the previous ones left.  Each batch reads
     only its own range of raw rows (the range filter reaches the Parquet scan)."""
     run_ts = run_ts or _now()
     raw = inputs.table(spark, root, "article_files")
@@ -187,7 +207,7 @@ def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=No
         F.percentile_approx("file_id", [i / k for i in range(1, k)], 100000).alias("b")
     ).first()["b"] if k > 1 else []
     edges = [None] + sorted(set(bounds)) + [None]
-    snapshot = None
+    table = f"docs_incremental/{new_run_id()}"
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
@@ -195,8 +215,7 @@ def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=No
         if hi is not None:
             cond = cond & (F.col("file_id") <= F.lit(hi))
         rows = inputs.stored(D.file_rows(inputs.verdicts(spark, root, files=raw.where(cond))), "batch")
-        merged = D.merge_catalog(rows, snapshot, run_ts)
-        snapshot = spark.read.parquet(publish(merged, "docs_incremental", partition_by=["repo_label"]))
+        snapshot = merge_documents(rows, table, run_ts)
     return snapshot.select(
         "pid", "repo_label", "dtd_id", "content", "kx", F.col("row_ref").alias("last_file_id")
     )

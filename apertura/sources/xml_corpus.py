@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apertura.sources.folder_files import list_files, with_contents
+
 SCAN_COLUMNS = ["file_id", "kind", "folder", "file_name", "pid", "modified_at", "length", "text", "is_empty"]
 
 
@@ -58,41 +60,10 @@ def xml_corpus_scan(files: DataFrame) -> DataFrame:
     return scan_files(files).dropDuplicates(["file_id"])
 
 
-def _normal_path(path: Column) -> Column:
-    """``scheme:/path`` whatever number of slashes follows the scheme, so listings and scans compare equal."""
-    return F.regexp_replace(path, r"^([A-Za-z][A-Za-z0-9+.-]*):/+", "$1:/")
-
-
 def read_xml_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Harvested files under ``root`` (any depth) as ``(file_id, path, modified_at, length, content)``.
-
-    The file id is a 64-bit hash of the path and modification time.  Spark's scans skip zero-byte files, so those
-    are taken from the listing Spark already holds for the scan (``inputFiles``) and given empty content, with
-    their modification time from the file system."""
-    found = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(_normal_path(F.col("path")).alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
-    )
-    listed = spark.createDataFrame([(p,) for p in found.inputFiles()], "path string").select(
-        _normal_path(F.col("path")).alias("path")
-    )
-    missing = [r.path for r in listed.join(found.select("path"), "path", "left_anti").collect()]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    empty_rows = []
-    for p in missing:
-        jpath = jvm.org.apache.hadoop.fs.Path(p)
-        status = jpath.getFileSystem(conf).getFileStatus(jpath)
-        empty_rows.append((p, status.getModificationTime(), status.getLen()))
-    empty = spark.createDataFrame(empty_rows, "path string, mtime bigint, length bigint").select(
-        "path",
-        F.timestamp_millis("mtime").alias("modified_at"),
-        "length",
-        F.lit(b"").cast("binary").alias("content"),
-    )
-    both = found.unionByName(empty)
-    return both.select(
+    """Harvested files under ``root`` (any depth, empty ones included) as ``(file_id, path, modified_at, length, content)``.
+
+    The file id is a 64-bit hash of the path and modification time."""
+    return with_contents(list_files(spark, root), root).select(
         F.xxhash64("path", "modified_at").alias("file_id"), "path", "modified_at", "length", "content"
     )
