@@ -100,8 +100,11 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row with the columns of ``docs`` for each use of a document, range-sorted by position in
     training.  A document used in part ends after the words taken, and ``n_chars``, if there is such a column, follows."""
     plan = mix_plan(docs, **options).select(F.col("doc_id").alias("of"), F.col("size"), F.inline("uses"))
-    text = F.when(F.col("words") < F.col("size"), first_words(F.col("text"), F.col("words").cast("int"))).otherwise(F.col("text"))
-    mixed = docs.join(plan, docs["doc_id"].eqNullSafe(plan["of"])).withColumn("text", text)
+    # the documents' own columns travel packed, so that none can be taken for one of the plan's
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.when(F.col("words") < F.col("size"), first_words(F.col("row.text"), F.col("words").cast("int"))).otherwise(F.col("row.text"))
+    mixed = rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("of"))).repartitionByRange("position", "of").sortWithinPartitions("position", "of")
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").select(docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

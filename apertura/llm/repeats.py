@@ -341,9 +341,8 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     removed stretch cuts stay whole in ``text``.  ``doc_id`` is a number that tells documents apart: equal rows with the
     same id are one document and aren't repeats of each other, and rows without id stay whole.  A null text counts as empty.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.struct(F.lit(0).alias("_"), *(docs[c] for c in others)).alias("others"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(0).alias("none")]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*others).alias("others"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // SHARD_BYTES).bit_length())
     known = texts.where("doc_id is not null")

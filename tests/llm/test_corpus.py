@@ -101,11 +101,50 @@ def test_packing_places_every_word_once(docs, rows):
     total = found.groupby("doc_id").length.sum()
     assert total.to_dict() == {d: len((t or "").split()) for d, t, *_ in rows}
     full = found[found.length > 0]
+    assert (full.groupby("bin").doc_id.nunique() == full.groupby("bin").size()).all()
     for _, pieces in full.groupby("bin"):
         pieces = pieces.sort_values("position")
         assert pieces.position.tolist() == [0, *np.cumsum(pieces.length)[:-1]] and pieces.length.sum() <= pieces.capacity.iloc[0]
     bins = full.groupby("bin").agg(n=("length", "sum"), capacity=("capacity", "first"))
-    assert bins.n.sum() > 0.95 * bins.capacity.sum()
+    assert bins.n.sum() > 0.9 * bins.capacity.sum() and bins.capacity.nunique() > 1
+
+
+def test_packing_costs_little_more_than_the_best_way():
+    def best(rest, bins):
+        if not rest:
+            return sum(packing.cost(min(c for c in sizes if c >= b)) for b in bins)
+        grown = [bins[:i] + [b + rest[0]] + bins[i + 1 :] for i, b in enumerate(bins) if b + rest[0] <= sizes[-1]]
+        return min(best(rest[1:], g) for g in [*grown, [*bins, rest[0]]])
+
+    sizes, random_lengths = packing.CAPACITIES, random.Random(6)
+    paid = least = 0
+    for _ in range(60):
+        lengths = [random_lengths.choice([60, 200, 400, 500, 900, 1500, 3000]) for _ in range(7)]
+        bins, capacity = packing.best_fit(np.array(lengths))
+        paid += sum(packing.cost(c) for c in dict(zip(bins.tolist(), capacity.tolist())).values())
+        least += best(lengths, [])
+    assert paid <= 1.05 * least
+
+
+def test_sequences_keep_the_order_and_part_copies(spark):
+    rows = [(i // 2, 40, i) for i in range(6000)] + [(9000, None, 0), (None, 5, 1)]  # neighbours are copies of each other
+    docs = spark.createDataFrame(rows, "doc_id long, length long, place long").repartition(6)
+    found = packing.pack(docs, length=F.col("length"), order=[F.col("place")])
+    assert [tuple(r) for r in found.where("doc_id = 9000").collect()] == [(9000, 0, 0, None, None, None)]
+    full = found.where("length > 0 and doc_id is not null").orderBy("bin", "position").toPandas()
+    assert not full.duplicated(["bin", "doc_id"]).any() and len(full) == 6000
+    assert np.corrcoef(np.arange(6000), full.doc_id)[0, 1] > 0.95
+
+
+def test_columns_named_like_the_operators_own(spark):
+    names = ["_", "words", "size", "position", "of", "row", "key", "code", "place", "starts", "bin", "n", "part", "text_"]
+    columns = [F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names]
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.sequence("id", F.col("id") + 30)).alias("text"),
+                                  F.lit("s").alias("source"), F.lit("en").alias("lang"), F.lit(1).cast("long").alias("n_chars"), *columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        assert docs.columns[5:] == names and docs.where(F.col("position") != F.concat(F.lit("position "), "doc_id")).isEmpty() and docs.count()
+    assert packing.pack(docs).count() >= docs.count()
 
 
 def test_scores_equal_a_plain_model(docs, rows):
@@ -185,8 +224,11 @@ def test_empty_tables(spark):
         assert result.collect() == []
 
 
-def test_the_pipeline_keeps_clean_documents(docs, spark):
+def test_the_pipeline_keeps_clean_documents(docs, spark, tmp_path):
     current = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         current = stage(spark, current, "").checkpoint()
         assert current.columns == docs.columns and current.count() > 20, name
+    current.write.parquet(path := str(tmp_path / "mixed"))
+    packed = corpus_pipeline.STAGES[-1][1](spark, spark.read.parquet(path), "").where("length > 0")
+    assert packed.groupBy("bin", "doc_id").count().where("count > 1").isEmpty() and packed.agg(F.count_distinct("doc_id")).first()[0] > 20
