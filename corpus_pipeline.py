@@ -1,14 +1,18 @@
 """From raw documents to packed training sequences.
 
-Every stage takes the documents that the one before it wrote and returns a DataFrame; all but the last keep the columns of
-``documents``.
+Every stage takes the documents that the one before it wrote as Parquet and returns a DataFrame; all but the last keep the columns
+of ``documents``.  A null text counts as empty.  Empty texts fall to the quality rules, and of repeated texts one stays; rows without
+doc_id can't be told apart and are kept by the stages that compare documents.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apertura.llm import mixture, near_duplicates, packing, quality, repeats
+from apertura.llm import mixture, near_duplicates, packing, quality, repeats, tokens
 from apertura.session import ship_package
 from apertura.sources.tables import publish
 
@@ -34,8 +38,14 @@ def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Assign documents to training sequences."""
-    return packing.pack(docs)
+    """Assign documents to training sequences of up to 4,096 tokens, in the order in which the mixture wrote them: by file, then by
+    row in the file.  Copies of a document never meet in a sequence."""
+    part = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).cast("long")
+    place = F.struct("doc_id", part.alias("part"), "_metadata.file_name", "_metadata.row_index").alias("place")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    measured = tokens.count_tokens(docs.select(place, "text"), vocabulary, key="place")
+    order = [F.col(c) for c in ("part", "file_name", "row_index")]
+    return packing.pack(measured.select("place.*", "n_tokens"), length=F.col("n_tokens"), order=order)
 
 
 STAGES = [
