@@ -8,7 +8,6 @@ pages that are copies of each other, or have no neighbour, are read by their mar
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -33,6 +32,17 @@ TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption figc
 #: Elements that run within a line of text; all others end the line.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby rb rp
     rt s samp small span strike strong sub sup time tt u var wbr""".split())
+#: Elements that may stand in a page's head; any other ends it.
+HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+#: Elements whose start ends an open paragraph.
+BLOCK = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul li dt dd""".split())
+_CELLS, _ROWS, _PARTS = {"td", "th"}, {"tr", "td", "th"}, {"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}
+#: Which open elements an element ends where the page leaves out their end tags, and how far out such ones are sought.
+ENDS = {**dict.fromkeys(BLOCK, ({"p"}, {"table", "td", "th", "caption", "button", "template", "object"})),
+        "li": ({"li", "p"}, {"ul", "ol", "menu"}), **dict.fromkeys(("dt", "dd"), ({"dt", "dd", "p"}, {"dl"})),
+        **dict.fromkeys(_CELLS, (_CELLS, {"table", "tr"})), "tr": (_ROWS, {"table"}),
+        **dict.fromkeys(("thead", "tbody", "tfoot"), (_PARTS, {"table"}))}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark surroundings.
 AROUND_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent
@@ -63,27 +73,48 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, str | None, int]] = [("", UNSURE, 0)]
+        self.plain = False  # whether the line has text outside marked inline elements
+        # open elements: name, place of their lines, number of the article element, whether an inline element marks the text
+        self.open: list[tuple[str, str | None, int, bool]] = [("", UNSURE, 0, False)]
         self.articles = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            tag, place, article = self.open[-1]
-            self.lines.append(Line(text, place, article, tag in TEXT))
+            tag, place, article, _ = next(x for x in reversed(self.open) if x[0] not in INLINE and x[1])
+            self.lines.append(Line(text, place if self.plain else SURROUNDINGS, article, tag in TEXT))
+        self.plain = False
+
+    def close(self, at: int | None = None) -> None:
+        """End the page, or the open elements from a place on."""
+        if at is None:
+            super().close()
+        elif any(x[0] not in INLINE and x[1] for x in self.open[at:]):
+            self.end_line()
+        if at:
+            del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INLINE:
-            if tag == "br":
-                self.parts.append(" ")
-            if tag in VOID or not attrs:
-                return
-        elif self.open[-1][1]:
+        if self.open[-1][0] == "head" and tag not in HEAD or tag == "body":
+            self.close(next((i for i, x in enumerate(self.open) if x[0] == "head"), len(self.open)))
+        ended, limits = ENDS.get(tag, ((), ()))
+        at = len(self.open)
+        for i in range(at - 1, 0, -1) if ended else ():
+            if self.open[i][0] in limits:
+                break
+            at = i if self.open[i][0] in ended else at
+        if at < len(self.open):
+            self.close(at)
+        if tag == "br":
+            self.parts.append(" ")
+        if tag in VOID and tag in INLINE or tag in INLINE and not attrs:
+            return
+        _, place, article, marked = self.open[-1]
+        if place and tag not in INLINE and tag not in HIDDEN:
             self.end_line()
         if tag in VOID:
             return
-        _, place, article = self.open[-1]
         if tag == "article":
             self.articles += 1
             article = self.articles
@@ -93,26 +124,29 @@ class _Lines(HTMLParser):
             # a main element is never part of a sidebar, so what seems to be one is a wrapper named after its layout
             place = TEASER if tag == "article" and place in (TEASER, SURROUNDINGS) else ARTICLE
         elif place in (ARTICLE, UNSURE, TEASER):
-            words = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD(v)}
-            if tag not in ("html", "body") and (tag in AROUND or words & AROUND_WORDS - ({"header"} if place != UNSURE else set()) or (tag == "header" and place == UNSURE)):
+            names = {k: {w.lower() for w in _WORD(v)} for k, v in attrs if k in ("class", "id", "role") and v}
+            if place == ARTICLE and not names.get("id", set()) <= AROUND_WORDS:
+                del names["id"]  # the anchor of a section, such as one on search results
+            telling = set().union(*names.values()) & AROUND_WORDS - ({"header"} if place != UNSURE else set())
+            if tag in INLINE:
+                marked = marked or bool(telling)
+            elif tag not in ("html", "body") and (tag in AROUND or telling or (tag == "header" and place == UNSURE)):
                 place = SURROUNDINGS
-        if tag in INLINE and place == self.open[-1][1]:
-            return
-        if tag in INLINE:
-            self.end_line()
-        self.open.append((tag, place, article))
+        self.open.append((tag, place, article, marked))
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if tag not in INLINE or at:
-            if self.open[-1][1]:
-                self.end_line()
-            if at:
-                del self.open[at:]
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
+        if at:
+            self.close(at)
+        elif tag not in INLINE and tag not in HIDDEN and self.open[-1][1]:
+            self.end_line()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close(len(self.open) - 1)
         if self.open[-1][1]:
             self.parts.append(data)
+            self.plain = self.plain or not self.open[-1][3] and bool(data.strip())
 
 
 def text_lines(html: str) -> list[Line]:
@@ -126,29 +160,39 @@ def text_lines(html: str) -> list[Line]:
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """Places in ``a`` of a longest common subsequence with ``b``.
 
-    Equal starts and ends are matched first; between them only lines found on both sides matter, and the subsequence is
-    a longest increasing run of their places in ``b``."""
+    Equal starts and ends are matched first.  Between them, a row of the usual table is one long integer, in which a 0 stands for
+    each place of ``b`` where the subsequence grows.  Only every so many rows are kept; those between are made again on the way
+    back."""
     start = len(commonprefix([a, b]))
     end = len(commonprefix([a[start:][::-1], b[start:][::-1]]))
-    places = defaultdict(list)
-    for j in range(len(b) - end - 1, start - 1, -1):
-        places[b[j]].append(j)
-    tails: list[int] = []
-    links: list[tuple] = []
-    for i in range(start, len(a) - end):
-        for j in places.get(a[i], ()):
-            k = bisect_left(tails, j)
-            link = (i, links[k - 1] if k else None)
-            if k == len(tails):
-                tails.append(j)
-                links.append(link)
-            else:
-                tails[k], links[k] = j, link
     found = {*range(start), *range(len(a) - end, len(a))}
-    link = links[-1] if links else None
-    while link:
-        found.add(link[0])
-        link = link[1]
+    there = b[start : len(b) - end]
+    places: dict[str, int] = defaultdict(int)
+    for j, line in enumerate(there):
+        places[line] |= 1 << j
+    own = [i for i in range(start, len(a) - end) if a[i] in places]
+    every, full = int(len(own) ** 0.5) + 1, (1 << len(there)) - 1
+
+    def rows(row: int, lines: list[int]) -> Iterator[int]:
+        for i in lines:
+            yield row
+            same = row & places[a[i]]
+            row = (row + same | row - same) & full
+        yield row
+
+    kept = [row for n, row in enumerate(rows(full, own)) if n % every == 0]
+    j = len(there) - 1
+    for n in range(len(kept) - 1, -1, -1):
+        part = own[n * every : (n + 1) * every]
+        table = list(rows(kept[n], part))
+        for i, before, row in zip(reversed(part), table[-2::-1], table[:0:-1]):
+            # the last place up to j where the subsequence grows
+            j = (~row & (1 << j + 1) - 1).bit_length() - 1
+            if j < 0:
+                return found
+            if before >> j & 1:
+                found.add(i)
+                j -= 1
     return found
 
 

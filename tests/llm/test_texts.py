@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -136,3 +137,29 @@ def test_shared_lines_are_a_longest_common_subsequence():
             for j in range(len(b)):
                 best[i + 1][j + 1] = best[i][j] + 1 if a[i] == b[j] else max(best[i][j + 1], best[i + 1][j])
         assert len(pages.shared_lines(a, b)) == best[-1][-1]
+
+
+def test_left_out_end_tags_lose_no_text():
+    # made-up pages that leave out end tags which HTML doesn't ask for
+    text = lambda html: pages.main_text(pages.text_lines(html))
+    assert text("<head><title>T</title><meta charset=utf-8><p>One<p>Two") == "One\n\nTwo"
+    assert text("<head><script>x</script>Plain") == "Plain"
+    assert text("<p>One<p class=ad>Buy<p>Two<div>Three</div>") == "One\n\nTwo\n\nThree"
+    assert text("<ul><li>One<ul><li class=ad>Buy</ul><li class=ad>Buy<li>Two</ul><p>Three") == "One\n\nTwo\n\nThree"
+    assert text("<table><tr><td class=ad>Buy<td>One<tr><th>Two</table><dl><dt class=ad>Buy<dd>Three</dl>") == "One\n\nTwo\n\nThree"
+
+
+def test_marks_inside_sentences_and_anchors_keep_text():
+    text = lambda html: pages.main_text(pages.text_lines(html))
+    assert text('<p>See <a class="related">this study</a> for more</p><p><a class="share">Share</a></p>') == "See this study for more"
+    assert text("<p>One <svg><path/></svg>line<script>x</script> here</p>") == "One line here"
+    page = "<article><p>Intro</p><section id='search-results'><p>Found</p></section><div id='comments'><p>Nice</p></div></article>"
+    assert text(page) == "Intro\n\nFound"
+
+
+def test_repeated_lines_are_aligned_in_little_time():
+    random.seed(7)
+    a, b = ([random.choice(("yes", "no", "maybe")) for _ in range(12_000)] for _ in range(2))
+    start = time.monotonic()
+    assert len(pages.shared_lines(a, b)) > 8000
+    assert time.monotonic() - start < 10
