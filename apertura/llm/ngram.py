@@ -102,6 +102,7 @@ class Shards:
 
     def __init__(self, folder: str, bits: int, values: dict[str, type]):
         self.folder, self.bits, self.values = folder, bits, values
+        self.written = 0  # bit s is set if shard s has keys
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(keys.size, np.int64)
@@ -147,9 +148,9 @@ class Shards:
             np.save(f, column)
         os.replace(own, f"{self.folder}/{shard}.{name}.npy")
 
-    def _open(self, shard: int, name: str) -> np.ndarray | None:
-        path = f"{self.folder}/{shard}.{name}.npy"
-        return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    def _open(self, shard: int, name: str) -> np.ndarray:
+        """Fails if the file isn't there: a worker that doesn't see the shared folder must not take all n-grams for new."""
+        return np.load(f"{self.folder}/{shard}.{name}.npy", mmap_mode="r")
 
     def look_up(self, keys: np.ndarray, *names: str) -> list[np.ndarray]:
         """The named values of each key, 0 where there is none."""
@@ -157,9 +158,9 @@ class Shards:
         out = [np.zeros(distinct.size) for _ in names]
         shards, first = np.unique(self.of(distinct), return_index=True)
         for shard, a, b in zip(shards.tolist(), first, np.r_[first[1:], distinct.size]):
-            stored = self._open(shard, "key")
-            if stored is None or not stored.size:
+            if not self.written >> shard & 1:
                 continue
+            stored = self._open(shard, "key")
             at = np.minimum(np.searchsorted(stored, distinct[a:b]), stored.size - 1)
             hit = np.flatnonzero(stored[at] == distinct[a:b])
             for column, name in zip(out, names):
@@ -252,7 +253,7 @@ def _gather(docs: DataFrame, shards: Shards, parts, sums: str) -> DataFrame:
     def store(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, *rest = shards.write(key[0].as_py(), pa.Table.from_batches(batches))
         n = np.round(rest[0]) if rest else first
-        totals = [float(first.sum()), float(first.size), float(n.sum()), *(float((n == i).sum()) for i in range(1, 5))]
+        totals = [float(key[0].as_py()), float(first.sum()), float(first.size), float(n.sum()), *(float((n == i).sum()) for i in range(1, 5))]
         yield pa.RecordBatch.from_arrays([pa.array([t]) for t in totals], sums.replace(" double", "").split(", "))
 
     return docs.select("text").mapInArrow(scatter, shards.schema()).groupBy("shard").applyInArrow(store, sums)
@@ -266,11 +267,13 @@ def train(docs: DataFrame, order: int = 2) -> Model:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // SHARD_BYTES).bit_length())
     folder = model_folder(docs.sparkSession)
-    sums = "total double, size double, of double, n1 double, n2 double, n3 double, n4 double"
+    sums = "shard double, total double, size double, of double, n1 double, n2 double, n3 double, n4 double"
 
-    def add_up(found: DataFrame) -> list[float]:
+    def add_up(found: DataFrame, shards: Shards) -> list[float]:
         with _short_lived_shuffles(docs.sparkSession):
-            return [x or 0 for x in found.agg(*[F.sum(c) for c in found.columns]).first()]
+            written, *totals = found.agg(F.collect_list("shard"), *[F.sum(c) for c in found.columns[1:]]).first()
+        shards.written = sum(1 << int(s) for s in written)
+        return [x or 0 for x in totals]
 
     def longest(text: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
         keys = text.gram(order)[text.has(order)]
@@ -296,13 +299,13 @@ def train(docs: DataFrame, order: int = 2) -> Model:
         return parts
 
     grams = [Shards(f"{folder}/{order}", bits, {"count": np.uint32})]
-    found = add_up(_gather(docs, grams[0], longest, sums))
+    found = add_up(_gather(docs, grams[0], longest, sums), grams[0])
     by = [discounts(found[3:])]
     for n in range(order - 1, 0, -1):
         real = np.float64 if n == 1 else np.float32
         values = {"count": np.float64 if n == 1 else np.uint32, "neighbours": real, "mass": real} | ({"total": real} if n + 1 < order else {})
         grams.insert(0, Shards(f"{folder}/{n}", bits, values))
-        found = add_up(_gather(docs, grams[0], shorter(n, grams[1], by[0], values), sums))
+        found = add_up(_gather(docs, grams[0], shorter(n, grams[1], by[0], values), sums), grams[0])
         by.insert(0, discounts(found[3:]))
     total, types, continuations, *counts = found
     # the start of texts is stored like a word, but is no token: every text has one start and one end

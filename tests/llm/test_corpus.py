@@ -205,6 +205,14 @@ def test_scrambled_word_pairs_score_lower_with_longer_contexts(spark):
     assert score[4] < score[0] - 0.1
 
 
+def test_a_model_without_its_files_gives_no_scores(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    model = ngram.train(docs)
+    model.grams[0].folder += "-elsewhere"
+    with pytest.raises(Exception, match="No such file"):
+        ngram.score(docs, model).collect()
+
+
 def test_nearest_codes(spark):
     random.seed(4)
     codes = [(i, random.getrandbits(64) - 2**63) for i in range(300)] + [(300 + i, 5) for i in range(30)] + [(900, None), (None, 5)]
