@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from apertura.llm import graph, hamming_search, mixture, near_duplicates, ngram, packing, quality, repeats
+from apertura.llm import hamming_search, mixture, near_duplicates, ngram, packing, quality, repeats
+from apertura.operators.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -75,7 +76,7 @@ def test_components_of_a_long_chain(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
     links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(500, 501), (7, 7), (None, 3)], "a long, b long")
-    found = {r.node: r.component for r in graph.components(links).collect()}
+    found = {r.node: r.component for r in components(links).collect()}
     assert found == {**{i: 0 for i in range(1, 200)}, 501: 500}
 
 
