@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apertura.operators.dims import small
 from apertura.operators.doctype import doctype_split
 from apertura.operators.harvest import distinct_files, file_verdicts, harvest_docs, harvest_metadata, spread
 from apertura.operators.repositories import repositories_candidates, repositories_from
@@ -137,7 +138,8 @@ def article_metadata(spark: SparkSession, root: str, group: int = 1) -> DataFram
 def with_body_values(spark: SparkSession, root: str, docs: DataFrame, **values) -> DataFrame:
     """``docs`` of ``article_metadata`` with columns computed from each document's XML ``body``.  They are computed where the
     files are read, so that only the values travel, not the articles."""
-    files = doctype_split(scan_files(spread(table(spark, root, "article_files"))))
+    wanted = small(docs.select(F.col("last_file_id").alias("file_id")))  # only these files are parsed
+    files = doctype_split(scan_files(spread(table(spark, root, "article_files").join(wanted, "file_id", "left_semi"))))
     found = files.select(F.col("file_id").alias("last_file_id"), *[c.alias(n) for n, c in values.items()])
     return docs.join(found.dropDuplicates(["last_file_id"]), "last_file_id")
 

@@ -341,16 +341,22 @@ def corpus_size_by_repository(spark: SparkSession, root: str) -> DataFrame:
 DOI_PATH = '/article/front/article-meta/article-id[@pub-id-type="doi"]/text()'
 
 
-def approx_distinct_dois(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct DOIs per repository over all accepted files (HyperLogLog++, relative error ``rsd``)."""
+def accepted_file_dois(spark: SparkSession, root: str) -> DataFrame:
+    """``repo_label``, ``file_id``, ``modified_at``, ``length`` and ``doi`` of all accepted files, whatever their schema; NULL without
+    one.  Copies of a file stay."""
     files = resolved_files(
         inputs.table(spark, root, "article_files"), inputs.repositories(spark, root), inputs.table(spark, root, "dtd_registry")
     ).where("_pre is null and repo_label is not null and dtd_status <> 'unknown'")
     # a malformed body has no values at all: one parse finds the DOI and tells whether the file is accepted
-    found = files.select("repo_label", path_values(DOI_PATH)(F.col("body")).alias("found")).where("found is not null")
-    dois = found.select("repo_label", F.lower(F.trim(F.try_element_at("found", F.lit(1)))).alias("doi"))
-    return dois.groupBy("repo_label").agg(
-        F.approx_count_distinct(F.when(F.col("doi") != "", F.col("doi")), rsd).cast("double").alias("approx_dois")
+    narrow = ["repo_label", "file_id", "modified_at", "length"]
+    found = files.select(*narrow, path_values(DOI_PATH)(F.col("body")).alias("found")).where("found is not null")
+    return found.select(*narrow, F.expr("nullif(lower(trim(try_element_at(found, 1))), '')").alias("doi"))
+
+
+def approx_distinct_dois(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct DOIs per repository over all accepted files (HyperLogLog++, relative error ``rsd``)."""
+    return accepted_file_dois(spark, root).groupBy("repo_label").agg(
+        F.approx_count_distinct("doi", rsd).cast("double").alias("approx_dois")
     )
 
 
