@@ -78,31 +78,31 @@ def test_licence_links(spark):
 
 
 def test_issn_normalisation_and_check_digit(spark):
-    rows = [(" 0100-0683 ",), ("01000683",), ("2434-561x",), ("2434-5619",), ("1234",), (None,)]
+    rows = [(" 4321-7656 ",), ("43217656",), ("2434-561x",), ("2434-5619",), ("1234",), (None,)]
     df = spark.createDataFrame(rows, "jou_id string").select(normalise_issn(F.col("jou_id")).alias("i"))
     got = [(r.i, r.v) for r in df.select("i", issn_is_valid(F.col("i")).alias("v")).collect()]
-    assert got == [("0100-0683", True), ("0100-0683", True), ("2434-561X", True), ("2434-5619", False),
+    assert got == [("4321-7656", True), ("4321-7656", True), ("2434-561X", True), ("2434-5619", False),
                    ("1234", False), (None, False)]
     jd = spark.createDataFrame(
-        [(1, "0100-0683", "by/4.0", "A"), (2, "01000683", "#N/A", "B"), (3, "0001-0002", "", "C"), (4, "0001-0002", None, "D")],
+        [(1, "4321-7656", "by/4.0", "A"), (2, "43217656", "#N/A", "B"), (3, "0001-0002", "", "C"), (4, "0001-0002", None, "D")],
         "line_no bigint, jou_id string, jou_dftLicense string, jou_name string",
     )
     out = {r.issn: (r.default_licence, r.jou_name, r.n_lines, r.conflicting) for r in journal_defaults_load(jd).collect()}
-    assert out == {"0100-0683": (None, "B", 2, True), "0001-0002": (None, "D", 2, False)}
+    assert out == {"4321-7656": (None, "B", 2, True), "0001-0002": (None, "D", 2, False)}
 
 
 def test_effective_licence_order(spark):
     from apertura.operators.licensing import effective_licences
 
     docs = spark.createDataFrame([
-        ("a", "sci-1", {"license_url": "http://x/licenses/by/4.0/", "issn_print": "0100-0683"}, None),
-        ("b", "sci-1", {"license_url": "", "issn_print": " 0100-0683 "}, None),
+        ("a", "sci-1", {"license_url": "http://x/licenses/by/4.0/", "issn_print": "4321-7656"}, None),
+        ("b", "sci-1", {"license_url": "", "issn_print": " 4321-7656 "}, None),
         ("c", "sci-1", {"license_url": ""}, None),
         ("d", "lex:br", None, {"license": " BY/4.0 ", "license_mode": "Explicit"}),
         ("e", "lex:br", None, {"license": "by/4.0", "license_mode": "implicit"}),
         ("f", "lex:fr", None, {"license": "", "license_mode": "explicit"}),
     ], "pid string, repo_label string, kx map<string,string>, info map<string,string>")
-    journals = spark.createDataFrame([("0100-0683", "by-nc/4.0")], "issn string, default_licence string")
+    journals = spark.createDataFrame([("4321-7656", "by-nc/4.0")], "issn string, default_licence string")
     repos = spark.createDataFrame([
         ("lex:br", {"dft_license": "impliedLicense-BR"}, "law"), ("lex:fr", {"dft_license": " "}, "law"),
         ("sci-1", {"dft_license": "x"}, "sci"),
