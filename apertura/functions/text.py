@@ -1,7 +1,10 @@
-"""Column expressions for licence names and links."""
+"""Column expressions for licence names and links, and the words of a text."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +37,11 @@ def implied_licence(name: Column) -> Column:
 
 def blank_is_null(col: Column) -> Column:
     return F.when(F.trim(col) != "", col)
+
+
+_WORD = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+
+
+def word_runs(text: str) -> list[str]:
+    """The runs of letters, marks and digits of a text in order, in lower case and composed."""
+    return [unicodedata.normalize("NFC", w.lower()) for w in _WORD.findall(text)]

@@ -58,16 +58,17 @@ def file_verdicts(
     repositories: DataFrame | None,
     dtds: DataFrame,
     rules: list[Rule] | None,
+    locate: bool = False,
 ) -> DataFrame:
     """One row per input row: scan columns, ``doctype``, ``body``, ``dtd_id``, ``dtd_status``, ``repo_label``,
     ``reason`` (quarantine), ``refusal`` (quarantine reason, else 'repository' or 'dtd'), ``accepted`` and ``kx``
-    (the metadata map of every well-formed file).
+    (the metadata map of every well-formed file); with ``locate`` also ``elements``, where abstract and licence stand.
 
     ``rules`` None checks well-formedness only; ``repositories`` None skips the repository lookup."""
     resolved = resolved_files(files, repositories, dtds)
     # rules are evaluated on every well-formed file with a resolved DTD, whatever its repository
     wanted = F.col("_pre").isNull() & (F.col("dtd_status") == "resolved") if rules else F.lit(False)
-    check = document_check(rules)
+    check = document_check(rules, locate)
     checked = resolved.withColumn(
         "_check",
         check(F.when(F.col("_pre").isNull(), F.col("body")), F.when(wanted, F.col("dtd_id")).cast("int")),
@@ -82,7 +83,10 @@ def file_verdicts(
     out = out.withColumn("refusal", refusal).withColumn("accepted", F.col("refusal").isNull())
     out = out.withColumn("kx", F.when(F.col("reason").isNull(), F.col("_check.kx"))).withColumn(
         "_kx_lines", F.col("_check.kx_lines")
-    ).drop("_pre", "_check")
+    )
+    if locate:
+        out = out.withColumn("elements", F.col("_check.elements"))
+    out = out.drop("_pre", "_check")
     ok = F.col("reason").isNull() & (F.col("dtd_status") == "resolved")
     return builtin_rule_values(out, rules, "body", "dtd_id", ok, lines="_kx_lines").drop("_kx_lines")
 

@@ -6,14 +6,12 @@ too, so only sets that meet in such a word are compared, and common words bring
 
 from __future__ import annotations
 
-import unicodedata
-
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apertura.functions.text import word_runs
 from apertura.operators.components import components
 from apertura.session import checkpointed
 
@@ -26,9 +24,7 @@ def word_set(text: F.Column) -> F.Column:
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
     def words(column: pa.Array) -> pa.Array:
-        find = regex.compile(r"[\p{L}\p{M}\p{Nd}]+").findall
-        compose = lambda word: unicodedata.normalize("NFC", word.lower())
-        return pa.array([sorted({compose(w) for w in find(t or "")}) for t in column.to_pylist()], pa.list_(pa.string()))
+        return pa.array([sorted(set(word_runs(t or ""))) for t in column.to_pylist()], pa.list_(pa.string()))
 
     return words(text)
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apertura.operators import docs as D
+from apertura.operators.refresh import DIGESTS, affected_by, changed_keys, refreshed_metadata, rule_digests
+from apertura.operators.rules import collect_rules
 from apertura.plans import inputs, loads
 from apertura.session import new_run_id
 from apertura.sources.buckets import merge_buckets, read_buckets
@@ -197,6 +199,26 @@ def metadata_refresh(
     return refreshed.select("pid", "kx", selected.alias("refreshed"))
 
 
+def metadata_and_rules(spark: SparkSession, root: str, group: int, changed: int):
+    """Stored metadata of the harvested documents, the digests of the rules of ``group`` that gave them, and a changed rule set: with the
+    rules of ``changed``, which replace those of ``group`` for keys that both define."""
+    rules = inputs.rules(spark, root)
+    old, new = collect_rules(rules, group), collect_rules(rules, changed)
+    redefined = {r.jkey for r in new}
+    return inputs.article_metadata(spark, root, group), rule_digests(old), [r for r in old if r.jkey not in redefined] + new
+
+
+def metadata_rule_update(spark: SparkSession, root: str, group: int = 1, changed: int = 2) -> DataFrame:
+    """Stored metadata after the rules of ``changed`` joined those of ``group``, and whether a document had to be read again for it.
+
+    Writes the new metadata, and the digests of the rules behind them, from which the next change starts."""
+    docs, before, rules = metadata_and_rules(spark, root, group, changed)
+    new = refreshed_metadata(docs, inputs.table(spark, root, "article_files"), inputs.table(spark, root, "dtd_registry"), before, rules)
+    publish(spark.createDataFrame(rule_digests(rules), DIGESTS), "docs_metadata_rules")
+    written = spark.read.parquet(publish(new, "docs_metadata"))
+    return written.select("pid", "kx", affected_by(changed_keys(before, rules)).alias("read_again"))
+
+
 def docs_incremental_merge(spark: SparkSession, root: str, k: int = 4, run_ts=None) -> DataFrame:
     """Harvested files applied as ``k`` consecutive file-id ranges of near-equal size, each upserted into the
     catalogue that the previous ones left.  Each batch reads

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apertura.functions.xmlparse import cut_element
 from apertura.operators.dims import small
 from apertura.operators.doctype import doctype_split
 from apertura.operators.harvest import distinct_files, file_verdicts, harvest_docs, harvest_metadata, spread
@@ -99,6 +100,7 @@ def verdicts(
     group: int | None = 1,
     with_repositories: bool = True,
     files: DataFrame | None = None,
+    locate: bool = False,
 ) -> DataFrame:
     """Per-file verdicts over every row of ``article_files`` (copies included), or over ``files`` when given
     (a subset of its rows, such as one harvest batch)."""
@@ -108,6 +110,7 @@ def verdicts(
         repositories(spark, root) if with_repositories else None,
         table(spark, root, "dtd_registry"),
         rule_list,
+        locate,
     )
 
 
@@ -118,7 +121,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 FILE_COLUMNS = ["folder", "file_name", "pid", "modified_at", "length", "doctype", "dtd_id", "dtd_status", "repo_label",
-                "reason", "refusal", "accepted", "kx"]
+                "reason", "refusal", "accepted", "kx", "elements"]
 
 
 def file_records(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
@@ -126,7 +129,7 @@ def file_records(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
     neither parse nor shuffle an article."""
     return dimension(
         spark, root, f"file_records-{group}", ("article_files", "dtd_registry", "xpath_rules", "sci_repos", "law_repos"),
-        lambda: distinct_files(verdicts(spark, root, group), FILE_COLUMNS),
+        lambda: distinct_files(verdicts(spark, root, group, locate=True), FILE_COLUMNS),
     )
 
 
@@ -144,6 +147,16 @@ def with_body_values(spark: SparkSession, root: str, docs: DataFrame, **values)
     return docs.join(found.dropDuplicates(["last_file_id"]), "last_file_id")
 
 
+def with_element(spark: SparkSession, root: str, docs: DataFrame, kind: str) -> DataFrame:
+    """``docs`` of ``article_metadata`` with their first 'abstract' or 'license' element as an XML fragment in a column of that
+    name, NULL where there is none.  It is cut out of the text where it was found when the file was first read."""
+    spans = file_records(spark, root).select("file_id", F.col("elements")[kind].alias("span")).where("span is not null")
+    wanted = small(docs.select(F.col("last_file_id").alias("file_id")).join(spans, "file_id"))
+    files = doctype_split(scan_files(table(spark, root, "article_files")).join(wanted, "file_id"))
+    found = files.select(F.col("file_id").alias("last_file_id"), cut_element(F.col("body"), kind, F.col("span")).alias(kind))
+    return docs.join(found.dropDuplicates(["last_file_id"]), "last_file_id", "left")
+
+
 def harvest_catalog(spark: SparkSession, root: str, group: int = 1) -> DataFrame:
     """The documents catalogue of the harvested files: one row per pid with an accepted file."""
     return harvest_docs(verdicts(spark, root, group))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apertura.functions.text import BERNE_OBLIGATIONS, licence_from_url
-from apertura.functions.xmlparse import element_text, fragment, match_flags, path_values
+from apertura.functions.xmlparse import element_text, match_flags, path_values
 from apertura.operators import licensing as LZ
 from apertura.operators.dims import small
 from apertura.operators.docs import law_docs_ingest as law_docs_latest
@@ -35,14 +35,14 @@ def article_titles(spark: SparkSession, root: str) -> DataFrame:
 def research_abstracts(spark: SparkSession, root: str) -> DataFrame:
     """The first abstract element, as XML markup, of every catalogued research article."""
     docs = inputs.article_metadata(spark, root).where(kx("article_type") == "research-article")
-    docs = inputs.with_body_values(spark, root, docs, abstract=fragment("abstract")(F.col("body")))
+    docs = inputs.with_element(spark, root, docs, "abstract")
     return docs.select("pid", "repo_label", "abstract")
 
 
 def missing_license_text(spark: SparkSession, root: str) -> DataFrame:
     """The licence element of documents whose extracted licence link is empty, for a person to read."""
     docs = inputs.article_metadata(spark, root).where(kx("license_url") == "")
-    docs = inputs.with_body_values(spark, root, docs, license=fragment("license")(F.col("body")))
+    docs = inputs.with_element(spark, root, docs, "license")
     return docs.select("pid", "repo_label", "license")
 
 
@@ -125,22 +125,27 @@ def repository_default_licences(spark: SparkSession, root: str) -> DataFrame:
 
 def with_degree(spark: SparkSession, root: str, rows: DataFrame, licence: str = "licence") -> DataFrame:
     """``rows`` with the ``family`` of their licence ('unknown' without one) and ``family_degree``, how open it is."""
+    total = F.aggregate("degrees", F.lit(0), lambda acc, x: acc + x).cast("int")
+    return with_degrees(spark, root, rows, licence).withColumn("family_degree", total).drop("degrees")
+
+
+def with_degrees(spark: SparkSession, root: str, rows: DataFrame, licence: str = "licence") -> DataFrame:
+    """``rows`` with the ``family`` of their licence ('unknown' without one) and its ``degrees``: access, attribution, commercial
+    use, derivatives and share-alike, NULL without a family."""
     label, version = LZ.licence_keys(F.col(licence))
     lic = small(
         loads.licence_catalog(spark, root).select(
             F.col("id_label").alias("_label"),
             F.col("id_version").alias("_version"),
             F.col("family").alias("_family"),
-            F.aggregate("family_degrees", F.lit(0), lambda acc, x: acc + x).alias("_degree"),
+            F.col("family_degrees").alias("_degrees"),
         )
     )
     # the Berne fallback is not a catalogued licence
     rows = rows.withColumn("_label", F.when(F.col(licence) != "berne", label)).withColumn("_version", version)
     return rows.join(lic, ["_label", "_version"], "left").withColumn(
         "family", F.coalesce(F.col("_family"), F.lit("unknown"))
-    ).withColumn("family_degree", F.when(F.col("_family").isNotNull(), F.col("_degree")).cast("int")).drop(
-        "_label", "_version", "_family", "_degree"
-    )
+    ).withColumn("degrees", F.when(F.col("_family").isNotNull(), F.col("_degrees"))).drop("_label", "_version", "_family", "_degrees")
 
 
 def openness_profile(spark: SparkSession, root: str) -> DataFrame:

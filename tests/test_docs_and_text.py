@@ -120,12 +120,14 @@ def test_doctype_is_cut_after_characters_outside_the_basic_plane(spark):
     assert [(r.doctype, r.body) for r in row] == [("a b", "<!-- \U0001F600\U0001F600 --><t>a</t><!DOCTYPE c>"), (None, None), ("", "<t/>")]
 
 
-def test_a_fragment_keeps_carriage_returns():
-    import xml.etree.ElementTree as ET
+def test_a_fragment_keeps_carriage_returns(spark):
+    from pyspark.sql import functions as F
 
-    from apertura.functions.xmlparse import _serialise
+    from apertura.functions.xmlparse import cut_element, element_spans
 
-    assert _serialise(ET.fromstring("<t>a&#13;b</t>")) == "<t>a&#13;b</t>"
+    text = "<t><front><abstract>a&#13;b</abstract></front></t>"
+    span = F.struct(*[F.lit(v).alias(k) for k, v in dict(element_spans(text))["abstract"].items()])
+    assert spark.range(1).select(cut_element(F.lit(text), "abstract", span)).first()[0] == "<abstract>a&#13;b</abstract>"
 
 
 def test_licence_classifier_with_a_label_in_one_fold_only_and_without_labels(spark):
