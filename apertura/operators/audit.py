@@ -1,7 +1,7 @@
 """Catalogue constraints checked on candidate rows before anything is written.
 
-Each rule yields violation rows ``(table_name, constraint, column_name, source, row_ref, value)``; the audit is their union,
-so every rule is an independent filter or window over its candidates and nothing stops at the first violation.
+Each rule tells which rows violate it; nothing stops at the first violation.  All rules that look at one row at a time run in one pass
+over their table, and so do all that look for repeated values.
 """
 
 from __future__ import annotations
@@ -14,53 +14,65 @@ from apertura.operators.dims import small
 VIOLATION_COLUMNS = ["table_name", "constraint", "column_name", "source", "row_ref", "value"]
 
 
-def _violations(df: DataFrame, table: str, constraint: str, column: str, bad: Column, value: Column) -> DataFrame:
-    return df.where(bad).select(
-        F.lit(table).alias("table_name"),
+def violation(constraint: str, column: str, bad: Column, value: Column | None = None) -> Column:
+    """What a row violates, NULL if it keeps the rule."""
+    found = F.struct(
         F.lit(constraint).alias("constraint"),
         F.lit(column).alias("column_name"),
-        F.col("source"),
-        F.col("row_ref").cast("string").alias("row_ref"),
-        value.cast("string").alias("value"),
+        (F.col(column) if value is None else value).cast("string").alias("value"),
     )
+    return F.when(bad, found)
 
 
-def not_null(df, table, column, blank_counts: bool = True):
-    c = F.col(column)
-    bad = c.isNull() | (F.trim(c) == "") if blank_counts else c.isNull()
-    return _violations(df, table, "not_null", column, bad, c)
+def filled(column: str) -> Column:
+    return violation("not_null", column, F.col(column).isNull() | (F.trim(F.col(column)) == ""))
 
 
-def max_length(df, table, column, n):
-    c = F.col(column)
-    return _violations(df, table, "length", column, F.length(c) > n, c)
+def not_null(column: str) -> Column:
+    return violation("not_null", column, F.col(column).isNull())
 
 
-def unique(df, table, column, order="load_order"):
-    """Every row after the first with a value already seen; a NULL value is never a duplicate."""
-    w = Window.partitionBy(column).orderBy(order)
-    ranked = df.where(F.col(column).isNotNull()).withColumn("_n", F.row_number().over(w))
-    return _violations(ranked, table, "unique", column, F.col("_n") > 1, F.col(column))
+def at_most(column: str, length: int) -> Column:
+    return violation("length", column, F.length(column) > length)
 
 
-def foreign_key(df, table, column, keys: DataFrame, blank_ok: bool = False):
-    """Rows whose value is not among ``keys`` (a one-column DataFrame of allowed values)."""
-    allowed = small(keys.toDF("_key").distinct())
-    joined = df.join(allowed, df[column] == allowed["_key"], "left")
-    bad = F.col("_key").isNull() & F.col(column).isNotNull()
-    if blank_ok:
-        bad = bad & (F.trim(F.col(column)) != "")
-    return _violations(joined, table, "foreign_key", column, bad, F.col(column))
+def known(column: str) -> Column:
+    """The value must be a key that ``with_keys`` found; a NULL refers to nothing."""
+    return violation("foreign_key", column, F.col(column).isNotNull() & F.col(f"_{column}_key").isNull())
 
 
-def held_by_other_name(df, table):
+def with_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``df`` and, for the rule ``known``, the key among ``keys`` (one column) that ``column`` names."""
+    allowed = small(keys.toDF(f"_{column}_key").distinct())
+    return df.join(allowed, df[column] == allowed[f"_{column}_key"], "left")
+
+
+def violations(df: DataFrame, table: str, *rules: Column) -> DataFrame:
+    """Every rule that each row violates, in one pass over the rows."""
+    each = F.explode(F.filter(F.array(*rules), lambda v: v.isNotNull())).alias("v")
+    found = df.select(F.lit(table).alias("table_name"), "source", F.col("row_ref").cast("string").alias("row_ref"), each)
+    return found.select("table_name", "v.constraint", "v.column_name", "source", "row_ref", "v.value")
+
+
+def repeated(df: DataFrame, table: str, *columns: str) -> DataFrame:
+    """Every row after the first with a value that its column already had; a NULL value never repeats another."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("text")) for c in columns]))
+    values = df.select("source", "row_ref", "load_order", cells.alias("cell")).where("cell.text is not null")
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("load_order"))
+    later = values.withColumn("place", place).where("place > 1")
+    return later.select(
+        F.lit(table).alias("table_name"), F.lit("unique").alias("constraint"), F.col("cell.name").alias("column_name"), "source",
+        F.col("row_ref").cast("string").alias("row_ref"), F.col("cell.text").alias("value"))
+
+
+def held_by_other_name(licences: DataFrame, table: str) -> DataFrame:
     """Licence lines whose (id_label, id_version) an earlier line of a different name already holds; a key with a NULL
     is held by nobody.  Some earlier name differs exactly if the smallest or the largest does."""
     w = Window.partitionBy("id_label", "id_version").orderBy("load_order").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = df.where(F.col("id_label").isNotNull() & F.col("id_version").isNotNull())
+    keyed = licences.where(F.col("id_label").isNotNull() & F.col("id_version").isNotNull())
     earlier = keyed.withColumn("_low", F.min("name").over(w)).withColumn("_high", F.max("name").over(w))
     bad = F.col("_low").isNotNull() & ~(F.col("name").eqNullSafe(F.col("_low")) & F.col("name").eqNullSafe(F.col("_high")))
-    return _violations(earlier, table, "unique", "id_label,id_version", bad, F.concat_ws(",", "id_label", "id_version"))
+    return violations(earlier, table, violation("unique", "id_label,id_version", bad, F.concat_ws(",", "id_label", "id_version")))
 
 
 def constraint_audit(
@@ -71,31 +83,21 @@ def constraint_audit(
     All have ``source`` (the input table).  ``repositories``: (row_ref, load_order, label, name, url, repo_wikidata_id); ``families``: (row_ref,
     load_order, name); ``licences``: (row_ref, load_order, id_label, id_version, name, family); ``docs``: (row_ref,
     pid, repo_label)."""
+    named = with_keys(licences, "family", families.select("name"))
+    # a blank family is none
+    family = F.when(F.trim("family") != "", known("family"))
     parts = [
-        not_null(repositories, "repositories", "label"),
-        max_length(repositories, "repositories", "label", 32),
-        not_null(repositories, "repositories", "name"),
-        not_null(repositories, "repositories", "url"),
-        max_length(repositories, "repositories", "url", 255),
-        max_length(repositories, "repositories", "repo_wikidata_id", 16),
-        unique(repositories, "repositories", "label"),
-        unique(repositories, "repositories", "name"),
-        unique(repositories, "repositories", "url"),
-        not_null(families, "license_families", "name"),
-        unique(families, "license_families", "name"),
-        not_null(licences, "licenses", "id_label", blank_counts=False),
-        not_null(licences, "licenses", "id_version", blank_counts=False),
-        not_null(licences, "licenses", "name", blank_counts=False),
-        max_length(licences, "licenses", "id_label", 32),
-        max_length(licences, "licenses", "id_version", 32),
-        max_length(licences, "licenses", "name", 64),
-        foreign_key(licences, "licenses", "family", families.select("name"), blank_ok=True),
+        violations(repositories, "repositories", filled("label"), at_most("label", 32), filled("name"), filled("url"), at_most("url", 255),
+                   at_most("repo_wikidata_id", 16)),
+        repeated(repositories, "repositories", "label", "name", "url"),
+        violations(families, "license_families", filled("name")),
+        repeated(families, "license_families", "name"),
+        violations(named, "licenses", not_null("id_label"), not_null("id_version"), not_null("name"), at_most("id_label", 32),
+                   at_most("id_version", 32), at_most("name", 64), family),
         held_by_other_name(licences, "licenses"),
-        not_null(docs, "docs", "pid"),
-        max_length(docs, "docs", "pid", 255),
-        foreign_key(docs, "docs", "repo_label", repositories.select("label")),
+        violations(with_keys(docs, "repo_label", repositories.select("label")), "docs", filled("pid"), at_most("pid", 255), known("repo_label")),
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
