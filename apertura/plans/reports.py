@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from apertura.functions.text import BERNE_OBLIGATIONS, licence_from_url
 from apertura.functions.xmlparse import element_text, match_flags, path_values
 from apertura.operators import licensing as LZ
+from apertura.operators.article_types import plain_title, titles_of_types
 from apertura.operators.dims import small
 from apertura.operators.docs import law_docs_ingest as law_docs_latest
 from apertura.operators.doctype import doctype_split
@@ -402,38 +403,29 @@ def licence_text_classifier(spark: SparkSession, root: str, folds: int = 5) -> D
     return licence_text_predictions(rows, folds)
 
 
-# Titles that mark a letter to the editor, in the corpus' three languages, compared after lower-casing,
-# collapsing white space and dropping a trailing "(revised)".
+# Titles that mark a letter to the editor in the corpus' three languages, known without any example.
 LETTER_TITLES = ["letter to the editor", "carta ao editor", "carta al editor"]
 
 
 def article_type_mislabels(spark: SparkSession, root: str) -> DataFrame:
-    """Articles whose declared type disagrees with what their content shows.
+    """Articles whose declared type disagrees with what their title shows.
 
-    A document whose title is a letter-to-the-editor title is a letter, whatever its declared type says (a NULL
-    declared type disagrees too).  Body length alone is weak evidence, so it is reported, not used to flag:
-    letters are short, which helps a reader judge a flag.  Output: pid, repository, declared and inferred type,
-    the evidence, and the body's text length."""
+    Titles such as "Letter to the editor" recur, and articles that share one nearly all have one type.  Which titles tell a type is
+    learned from the catalogue (see ``titles_of_types``), so that editorials, corrections and the like are found as well.  A missing
+    declared type disagrees too.  Output: pid, repository, declared and inferred type, the evidence ('title' for the letters' known
+    titles, 'recurring title' for learned ones), and the body's text length, which helps a reader to judge."""
     docs = inputs.article_metadata(spark, root).where(F.col("kx").isNotNull())
-    title = F.lower(F.trim(F.regexp_replace(kx("article_title"), r"\s+", " ")))
-    title = F.trim(F.regexp_replace(title, r"\(revised\)$", ""))
-    title = F.rtrim(title, F.lit(" .:;!"))
+    docs = docs.select("pid", "repo_label", "last_file_id", kx("article_type").alias("declared_type"), plain_title(kx("article_title")).alias("title"))
+    learned = small(titles_of_types(docs).withColumnRenamed("type", "_learned"))
+    letter = F.col("title").isin(*LETTER_TITLES)
+    judged = docs.join(learned, "title", "left").withColumns({
+        "inferred_type": F.when(letter, "letter").otherwise(F.col("_learned")),
+        "evidence": F.when(letter, "title").otherwise("recurring title"),
+    })
+    flagged = judged.where("inferred_type is not null and not inferred_type <=> declared_type")
     body_text = F.regexp_replace(F.regexp_extract(F.col("body"), r"(?s)<body>(.*)</body>", 1), r"<[^>]*>", "")
-    docs = inputs.with_body_values(spark, root, docs, body_chars=F.length(body_text))
-    declared = kx("article_type")
-    letter_title = title.isin(*LETTER_TITLES)
-    inferred = F.when(letter_title, F.lit("letter"))
-    flagged = docs.select(
-        "pid",
-        "repo_label",
-        declared.alias("declared_type"),
-        inferred.alias("inferred_type"),
-        F.when(letter_title, F.lit("title")).alias("evidence"),
-        "body_chars",
-    )
-    return flagged.where(
-        F.col("inferred_type").isNotNull() & ~F.coalesce(F.col("declared_type") == F.col("inferred_type"), F.lit(False))
-    )
+    flagged = inputs.with_body_values(spark, root, flagged, body_chars=F.length(body_text))
+    return flagged.select("pid", "repo_label", "declared_type", "inferred_type", "evidence", "body_chars")
 
 
 # Reference SQL (DuckDB dialect, over the raw tables registered as views under their names).
