@@ -25,8 +25,11 @@ def test_metadata_reports_read_no_article(spark, sf001):
 
 
 def test_each_file_is_parsed_once(spark, sf001):
-    for job in (reports.rule_hit_rates, reports.approx_distinct_dois, reports.research_abstracts, catalog.docs_change_set):
+    for job in (reports.rule_hit_rates, reports.approx_distinct_dois, catalog.docs_change_set):
         assert _plan(job(spark, sf001)).count("ArrowEvalPython") == 1, job.__name__
+    # elements are cut out at places that the stored file records name
+    for job in (reports.research_abstracts, reports.missing_license_text):
+        assert "ArrowEvalPython" not in _plan(job(spark, sf001)), job.__name__
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
