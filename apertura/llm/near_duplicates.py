@@ -37,7 +37,8 @@ def hamming_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
         balls = balls.where(F.col("part").bitwiseAND(F.col("mask")) == 0)
     balls = balls.select("a", "probe", "segment", F.col("part").bitwiseXOR(F.col("mask")).alias("part"))
     apart = F.bit_count(F.col("probe").bitwiseXOR(F.col("code")))
-    return balls.join(table, ["segment", "part"]).where((F.col("a") != F.col("id")) & (apart <= max_bits)).select(
+    # Spark takes an exploded table to be as small as its source, and would send the balls of a few MB of codes to every task
+    return balls.join(table.hint("merge"), ["segment", "part"]).where((F.col("a") != F.col("id")) & (apart <= max_bits)).select(
         "a", F.col("id").alias("b"))
 
 
