@@ -54,9 +54,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     prints = fingerprint(docs, shingle).checkpoint()
     codes = prints.groupBy("code").agg(F.min("doc_id").alias("id"))
     groups = components(hamming_links(codes, max_bits))
-    of_code = codes.join(groups, codes["id"] == groups["node"], "left").select(
+    # tables of fingerprints grow with the corpus, so none passes through the driver
+    of_code = codes.join(groups.hint("merge"), codes["id"] == groups["node"], "left").select(
         "code", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(of_code, "code").select("doc_id", "code", "component_id")
+    return prints.join(of_code.hint("merge"), "code").select("doc_id", "code", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

@@ -12,15 +12,15 @@ def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of each node to the smallest node among them and itself.
 
     The minimum is an aggregate that is joined back, not a window, so that Spark can split a node with very many
-    neighbours over several tasks."""
+    neighbours over several tasks.  It is shuffled even where it is small: the driver would build a broadcast in every round."""
     if larger_only:
         near = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        moved = near.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        moved = near.join(lowest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         near = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         lowest = near.groupBy("a").agg(F.min("b").alias("low"))
-        moved = near.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
+        moved = near.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
             lowest.select("a", F.col("low").alias("b")))
     return moved.where("a <> b").distinct()
 

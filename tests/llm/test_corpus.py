@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from apertura.llm import hamming_search, mixture, near_duplicates, ngram, packing, quality, repeats
-from apertura.operators.components import components
+from apertura.operators.components import _towards_smallest, components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -68,7 +68,6 @@ def test_near_duplicate_groups(docs, rows):
         changed, group = low != group, low
     found = near_duplicates.near_duplicate_groups(docs).collect()
     assert {r.doc_id: (r.code % 2**64, r.component_id) for r in found} == {d: (codes[d], group[d]) for d in codes}
-    kept = near_duplicates.drop_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
 
 
@@ -80,6 +79,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 200)}, 501: 500}
 
 
+def test_groups_of_near_duplicates_do_not_pass_through_the_driver(docs, spark):
+    links = spark.range(5).selectExpr("id as a", "id + 1 as b")
+    for table in (near_duplicates.near_duplicate_groups(docs), _towards_smallest(links, True), _towards_smallest(links, False)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mixture_meets_its_targets(docs):
     found = mixture.mix_plan(docs).toPandas()
     by_source = found.groupby("source", dropna=False).agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
