@@ -66,4 +66,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     Rows without doc_id can't be told apart and stay.
     """
     later = near_duplicate_groups(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later.hint("merge"), "doc_id", "left_anti").select(docs.columns)

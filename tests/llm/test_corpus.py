@@ -81,7 +81,8 @@ def test_components_of_a_long_chain(spark):
 
 def test_groups_of_near_duplicates_do_not_pass_through_the_driver(docs, spark):
     links = spark.range(5).selectExpr("id as a", "id + 1 as b")
-    for table in (near_duplicates.near_duplicate_groups(docs), _towards_smallest(links, True), _towards_smallest(links, False)):
+    kept = near_duplicates.drop_near_duplicates(docs)
+    for table in (near_duplicates.near_duplicate_groups(docs), kept, _towards_smallest(links, True), _towards_smallest(links, False)):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
