@@ -1,7 +1,8 @@
 """Which catalogued documents the references of articles cite.
 
-A reference cites a document if it holds the words of its DOI, or those of its title and its year.  Words are looked up, not texts:
-each DOI or title is filed under its rarest word, so a reference is compared only with the few that share such a word with it.
+A reference cites a document if it holds the words of its DOI, or those of its title and its year.  Stretches of a few words are
+looked up, not texts: each DOI or title is filed under its rarest stretch, so a reference is compared only with the few that share
+it.  Single words would not do: a language has only so many, and each stands in more titles as the catalogue grows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from apertura.session import checkpointed
 
 #: Words that a title needs at least: shorter ones turn up in references by chance.
 TITLE_WORDS = 5
+#: Words of a stretch by which DOIs and titles are looked up; shorter ones are looked up whole.
+WINDOW = 5
 
 
 def word_sequence(text: Column) -> Column:
@@ -45,15 +48,34 @@ def _names(docs: DataFrame) -> DataFrame:
     return first.groupBy("kind", "run", "year").agg(F.array_sort(F.collect_list("pid")).alias("pids"))
 
 
+def _windows(text: str, size: Column | int) -> Column:
+    """Hashes of all stretches of ``size`` neighbouring words of a text."""
+    words = F.split(text, " ")
+    last = F.size(words) - size + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, size), " "))))
+
+
+def _candidates(marked: DataFrame, runs: DataFrame) -> DataFrame:
+    """``mark`` and ``run`` for every run of words whose rarest stretch is in the ``text`` of that mark."""
+    sized = runs.select("run", F.least(F.size(F.split("run", " ")), F.lit(WINDOW)).alias("size"))
+    each = sized.select("run", "size", F.explode(_windows("run", F.col("size"))).alias("window"))
+    rarity = each.groupBy("size", "window").agg(F.count("*").alias("n"))
+    rarest = each.join(rarity, ["size", "window"]).groupBy("run").agg(F.min(F.struct("n", "size", "window")).alias("rarest"))
+    filed = rarest.select("run", "rarest.size", "rarest.window")
+    lengths = sorted(r[0] for r in sized.select("size").distinct().collect())  # WINDOW numbers at most
+    sought = F.array(*[F.struct(F.lit(n).alias("size"), _windows("text", n).alias("windows")) for n in lengths])
+    if not lengths:
+        return marked.join(filed, F.lit(False)).select("mark", "run")
+    words = marked.select("mark", F.inline(sought)).select("mark", "size", F.explode("windows").alias("window"))
+    return words.join(filed, ["size", "window"]).select("mark", "run").distinct()
+
+
 def _runs_in(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """``text`` and ``run`` for every run of words that a text holds.  Both inputs are distinct."""
-    each = runs.select("run", F.explode(F.array_distinct(F.split("run", " "))).alias("word"))
-    rarity = each.groupBy("word").agg(F.count("*").alias("n"))
-    filed = each.join(rarity, "word").groupBy("run").agg(F.min(F.struct("n", "word")).alias("rarest")).select("run", "rarest.word")
     # the hash only keeps long texts out of the shuffle; texts that share one are told apart by the comparison
     marked = texts.select("text", F.xxhash64("text").alias("mark"))
-    words = marked.select("mark", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    return words.join(filed, "word").select("mark", "run").distinct().join(marked, "mark").where(_holds("text", "run")).select("text", "run")
+    return _candidates(marked, runs).join(marked, "mark").where(_holds("text", "run")).select("text", "run")
 
 
 def cited_documents(references: DataFrame, docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apertura.functions.xmlparse import author_names, cut_element, element_spans, reference_words
 from apertura.operators.authorities import journals, public_bodies
-from apertura.operators.references import cited_documents
+from apertura.operators.references import _candidates, cited_documents
 from apertura.plans import publishing
 from apertura.sources.tables import read_latest
 from tests.helpers import rows_of
@@ -111,3 +111,11 @@ def test_references_and_authorities_of_the_small_catalogue(spark, tmp_path):
     assert publishing.article_reference_openness(spark, root).collect() == []  # its articles have no references
     rows = {r["authority"]: r["docs"] for r in publishing.publishing_authorities(spark, root).collect()}
     assert rows == {"1111-1111": 2, "2222-2222": 1, "lex:xx:": 3, "lex:yy:": 1}
+
+
+def test_references_meet_few_titles_of_the_same_words(spark):
+    shuffled = random.Random(5)
+    titles = [" ".join(shuffled.sample("abcdefghijkl", 9)) for _ in range(300)]  # made-up titles of twelve words
+    runs = spark.createDataFrame([(t,) for t in titles], "run string")
+    texts = spark.createDataFrame([(i, f"x {t} 1999") for i, t in enumerate(titles)], "mark bigint, text string")
+    assert 300 <= _candidates(texts, runs).count() < 400
