@@ -30,6 +30,8 @@ from apertura.session import ensure_checkpoint_dir, new_run_id
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Training text per file of hashes, in bytes.
 SHARD_BYTES = 32 << 20
+#: A stored shard is searched in parts of about 2 ** (RUN_BITS - 1) to 2 ** RUN_BITS keys.
+RUN_BITS = 3
 #: Tokens whose counts a task adds up before it hands them on.
 RUN_TOKENS = 4_000_000
 
@@ -129,6 +131,9 @@ class Shards:
         keys, values = summed(keys, [np.frombuffer(b"".join(parts[v]), k).astype(exact(k)) for v, k in self.values.items()])
         os.makedirs(self.folder, exist_ok=True)
         self._save(shard, "key", keys)
+        runs = max(1, keys.size.bit_length() - RUN_BITS)
+        in_run = np.bincount(self._run(keys, runs), minlength=1 << runs)
+        self._save(shard, "run", np.r_[0, np.cumsum(in_run)].astype(np.uint32))
         for (name, kind), column in zip(self.values.items(), values):
             distinct, codes, n = np.unique(column.astype(kind), return_inverse=True, return_counts=True)
             order = np.argsort(-n, kind="stable")
@@ -145,33 +150,54 @@ class Shards:
     def _save(self, shard: int, name: str, column: np.ndarray) -> None:
         own = f"{self.folder}/{shard}.{name}.{new_run_id()}"
         with open(own, "wb") as f:
-            np.save(f, column)
-        os.replace(own, f"{self.folder}/{shard}.{name}.npy")
+            column.tofile(f)
+        os.replace(own, f"{self.folder}/{shard}.{name}")
 
-    def _open(self, shard: int, name: str) -> np.ndarray:
+    def _open(self, shard: int, name: str, kind: type) -> np.ndarray:
         """Fails if the file isn't there: a worker that doesn't see the shared folder must not take all n-grams for new."""
-        return np.load(f"{self.folder}/{shard}.{name}.npy", mmap_mode="r")
+        with pa.memory_map(f"{self.folder}/{shard}.{name}") as mapped:
+            return np.frombuffer(mapped.read_buffer(), kind)
+
+    def _run(self, keys: np.ndarray, runs: int) -> np.ndarray:
+        """The part of its shard that each key belongs to, of 2 ** ``runs`` parts of equal range."""
+        return ((keys << np.uint64(self.bits)) >> np.uint64(64 - runs)).astype(np.int64)
+
+    def _places(self, shard: int, stored: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands among the stored ones, if it does.
+
+        Hashes spread evenly, so a part has few keys and a search that starts there takes few steps, each for all keys at once."""
+        starts = self._open(shard, "run", np.uint32)
+        run = self._run(keys, (starts.size - 1).bit_length() - 1)
+        at = starts[run].astype(np.int64)
+        last = stored.size - 1
+        for power in reversed(range(int((starts[run + 1] - at).max()).bit_length())):
+            at += (stored[np.minimum(at + ((1 << power) - 1), last)] < keys).astype(np.int64) << power
+        return np.minimum(at, last)
 
     def look_up(self, keys: np.ndarray, *names: str) -> list[np.ndarray]:
         """The named values of each key, 0 where there is none."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        out = [np.zeros(distinct.size) for _ in names]
-        shards, first = np.unique(self.of(distinct), return_index=True)
-        for shard, a, b in zip(shards.tolist(), first, np.r_[first[1:], distinct.size]):
+        order = np.argsort(keys)
+        keys = keys[order]
+        out = [np.zeros(keys.size) for _ in names]
+        shards = self.of(keys)
+        first = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]][: keys.size])
+        for shard, a, b in zip(shards[first].tolist(), first, np.r_[first[1:], keys.size]):
             if not self.written >> shard & 1:
                 continue
-            stored = self._open(shard, "key")
-            at = np.minimum(np.searchsorted(stored, distinct[a:b]), stored.size - 1)
-            hit = np.flatnonzero(stored[at] == distinct[a:b])
+            stored = self._open(shard, "key", np.uint64)
+            at = self._places(shard, stored, keys[a:b])
+            hit = np.flatnonzero(stored[at] == keys[a:b])
+            at, places = at[hit], order[a:b][hit]
             for column, name in zip(out, names):
-                codes = self._open(shard, name)[at[hit]]
-                common = np.asarray(self._open(shard, f"{name}-common"), np.float64)
+                kind = self.values[name]
+                codes = self._open(shard, name, np.uint8)[at]
+                common = self._open(shard, f"{name}-common", kind).astype(np.float64)
                 found = common[np.minimum(codes, common.size - 1)]
                 if (rare := codes == 255).any():
-                    places = np.searchsorted(self._open(shard, f"{name}-places"), at[hit[rare]])
-                    found[rare] = self._open(shard, f"{name}-rare")[places]
-                column[a + hit] = found
-        return [column[back] for column in out]
+                    listed = np.searchsorted(self._open(shard, f"{name}-places", np.int64), at[rare])
+                    found[rare] = self._open(shard, f"{name}-rare", kind)[listed]
+                column[places] = found
+        return out
 
 
 def discounts(counts: list[float]) -> tuple[float, float, float]:
@@ -198,16 +224,23 @@ class Model(NamedTuple):
     spare: float
 
     def log10_scores(self, text: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each token in training, and log10 of its probability after the tokens before it."""
-        count, neighbours = self.grams[0].look_up(text.token, "count", "neighbours")
+        """Count of each token in training, and log10 of its probability after the tokens before it.
+
+        The tokens before one are the n-gram that ends a token earlier, so each n-gram is looked up once for both uses."""
+        longest = len(self.grams)
+        as_context = lambda n: ("count" if n + 1 == longest else "total", "mass") if n < longest else ()
+        start = [value[0] for value in self.grams[0].look_up(np.array([START]), *as_context(1))]
+        count, neighbours, *ended = self.grams[0].look_up(text.token, "count", "neighbours", *as_context(1))
         neighbours = np.round(neighbours)
         total = max(self.continuations, 1.0)
         chance = (neighbours - discount_of(neighbours, self.discounts[0])) / total + self.spare / total / (self.types + 1)
-        for n in range(2, len(self.grams) + 1):
+        for n in range(2, longest + 1):
             here = text.has(n)
-            shorter, longest = self.grams[n - 2], n == len(self.grams)
-            before, mass = shorter.look_up(text.context(n)[here], "count" if longest else "total", "mass")
-            (both,) = self.grams[n - 1].look_up(text.gram(n)[here], "count" if longest else "neighbours")
+            before, mass = (np.where(text.place == 0, s, np.r_[s, e[:-1]])[here] for s, e in zip(start, ended))
+            both, *found = self.grams[n - 1].look_up(text.gram(n)[here], "count" if n == longest else "neighbours", *as_context(n))
+            ended = [np.zeros(here.size) for _ in found]
+            for whole, value in zip(ended, found):
+                whole[here] = value
             both, seen = np.round(both), np.maximum(np.round(before), 1)
             higher = (both - discount_of(both, self.discounts[n - 1])) / seen + mass / seen * chance[here]
             chance[here] = np.where(before > 0, higher, chance[here])

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -205,6 +206,31 @@ def test_longer_contexts_equal_a_plain_model(docs, rows, order):
     assert found == pytest.approx({d: sum(math.log10(chance(tuple(s[max(0, i - order + 1):i + 1]))) for i in range(1, len(s))) for d, s in split.items()})
 
 
+def test_ngrams_are_looked_up_once(spark, monkeypatch):
+    texts = ["a b c d " * 20, "d c b a " * 20, "b b"]
+    model = ngram.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), order=3)
+    sizes, look_up = [], ngram.Shards.look_up
+    monkeypatch.setattr(ngram.Shards, "look_up", lambda self, keys, *names: sizes.append(keys.size) or look_up(self, keys, *names))
+    text = ngram.tokens(pa.array(texts))
+    model.log10_scores(text)
+    assert sum(sizes) <= 3 * text.token.size + 1
+
+
+def test_stored_hashes_are_found_wherever_they_lie(tmp_path):
+    rng = np.random.default_rng(1)
+    for bits, n in ((0, 1), (0, 5000), (2, 40_000)):
+        shards = ngram.Shards(str(tmp_path / f"{bits}-{n}"), bits, {"count": np.uint32})
+        crowded = np.arange(n // 10, dtype=np.uint64)  # neighbours, unlike well-mixed hashes
+        keys = np.unique(np.r_[rng.integers(0, 2**64, n, dtype=np.uint64), crowded])
+        for shard in np.unique(shards.of(keys)).tolist():
+            own = keys[shards.of(keys) == shard]
+            shards.write(shard, pa.table({"key": [ngram.packed_keys(own)], "count": [(own % np.uint64(1000) + np.uint64(1)).astype(np.uint32).tobytes()]}))
+            shards.written |= 1 << shard
+        asked = np.r_[keys[::-1], keys + np.uint64(1), keys[:2]]
+        (found,) = shards.look_up(asked, "count")
+        assert (found == np.where(np.isin(asked, keys), asked % np.uint64(1000) + np.uint64(1), 0)).all()
+
+
 def test_scrambled_word_pairs_score_lower_with_longer_contexts(spark):
     # made-up texts; the last one has only known pairs, but no known run of three words
     texts = ["a b c", "x b d", "a b c", "x b d", "a b d"]
