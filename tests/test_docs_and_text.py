@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apertura.functions.text import implied_licence, licence_from_url
 from apertura.operators import docs as D
 from apertura.operators.journals import issn_is_valid, journal_defaults_load, normalise_issn
+from apertura.plans import inputs
 
 ROWS = "source string, row_ref bigint, pid string, repo_label string, dtd_id int, content string, " \
        "info map<string,string>, kx map<string,string>, refusal string"
@@ -163,3 +164,17 @@ def test_long_runs_of_white_space_take_no_time(spark):
     rows = doctype_split(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert [(r.doctype, r.body) for r in rows] == [("", texts[0]), ("a b", f"<?xml?>{gap}<a/>"), ("", gap)]
     assert time.monotonic() - start < 20
+
+
+def test_a_batch_becomes_documents_where_its_contents_lie(spark):
+    rows = [("file", 1, "a", "old", None), ("file", 3, "a", "new", None), ("file", 3, "a", "new", None), ("file", 4, "a", "refused", "dtd"),
+            ("law", 9, "b", None, None), ("file", 5, "c", "only", None)]
+    batch = spark.createDataFrame(rows, "source string, row_ref long, pid string, content string, refusal string").selectExpr(
+        "*", "'r' as repo_label", "1 as dtd_id", "cast(null as map<string,string>) as info", "cast(null as map<string,string>) as kx")
+    known = spark.createDataFrame([("b", 77)], "pid string, doc_id long")
+    docs = inputs.batch_documents(inputs.stored_batch(batch, "made_up_batch"), None, known)
+    assert "hashpartitioning" not in docs._jdf.queryExecution().toString()
+    found = {r.pid: (r.row_ref, r.content) for r in docs.collect()}
+    assert found == {"a": (3, "new"), "b": (9, None), "c": (5, "only")} and docs.count() == 3
+    ids = {r.pid: r.doc_id for r in docs.collect()}
+    assert ids["b"] == 77 and len(set(ids.values())) == 3
